@@ -506,3 +506,22 @@ SELECT station, CAST(year(obs_date) AS INT) AS year, count(*) AS n_readings, cou
 FROM temperature_readings WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2
 """
 
+
+
+def dry_spells(precip: DataFrame) -> DataFrame:
+    """Each station's longest run of consecutive observed days whose total,
+    rounded to 6 decimals, is exactly zero; ties go to the earliest run."""
+    from stationframe.operators.runs import longest_run
+    days = daily_totals(precip).withColumn("dry", F.col("total") == 0.0)
+    return longest_run(day_runs(days, "dry"))
+
+
+DRY_SPELLS_SQL = """
+WITH d AS (SELECT station, obs_date FROM precipitation_readings WHERE value IS NOT NULL AND NOT isnan(value)
+           GROUP BY 1, 2 HAVING round(sum(value), 6) = 0),
+     g AS (SELECT *, obs_date - CAST(row_number() OVER (PARTITION BY station ORDER BY obs_date) AS INT) AS grp FROM d),
+     r AS (SELECT station, min(obs_date) AS start_date, max(obs_date) AS end_date, CAST(count(*) AS INT) AS n_days
+           FROM g GROUP BY station, grp)
+SELECT station, start_date, end_date, n_days FROM (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY n_days DESC, start_date) AS rn FROM r) WHERE rn = 1
+"""

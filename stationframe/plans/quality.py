@@ -121,7 +121,7 @@ LATE_ARRIVALS_REPORT_SQL = """
 WITH r AS (SELECT 'temperature' AS source, obs_date, obs_time, loaded_at FROM temperature_readings
            UNION ALL SELECT 'precipitation', obs_date, obs_time, loaded_at FROM precipitation_readings),
      d AS (SELECT source, obs_date,
-                  epoch_us(loaded_at) - epoch_us(CAST(obs_date AS TIMESTAMP) + CAST(obs_time AS TIME)) AS us FROM r)
+                  epoch_us(loaded_at) - epoch_us(obs_date + CAST(obs_time AS TIME)) AS us FROM r)
 SELECT source, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month, count(*) AS n_rows,
        CAST(count_if(us > 48 * 3600 * 1000000::BIGINT) AS BIGINT) AS n_late, max(us) / 3600000000.0 AS max_delay_hours
 FROM d GROUP BY 1, 2, 3
@@ -234,3 +234,26 @@ SELECT CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS mont
 FROM c WHERE value IS NOT NULL AND NOT isnan(value) AND obs_date BETWEEN DATE '1950-01-01' AND DATE '2014-12-31'
 GROUP BY 1, 2, 3 ORDER BY year DESC, month DESC, station DESC
 """
+
+
+STATION_REPORTING_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT station, obs_date FROM temperature_readings WHERE value IS NOT NULL AND NOT isnan(value)),
+     p AS (SELECT station, lag(obs_date) OVER (PARTITION BY station ORDER BY obs_date) AS prev, obs_date FROM d),
+     g AS (SELECT station, prev, obs_date, CAST(obs_date - prev - 1 AS INT) AS gap_days FROM p WHERE prev IS NOT NULL),
+     b AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY gap_days DESC, prev) AS rn FROM g)
+SELECT station, gap_days, CASE WHEN gap_days > 0 THEN prev + 1 END AS gap_start,
+       CASE WHEN gap_days > 0 THEN obs_date - 1 END AS gap_end
+FROM b WHERE rn = 1
+"""
+
+DUPLICATE_READINGS_REPORT_SQL = """
+WITH r AS (SELECT 'temperature' AS source, * FROM temperature_readings
+           UNION ALL SELECT 'precipitation', * FROM precipitation_readings),
+     g AS (SELECT source, station, obs_date, obs_time, value, quality, loaded_at, count(*) AS k FROM r GROUP BY ALL),
+     s AS (SELECT source, station, sum(k)::BIGINT AS n_rows, (sum(k) - count(*))::BIGINT AS n_repeats FROM g GROUP BY 1, 2),
+     v AS (SELECT DISTINCT source, station, obs_date, obs_time, value FROM g),
+     c AS (SELECT source, station, count(*) AS n FROM (SELECT source, station, obs_date, obs_time FROM v
+           GROUP BY ALL HAVING count(*) >= 2) GROUP BY 1, 2)
+SELECT s.source, s.station, n_rows, n_repeats, coalesce(c.n, 0)::BIGINT AS n_conflicting_keys
+FROM s LEFT JOIN c USING (source, station)
+"""
