@@ -219,3 +219,69 @@ _ELAPSED_GAP = ("CASE WHEN (DATE '2013-01-24' - obs_date) % 365 <= 183 THEN (DAT
 # The forecast written reading by reading: every (reading, target hour) pair.
 KERNEL_FORECAST_SQL = _kernel_forecast_sql(_TRUE_DISTANCE, _CALENDAR_GAP)
 KERNEL_FORECAST_AS_WRITTEN_SQL = _kernel_forecast_sql(_SWAPPED_DISTANCE, _ELAPSED_GAP)
+
+
+def _pairwise_forecast_sql(targets: str, keys: str) -> str:
+    """Forecasts written pair by pair: every target row of ``targets`` (with
+    columns ``keys``, qlat, qlon, qdate, target_hour) against every reading
+    dated before its date, with the default bandwidths."""
+    return f"""
+WITH p AS (SELECT DISTINCT station, lat, lon FROM stations),
+     h AS (SELECT t.obs_date, CAST(substr(t.obs_time, 1, 2) AS INT) AS hr, t.value, p.lat AS slat, p.lon AS slon
+           FROM temperature_readings t JOIN p ON t.station = p.station WHERE t.value IS NOT NULL AND NOT isnan(t.value)),
+     q AS ({targets}),
+     x AS (SELECT q.*, h.value,
+                  exp(-pow(2 * 6367 * asin(sqrt(pow(sin(radians(slat - qlat) / 2), 2)
+                      + cos(radians(qlat)) * cos(radians(slat)) * pow(sin(radians(slon - qlon) / 2), 2))) / 100.0, 2)) AS kd,
+                  exp(-pow(least(abs(dayofyear(obs_date) - dayofyear(qdate)),
+                      365 - abs(dayofyear(obs_date) - dayofyear(qdate))) / 5.0, 2)) AS ks,
+                  exp(-pow(least(abs(target_hour - hr), 24 - abs(target_hour - hr)) / 2.5, 2)) AS kh
+           FROM q JOIN h ON h.obs_date < q.qdate)
+SELECT {keys}, CAST(target_hour AS INT) AS target_hour, sum((kd + ks + kh) * value) / sum(kd + ks + kh) AS pred_sum,
+       CASE WHEN sum(kd * ks * kh) = 0 THEN NULL ELSE sum(kd * ks * kh * value) / sum(kd * ks * kh) END AS pred_product
+FROM x GROUP BY ALL
+"""
+
+
+KERNEL_FORECAST_BATCH_SQL = _pairwise_forecast_sql(
+    "SELECT DISTINCT request_id, lat AS qlat, lon AS qlon, target_date AS qdate, "
+    "unnest(coalesce(hours, [24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4])) AS target_hour FROM forecast_requests",
+    "request_id")
+
+KERNEL_FORECAST_DAYS_SQL = _pairwise_forecast_sql(
+    "SELECT 58.4274 AS qlat, 14.826 AS qlon, CAST(d AS DATE) AS qdate, target_hour "
+    "FROM generate_series(DATE '2013-01-01', DATE '2013-01-31', INTERVAL 1 DAY) g(d), "
+    "unnest([24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4]) u(target_hour)",
+    "qdate AS target_date")
+
+KERNEL_FORECAST_MAP_SQL = """
+SELECT qlat AS lat, qlon AS lon, pred_sum, pred_product FROM (""" + _pairwise_forecast_sql(
+    "SELECT 55.0 + 0.5 * i AS qlat, 11.0 + 0.5 * j AS qlon, DATE '2013-01-24' AS qdate, 12 AS target_hour "
+    "FROM range(29) a(i), range(27) b(j)",
+    "qlat, qlon") + ")"
+
+KERNEL_FORECAST_BACKTEST_SQL = """
+WITH tr AS (SELECT t.station, t.obs_time, t.value, CAST(substr(t.obs_time, 1, 2) AS INT) AS hr
+            FROM temperature_readings t WHERE t.value IS NOT NULL AND NOT isnan(t.value) AND t.obs_date = DATE '2013-01-24'),
+     f AS (""" + _pairwise_forecast_sql(
+    "SELECT DISTINCT tr.station, s.lat AS qlat, s.lon AS qlon, DATE '2013-01-24' AS qdate, "
+    "CAST(substr(tr.obs_time, 1, 2) AS INT) AS target_hour FROM temperature_readings tr "
+    "JOIN (SELECT DISTINCT station, lat, lon FROM stations) s ON tr.station = s.station "
+    "WHERE tr.value IS NOT NULL AND NOT isnan(tr.value) AND tr.obs_date = DATE '2013-01-24'",
+    "station") + """)
+SELECT tr.station, tr.obs_time, tr.value, f.pred_sum, f.pred_product, f.pred_sum - tr.value AS err_sum,
+       f.pred_product - tr.value AS err_product
+FROM tr JOIN f ON tr.station = f.station AND tr.hr = f.target_hour
+"""
+
+FORECAST_HISTORY_WEIGHTS_SQL = """
+WITH p AS (SELECT DISTINCT station, lat, lon FROM stations),
+     h AS (SELECT t.station, t.obs_date, CAST(substr(t.obs_time, 1, 2) AS INT) AS obs_hour, t.value,
+                  2 * 6367 * asin(sqrt(pow(sin(radians(58.4274 - p.lat) / 2), 2)
+                  + cos(radians(p.lat)) * cos(radians(58.4274)) * pow(sin(radians(14.826 - p.lon) / 2), 2))) AS distance_km,
+                  CAST(least(abs(dayofyear(t.obs_date) - dayofyear(DATE '2013-01-24')),
+                       365 - abs(dayofyear(t.obs_date) - dayofyear(DATE '2013-01-24'))) AS INT) AS season_gap
+           FROM temperature_readings t JOIN p ON t.station = p.station
+           WHERE t.value IS NOT NULL AND NOT isnan(t.value) AND t.obs_date < DATE '2013-01-24')
+SELECT *, exp(-pow(distance_km / 100.0, 2)) AS distance_weight, exp(-pow(season_gap / 5.0, 2)) AS season_weight FROM h
+"""

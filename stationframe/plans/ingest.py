@@ -92,3 +92,21 @@ WHERE len(f) >= 5 AND f[1] <> 'station'
   AND regexp_full_match(f[4], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
   AND regexp_full_match(f[5], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
 """
+
+LANDED_FILE_MANIFEST_SQL = """
+WITH k AS (SELECT file, regexp_extract(file, '^landing/([^/]+)/', 1) AS kind, count(*) AS n_lines,
+                  string_agg(CAST(line_no AS VARCHAR) || chr(31) || line, chr(30) ORDER BY line_no) AS body
+           FROM reading_lines GROUP BY file),
+     g AS (SELECT file FROM (""" + LOAD_TEMPERATURE_LINES_SQL + """)
+           UNION ALL SELECT file FROM (""" + LOAD_PRECIPITATION_LINES_SQL + """)
+           UNION ALL SELECT file FROM (""" + LOAD_STATION_LINES_SQL + """)),
+     n AS (SELECT file, count(*) AS n_good FROM g GROUP BY file)
+SELECT k.file, k.kind, k.n_lines, coalesce(n.n_good, 0)::BIGINT AS n_good, (k.n_lines - coalesce(n.n_good, 0))::BIGINT AS n_bad,
+       (SELECT min(o.file) FROM k o WHERE o.kind = k.kind AND o.file <> k.file AND o.body = k.body) AS duplicate_of
+FROM k LEFT JOIN n ON k.file = n.file
+"""
+
+STREAM_INGEST_READING_LINES_SQL = """
+SELECT DISTINCT 'temperature' AS kind, station, obs_date, obs_hour, value, quality FROM (""" + LOAD_TEMPERATURE_LINES_SQL + """)
+UNION SELECT DISTINCT 'precipitation', station, obs_date, obs_hour, value, quality FROM (""" + LOAD_PRECIPITATION_LINES_SQL + """)
+"""

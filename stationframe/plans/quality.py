@@ -211,10 +211,12 @@ def upsert_readings(readings: DataFrame) -> DataFrame:
 
 def _upsert_sql(table: str) -> str:
     return f"""
-SELECT station, obs_date, obs_time, arg_max(value, ord) AS value, arg_max(quality, ord) AS quality, max(loaded_at) AS loaded_at
-FROM (SELECT *, (loaded_at, CASE WHEN value IS NULL THEN 0 WHEN isnan(value) THEN 2 ELSE 1 END,
-                 CASE WHEN isnan(value) THEN NULL ELSE value END, quality) AS ord FROM {table})
-GROUP BY 1, 2, 3
+SELECT station, obs_date, obs_time, value, quality, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY station, obs_date, obs_time
+                               ORDER BY loaded_at DESC,
+                                        CASE WHEN value IS NULL THEN 0 WHEN isnan(value) THEN 2 ELSE 1 END DESC,
+                                        value DESC, quality DESC) AS rn
+  FROM {table}) WHERE rn = 1
 """
 
 
