@@ -49,15 +49,20 @@ def history_cells(temp: DataFrame, before=None) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value")))
 
 
-def date_sums(cells: DataFrame, dates: DataFrame, season: str = "calendar") -> DataFrame:
+def _small(df: DataFrame, bounded: bool) -> DataFrame:
+    return F.broadcast(df) if bounded else broadcast_if_small(df)
+
+
+def date_sums(cells: DataFrame, dates: DataFrame, season: str = "calendar", bounded: bool = False) -> DataFrame:
     """Per (target_date, h_days, station, obs_hour): V, N, Gv, Gn over the cells
     dated strictly before target_date.
 
     ``dates`` holds distinct (target_date, h_days); it is broadcast after a size
-    check, so the cells are paired with the dates on the executors that hold
-    them and only the per station-hour sums are shuffled.
+    check (or directly when ``bounded`` says its size is fixed by parameters),
+    so the cells are paired with the dates on the executors that hold them and
+    only the per station-hour sums are shuffled.
     """
-    pairs = cells.join(broadcast_if_small(dates), F.col("obs_date") < F.col("target_date"), "inner")
+    pairs = cells.join(_small(dates, bounded), F.col("obs_date") < F.col("target_date"), "inner")
     ks = gaussian(season_gap(F.col("obs_date"), F.col("target_date"), season).cast("double"), F.col("h_days"))
     return (pairs.withColumn("ks", ks)
             .groupBy("target_date", "h_days", "station", "obs_hour")
@@ -66,7 +71,8 @@ def date_sums(cells: DataFrame, dates: DataFrame, season: str = "calendar") -> D
                  F.sum(F.col("ks") * F.col("n")).alias("Gn")))
 
 
-def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_axes: bool = False) -> DataFrame:
+def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_axes: bool = False,
+               bounded: bool = False) -> DataFrame:
     """Per (place, obs_hour): the distance-weighted and plain sums over stations.
 
     ``places`` has place, lat, lon, target_date, h_km and h_days. Stations of the
@@ -74,7 +80,7 @@ def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_ax
     """
     located = require_positions(sums, positions, "history reading").withColumnRenamed(
         "lat", "s_lat").withColumnRenamed("lon", "s_lon")
-    joined = located.join(broadcast_if_small(places), ["target_date", "h_days"], "inner")
+    joined = located.join(_small(places, bounded), ["target_date", "h_days"], "inner")
     kd = gaussian(haversine_km("lat", "lon", "s_lat", "s_lon", swap_axes=swap_axes), F.col("h_km"))
     return (joined.withColumn("kd", kd)
             .groupBy("place", "obs_hour")
@@ -102,15 +108,17 @@ def hour_predictions(sums: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: DataFrame,
-             season: str = "calendar", swap_axes: bool = False, before=None) -> DataFrame:
+             season: str = "calendar", swap_axes: bool = False, before=None, bounded: bool = False) -> DataFrame:
     """Kernel forecasts for ``targets`` (place, target_hour, h_hours) at ``places``
     (place, lat, lon, target_date, h_km, h_days).
 
     ``before`` may name the latest target date as a literal so that the history
-    scan skips later readings.
+    scan skips later readings. ``bounded`` says that the number of places is
+    fixed by parameters (one place, a month of days, a grid), so the place
+    tables are broadcast without counting them first.
     """
     cells = history_cells(temp, before)
     dates = places.select("target_date", "h_days").distinct()
-    sums = date_sums(cells, dates, season)
-    per_place = place_sums(sums, station_positions(stations), places, swap_axes)
+    sums = date_sums(cells, dates, season, bounded)
+    per_place = place_sums(sums, station_positions(stations), places, swap_axes, bounded)
     return hour_predictions(per_place, targets)

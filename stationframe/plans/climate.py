@@ -25,8 +25,7 @@ DEFAULT_YEARS = (1950, 2014)
 def yearly_extremes(temp: DataFrame, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
     """Highest and lowest reading of each year, one row per year, in one aggregation."""
     df = with_calendar(usable_readings(temp, first_year, last_year))
-    return (df.groupBy("year").agg(F.max("value").alias("max_value"), F.min("value").alias("min_value"))
-            .orderBy(F.desc("max_value"), F.desc("year")))
+    return (df.groupBy("year").agg(F.max("value").alias("max_value"), F.min("value").alias("min_value")))
 
 
 YEARLY_EXTREMES_SQL = """
@@ -49,8 +48,7 @@ def _rows_at_extreme(temp: DataFrame, first_year: int, last_year: int, which: st
     agg = F.max("value") if which == "max" else F.min("value")
     extremes = df.groupBy("year").agg(agg.alias("value"))
     return (df.join(bounded_broadcast(extremes), ["year", "value"], "inner")
-            .select("year", "value", "station")
-            .orderBy(F.desc("value"), F.desc("year"), F.desc("station")))
+            .select("year", "value", "station"))
 
 
 def yearly_max_stations(temp: DataFrame, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
@@ -75,8 +73,7 @@ YEARLY_MIN_STATIONS_SQL = _EXTREME_ROWS_SQL.format(agg="min")
 def monthly_exceedances(temp: DataFrame, threshold: int = 10, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
     """Readings per month whose value truncated toward zero exceeds the threshold."""
     df = with_calendar(usable_readings(temp, first_year, last_year)).where(truncated() > threshold)
-    return (df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_readings"))
-            .orderBy(F.desc("year"), F.desc("month")))
+    return (df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_readings")))
 
 
 MONTHLY_EXCEEDANCES_SQL = """
@@ -94,8 +91,7 @@ def monthly_reading_counts(temp: DataFrame, threshold: float = 10, first_year: i
     df = with_calendar(usable_readings(temp, first_year, last_year))
     return (df.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("n_readings"),
-                 F.count_if(F.col("value") > F.lit(float(threshold))).alias("n_above"))
-            .orderBy(F.desc("n_readings"), F.desc("year"), F.desc("month")))
+                 F.count_if(F.col("value") > F.lit(float(threshold))).alias("n_above")))
 
 
 MONTHLY_READING_COUNTS_SQL = """
@@ -111,8 +107,7 @@ def monthly_stations_at_least(temp: DataFrame, threshold: int = 10, first_year:
                               last_year: int = 2014) -> DataFrame:
     """Distinct stations per month with a truncated reading at or above the threshold."""
     df = with_calendar(usable_readings(temp, first_year, last_year)).where(truncated() >= threshold)
-    return (df.groupBy("year", "month").agg(F.count_distinct("station").alias("n_stations"))
-            .orderBy(F.desc("year"), F.desc("month")))
+    return (df.groupBy("year", "month").agg(F.count_distinct("station").alias("n_stations")))
 
 
 MONTHLY_STATIONS_AT_LEAST_SQL = """
@@ -128,8 +123,7 @@ def monthly_stations_above(temp: DataFrame, threshold: float = 10, first_year: i
                            last_year: int = 2014) -> DataFrame:
     """Distinct stations per month with a reading strictly above the threshold."""
     df = with_calendar(usable_readings(temp, first_year, last_year)).where(F.col("value") > F.lit(float(threshold)))
-    return (df.groupBy("year", "month").agg(F.count_distinct("station").alias("n_stations"))
-            .orderBy(F.desc("n_stations"), F.desc("year"), F.desc("month")))
+    return (df.groupBy("year", "month").agg(F.count_distinct("station").alias("n_stations")))
 
 
 MONTHLY_STATIONS_ABOVE_SQL = """
@@ -144,8 +138,7 @@ GROUP BY 1, 2 ORDER BY n_stations DESC, year DESC, month DESC
 def station_monthly_mean(temp: DataFrame, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
     """Mean of every station-month, each reading weighing equally."""
     return (station_monthly_means(temp, first_year, last_year)
-            .select("year", "month", "station", "mean_value")
-            .orderBy(F.desc("year"), F.desc("month"), F.desc("station")))
+            .select("year", "month", "station", "mean_value"))
 
 
 STATION_MONTHLY_MEAN_SQL = """
@@ -160,8 +153,7 @@ def station_monthly_midrange(temp: DataFrame, first_year: int = 1960, last_year:
     """Monthly mean of daily midranges, each observed day weighing equally."""
     days = daily_extremes(usable_readings(temp, first_year, last_year))
     return (with_calendar(days).groupBy("year", "month", "station")
-            .agg(F.avg("midrange").alias("mean_value"))
-            .orderBy(F.desc("mean_value"), F.desc("year"), F.desc("month"), F.desc("station")))
+            .agg(F.avg("midrange").alias("mean_value")))
 
 
 STATION_MONTHLY_MIDRANGE_SQL = """
@@ -216,8 +208,7 @@ def screen_stations_by_day(temp: DataFrame, precip: DataFrame, temp_band=(25.0,
     days = station_daily_weather(temp, precip)
     return (days.groupBy("station")
             .agg(F.max("max_temp").alias("max_temp"), F.max("precip_total").alias("max_precip"))
-            .where(F.col("max_temp").between(*temp_band) & F.col("max_precip").between(*precip_band))
-            .orderBy(F.desc("station")))
+            .where(F.col("max_temp").between(*temp_band) & F.col("max_precip").between(*precip_band)))
 
 
 SCREEN_STATIONS_BY_DAY_SQL = """

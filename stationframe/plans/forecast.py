@@ -7,7 +7,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stationframe.functions.columns import obs_hour, usable
 from stationframe.functions.geo import gaussian, haversine_km, season_gap
@@ -17,12 +16,6 @@ from stationframe.plans.spatial import DEFAULT_PLACE
 
 DEFAULT_DATE = dt.date(2013, 1, 24)
 
-_PLACE_SCHEMA = T.StructType([
-    T.StructField("place", T.LongType()), T.StructField("lat", T.DoubleType()),
-    T.StructField("lon", T.DoubleType()), T.StructField("target_date", T.DateType()),
-    T.StructField("h_km", T.DoubleType()), T.StructField("h_days", T.DoubleType())])
-
-
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
@@ -34,6 +27,12 @@ def _hours(hours) -> list[int]:
     return out
 
 
+def _hour_targets(places: DataFrame, hours, h_hours: float) -> DataFrame:
+    """(place, target_hour, h_hours) for each place and each distinct hour."""
+    return places.select("place", F.explode(F.array(*[F.lit(h) for h in _hours(hours)])).alias("target_hour"),
+                         F.lit(float(h_hours)).alias("h_hours"))
+
+
 def kernel_forecast(temp: DataFrame, stations: DataFrame, lat: float = DEFAULT_PLACE[0], lon: float = DEFAULT_PLACE[1],
                     date=DEFAULT_DATE, hours=DEFAULT_HOURS, h_km: float = 100.0, h_days: float = 5.0,
                     h_hours: float = 2.5, season: str = "calendar", swap_axes: bool = False) -> DataFrame:
@@ -41,11 +40,12 @@ def kernel_forecast(temp: DataFrame, stations: DataFrame, lat: float = DEFAULT_P
     multiplied kernels, from every usable reading dated before the date."""
     spark = temp.sparkSession
     date = _as_date(date)
-    places = spark.createDataFrame([(0, float(lat), float(lon), date, float(h_km), float(h_days))], _PLACE_SCHEMA)
-    targets = spark.createDataFrame([(0, h, float(h_hours)) for h in _hours(hours)],
-                                    "place long, target_hour int, h_hours double")
-    preds = forecast(temp, stations, places, targets, season, swap_axes, before=date)
-    return preds.select("target_hour", "pred_sum", "pred_product").orderBy(F.desc("target_hour"))
+    places = spark.range(1).select(
+        F.col("id").alias("place"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
+        F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
+    targets = _hour_targets(places, hours, h_hours)
+    preds = forecast(temp, stations, places, targets, season, swap_axes, before=date, bounded=True)
+    return preds.select("target_hour", "pred_sum", "pred_product")
 
 
 def kernel_forecast_as_written(temp: DataFrame, stations: DataFrame, **params) -> DataFrame:
@@ -79,12 +79,12 @@ def kernel_forecast_days(temp: DataFrame, stations: DataFrame, first=dt.date(201
     n_days = (last - first).days + 1
     if n_days < 1:
         raise ValueError("empty date range")
-    places = spark.createDataFrame(
-        [(i, float(lat), float(lon), first + dt.timedelta(days=i), float(h_km), float(h_days)) for i in range(n_days)],
-        _PLACE_SCHEMA)
-    targets = spark.createDataFrame([(i, h, float(h_hours)) for i in range(n_days) for h in _hours(hours)],
-                                    "place long, target_hour int, h_hours double")
-    preds = forecast(temp, stations, places, targets, before=last)
+    places = spark.range(n_days).select(
+        F.col("id").alias("place"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("target_date"),
+        F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
+    targets = _hour_targets(places, hours, h_hours)
+    preds = forecast(temp, stations, places, targets, before=last, bounded=True)
     return (preds.join(places.select("place", "target_date"), "place")
             .select("target_date", "target_hour", "pred_sum", "pred_product"))
 
@@ -103,7 +103,7 @@ def kernel_forecast_map(temp: DataFrame, stations: DataFrame, lat_range=(55.0, 6
         (F.lit(lon_range[0]) + F.lit(step) * (F.col("id") % n_lon)).alias("lon"),
         F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
     targets = grid.select("place", F.lit(int(hour)).alias("target_hour"), F.lit(float(h_hours)).alias("h_hours"))
-    preds = forecast(temp, stations, grid, targets, before=date)
+    preds = forecast(temp, stations, grid, targets, before=date, bounded=True)
     return preds.join(grid.select("place", "lat", "lon"), "place").select("lat", "lon", "pred_sum", "pred_product")
 
 

@@ -19,8 +19,7 @@ def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame
     """Mean monthly total over the region's distinct listed stations that reported."""
     readings = in_region(usable_readings(precip, first_year, last_year), region_stations, region)
     totals = with_calendar(readings).groupBy("station", "year", "month").agg(F.sum("value").alias("total"))
-    return (totals.groupBy("year", "month").agg(F.avg("total").alias("mean_total"))
-            .orderBy(F.desc("year"), F.desc("month")))
+    return (totals.groupBy("year", "month").agg(F.avg("total").alias("mean_total")))
 
 
 REGIONAL_MONTHLY_PRECIPITATION_SQL = """
@@ -39,8 +38,7 @@ def regional_monthly_precipitation_joined(precip: DataFrame, region_stations: Da
     listing, so a station listed k times adds k times its total."""
     readings = join_region(usable_readings(precip, first_year, last_year), region_stations, region)
     totals = with_calendar(readings).groupBy("station", "year", "month").agg(F.sum("value").alias("total"))
-    return (totals.groupBy("year", "month").agg(F.avg("total").alias("mean_total"))
-            .orderBy(F.desc("year"), F.desc("month")))
+    return (totals.groupBy("year", "month").agg(F.avg("total").alias("mean_total")))
 
 
 REGIONAL_MONTHLY_PRECIPITATION_JOINED_SQL = """

@@ -96,9 +96,10 @@ def test_regional_means_membership_and_join(precip, region):
 
 
 def test_written_orders(temp):
-    rows = climate.yearly_max_stations(temp).collect()
+    from stationframe.outputs import ordered
+    rows = ordered("yearly_max_stations", climate.yearly_max_stations(temp)).collect()
     assert [r.value for r in rows] == sorted([r.value for r in rows], reverse=True)
-    rows = climate.yearly_extremes(temp).collect()
+    rows = ordered("yearly_extremes", climate.yearly_extremes(temp)).collect()
     assert [(r.max_value, r.year) for r in rows] == sorted([(r.max_value, r.year) for r in rows], reverse=True)
 
 
