@@ -285,3 +285,29 @@ WITH p AS (SELECT DISTINCT station, lat, lon FROM stations),
            WHERE t.value IS NOT NULL AND NOT isnan(t.value) AND t.obs_date < DATE '2013-01-24')
 SELECT *, exp(-pow(distance_km / 100.0, 2)) AS distance_weight, exp(-pow(season_gap / 5.0, 2)) AS season_weight FROM h
 """
+
+BANDWIDTH_GRID_SEARCH_SQL = """
+WITH p AS (SELECT DISTINCT station, lat, lon FROM stations),
+     h AS (SELECT t.obs_date, CAST(substr(t.obs_time, 1, 2) AS INT) AS hr, t.value, p.lat AS slat, p.lon AS slon
+           FROM temperature_readings t JOIN p ON t.station = p.station WHERE t.value IS NOT NULL AND NOT isnan(t.value)),
+     tr AS (SELECT t.station, t.obs_date, CAST(substr(t.obs_time, 1, 2) AS INT) AS hr, t.value, p.lat AS qlat, p.lon AS qlon
+            FROM temperature_readings t JOIN p ON t.station = p.station
+            WHERE t.value IS NOT NULL AND NOT isnan(t.value) AND t.obs_date BETWEEN DATE '2013-01-24' AND DATE '2013-01-30'),
+     q AS (SELECT DISTINCT station, obs_date, hr, qlat, qlon FROM tr),
+     g AS (SELECT a AS h_km, b AS h_days, c AS h_hours FROM unnest([50.0, 100.0, 200.0]) x(a),
+           unnest([2.0, 5.0, 10.0]) y(b), unnest([1.0, 2.5, 5.0]) z(c)),
+     x AS (SELECT q.station, q.obs_date, q.hr, g.h_km, g.h_days, g.h_hours, h.value,
+                  exp(-pow(2 * 6367 * asin(sqrt(pow(sin(radians(slat - qlat) / 2), 2)
+                      + cos(radians(qlat)) * cos(radians(slat)) * pow(sin(radians(slon - qlon) / 2), 2))) / g.h_km, 2)) AS kd,
+                  exp(-pow(least(abs(dayofyear(h.obs_date) - dayofyear(q.obs_date)),
+                      365 - abs(dayofyear(h.obs_date) - dayofyear(q.obs_date))) / g.h_days, 2)) AS ks,
+                  exp(-pow(least(abs(q.hr - h.hr), 24 - abs(q.hr - h.hr)) / g.h_hours, 2)) AS kh
+           FROM q JOIN h ON h.obs_date < q.obs_date, g),
+     f AS (SELECT station, obs_date, hr, h_km, h_days, h_hours,
+                  sum((kd + ks + kh) * value) / sum(kd + ks + kh) AS pred_sum,
+                  CASE WHEN sum(kd * ks * kh) = 0 THEN NULL ELSE sum(kd * ks * kh * value) / sum(kd * ks * kh) END AS pred_product
+           FROM x GROUP BY ALL)
+SELECT h_km, h_days, h_hours, count(*) AS n_test, avg(abs(pred_sum - tr.value)) AS mae_sum,
+       avg(abs(pred_product - tr.value)) AS mae_product
+FROM tr JOIN f USING (station, obs_date, hr) GROUP BY 1, 2, 3
+"""
