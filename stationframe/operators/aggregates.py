@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationframe.functions.columns import round6, usable, year_bounds
+from stationframe.functions.columns import round6, usable
+from stationframe.operators.filters import filter_years
 
 
 def usable_readings(readings: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Readings whose value is neither NULL nor NaN, optionally within a year range."""
     df = readings.where(usable("value"))
     if first_year is not None:
-        df = df.where(year_bounds(first_year, last_year))
+        df = filter_years(df, first_year, last_year)
     return df
 
 

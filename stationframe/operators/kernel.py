@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from stationframe.functions.columns import obs_hour, usable
 from stationframe.functions.geo import gaussian, haversine_km, hour_gap, season_gap
+from stationframe.operators.filters import history_before
 from stationframe.operators.joins import broadcast_if_small
 from stationframe.operators.registry import require_positions, station_positions
 
@@ -43,7 +44,7 @@ def history_cells(temp: DataFrame, before=None) -> DataFrame:
     only those dated strictly before ``before`` (a literal date reaches the scan)."""
     df = temp.where(usable("value"))
     if before is not None:
-        df = df.where(F.col("obs_date") < F.lit(before))
+        df = history_before(df, before)
     return (df.select("station", "obs_date", obs_hour().alias("obs_hour"), "value")
             .groupBy("station", "obs_date", "obs_hour")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value")))
@@ -53,6 +54,13 @@ def _small(df: DataFrame, bounded: bool) -> DataFrame:
     return F.broadcast(df) if bounded else broadcast_if_small(df)
 
 
+def cached_history(cells: DataFrame) -> DataFrame:
+    """Keeps history cells in memory (spilling to disk) for several forecasts
+    over the same history; a lost executor's share is recomputed from lineage."""
+    from pyspark import StorageLevel
+    return cells.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def date_sums(cells: DataFrame, dates: DataFrame, season: str = "calendar", bounded: bool = False) -> DataFrame:
     """Per (target_date, h_days, station, obs_hour): V, N, Gv, Gn over the cells
     dated strictly before target_date.

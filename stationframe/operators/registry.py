@@ -55,9 +55,11 @@ def agreed_positions(stations: DataFrame) -> DataFrame:
             .select("station", "lat", "lon"))
 
 
-def require_positions(df: DataFrame, positions: DataFrame, what: str = "reading") -> DataFrame:
+def require_positions(df: DataFrame, positions: DataFrame, what: str = "reading",
+                      on_missing: str = "error") -> DataFrame:
     """Attach lat/lon to each row of ``df`` by station and fail the job on an
-    unregistered station or one with two positions.
+    unregistered station or one with two positions; with ``on_missing="drop"``
+    rows of unregistered stations are dropped instead (conflicts still fail).
 
     ``positions`` comes from :func:`station_positions`. The failure is a
     ``raise_error`` inside the coordinate columns, so it fires for exactly the
@@ -65,8 +67,10 @@ def require_positions(df: DataFrame, positions: DataFrame, what: str = "reading"
     """
     from stationframe.operators.joins import broadcast_if_small
 
+    if on_missing not in ("error", "drop"):
+        raise ValueError("on_missing must be 'error' or 'drop'")
     joined = df.join(broadcast_if_small(positions).withColumnRenamed("lat", "_lat")
-                     .withColumnRenamed("lon", "_lon"), "station", "left")
+                     .withColumnRenamed("lon", "_lon"), "station", "left" if on_missing == "error" else "inner")
 
     def checked(c: str):
         return (F.when(F.col("n_positions").isNull(),

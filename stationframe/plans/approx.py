@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationframe.operators.aggregates import usable_readings, with_calendar
+from stationframe.operators.filters import sample_readings
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.02
@@ -39,4 +40,4 @@ def approx_station_median_temperature(temp: DataFrame, accuracy: int = QUANTILE_
 def sample_temperature_readings(temp: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
     """Bernoulli sample without replacement; the same seed and input give the
     same rows, and fraction 1 keeps every row."""
-    return temp.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    return sample_readings(temp, fraction, seed)

@@ -12,10 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationframe.functions.columns import round6, truncated, validate_years
+from stationframe.functions.columns import round6, validate_years
 from stationframe.operators.aggregates import (
     daily_extremes, daily_totals, station_monthly_means, station_yearly_means,
     usable_readings, with_calendar)
+from stationframe.operators.filters import filter_above, filter_bands, filter_truncated
 from stationframe.operators.joins import bounded_broadcast
 from stationframe.operators.runs import day_runs
 
@@ -72,7 +73,7 @@ YEARLY_MIN_STATIONS_SQL = _EXTREME_ROWS_SQL.format(agg="min")
 
 def monthly_exceedances(temp: DataFrame, threshold: int = 10, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
     """Readings per month whose value truncated toward zero exceeds the threshold."""
-    df = with_calendar(usable_readings(temp, first_year, last_year)).where(truncated() > threshold)
+    df = with_calendar(filter_truncated(usable_readings(temp, first_year, last_year), threshold, inclusive=False))
     return (df.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_readings")))
 
 
@@ -106,7 +107,7 @@ GROUP BY 1, 2 ORDER BY n_readings DESC, year DESC, month DESC
 def monthly_stations_at_least(temp: DataFrame, threshold: int = 10, first_year: int = 1950,
                               last_year: int = 2014) -> DataFrame:
     """Distinct stations per month with a truncated reading at or above the threshold."""
-    df = with_calendar(usable_readings(temp, first_year, last_year)).where(truncated() >= threshold)
+    df = with_calendar(filter_truncated(usable_readings(temp, first_year, last_year), threshold, inclusive=True))
     return (df.groupBy("year", "month").agg(F.count_distinct("station").alias("n_stations")))
 
 
@@ -122,7 +123,7 @@ GROUP BY 1, 2 ORDER BY year DESC, month DESC
 def monthly_stations_above(temp: DataFrame, threshold: float = 10, first_year: int = 1950,
                            last_year: int = 2014) -> DataFrame:
     """Distinct stations per month with a reading strictly above the threshold."""
-    df = with_calendar(usable_readings(temp, first_year, last_year)).where(F.col("value") > F.lit(float(threshold)))
+    df = with_calendar(filter_above(usable_readings(temp, first_year, last_year), threshold))
     return (df.groupBy("year", "month").agg(F.count_distinct("station").alias("n_stations")))
 
 
@@ -172,8 +173,8 @@ def screen_stations_by_reading(temp: DataFrame, precip: DataFrame, temp_band=(25
     the join, so the join sees one row per station."""
     t = usable_readings(temp).groupBy("station").agg(F.max("value").alias("max_temp"))
     p = usable_readings(precip).groupBy("station").agg(F.max("value").alias("max_precip"))
-    return (t.where(F.col("max_temp").between(*temp_band))
-            .join(p.where(F.col("max_precip").between(*precip_band)), "station", "inner")
+    return (filter_bands(t, max_temp=temp_band)
+            .join(filter_bands(p, max_precip=precip_band), "station", "inner")
             .select("station", "max_temp", "max_precip"))
 
 
@@ -208,7 +209,7 @@ def screen_stations_by_day(temp: DataFrame, precip: DataFrame, temp_band=(25.0,
     days = station_daily_weather(temp, precip)
     return (days.groupBy("station")
             .agg(F.max("max_temp").alias("max_temp"), F.max("precip_total").alias("max_precip"))
-            .where(F.col("max_temp").between(*temp_band) & F.col("max_precip").between(*precip_band)))
+            .transform(lambda d: filter_bands(d, max_temp=temp_band, max_precip=precip_band)))
 
 
 SCREEN_STATIONS_BY_DAY_SQL = """
