@@ -25,7 +25,7 @@ Only step 1 reads the history; the later steps see rows per station and hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationframe.functions.columns import obs_hour, usable
@@ -61,22 +61,72 @@ def cached_history(cells: DataFrame) -> DataFrame:
     return cells.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def date_sums(cells: DataFrame, dates: DataFrame, season: str = "calendar", bounded: bool = False) -> DataFrame:
+# Up to this many distinct target dates, cells are paired with each date
+# directly; beyond it the running sums over years are cheaper.
+DIRECT_DATES_MAX = 4
+
+
+def _season_sums(df: DataFrame, n: str, v: str, season: str) -> DataFrame:
+    ks = gaussian(season_gap(F.col("obs_date"), F.col("target_date"), season).cast("double"), F.col("h_days"))
+    return (df.withColumn("ks", ks)
+            .groupBy("target_date", "h_days", "station", "obs_hour")
+            .agg(F.sum(v).alias("V"), F.sum(n).cast("double").alias("N"),
+                 F.sum(F.col("ks") * F.col(v)).alias("Gv"),
+                 F.sum(F.col("ks") * F.col(n)).alias("Gn")))
+
+
+def _direct_date_sums(cells: DataFrame, dates: DataFrame, season: str) -> DataFrame:
+    """Each cell paired with every target date after it (dates broadcast)."""
+    pairs = cells.join(dates, F.col("obs_date") < F.col("target_date"), "inner")
+    return _season_sums(pairs, "n", "sum_value", season)
+
+
+def _running_date_sums(cells: DataFrame, dates: DataFrame) -> DataFrame:
+    """The same sums for many dates, in calendar mode, without pairing cells
+    with dates.
+
+    The season weight depends only on the day of year, so a target date D in
+    year Y sees (a) for each (station, hour, day of year) the sum over all
+    years before Y, read from running sums over years, and (b) the cells of
+    year Y itself dated before D. Each running-sum row holds for the target
+    years after its own year up to the next year present, so it meets each
+    target date at most once, and (b) is an equi-join on the year.
+    """
+    by_day = (cells.withColumn("y", F.year("obs_date")).withColumn("doy", F.dayofyear("obs_date")))
+    w = Window.partitionBy("station", "obs_hour", "doy").orderBy("y")
+    running = (by_day.withColumn("cum_n", F.sum("n").over(w))
+               .withColumn("cum_v", F.sum("sum_value").over(w))
+               .withColumn("next_y", F.lead("y").over(w))
+               .select("station", "obs_hour", "doy", "y", "next_y", "cum_n", "cum_v", "obs_date"))
+    dated = dates.withColumn("ty", F.year("target_date"))
+    earlier_years = running.join(
+        dated, (F.col("ty") > F.col("y")) & (F.col("next_y").isNull() | (F.col("ty") <= F.col("next_y"))), "inner")
+    past = _season_sums(earlier_years, "cum_n", "cum_v", "calendar")
+    same_year = (by_day.join(dated, (F.col("y") == F.col("ty")) & (F.col("obs_date") < F.col("target_date")), "inner"))
+    current = _season_sums(same_year, "n", "sum_value", "calendar")
+    keys = ["target_date", "h_days", "station", "obs_hour"]
+    return (past.unionByName(current).groupBy(*keys)
+            .agg(F.sum("V").alias("V"), F.sum("N").alias("N"), F.sum("Gv").alias("Gv"), F.sum("Gn").alias("Gn")))
+
+
+def date_sums(cells: DataFrame, dates: DataFrame, season: str = "calendar", bounded: bool = False,
+              n_dates: int | None = None) -> DataFrame:
     """Per (target_date, h_days, station, obs_hour): V, N, Gv, Gn over the cells
     dated strictly before target_date.
 
     ``dates`` holds distinct (target_date, h_days); it is broadcast after a size
-    check (or directly when ``bounded`` says its size is fixed by parameters),
-    so the cells are paired with the dates on the executors that hold them and
-    only the per station-hour sums are shuffled.
+    check (or directly when ``bounded`` says its size is fixed by parameters).
+    With few dates each cell is paired with the dates after it on the executor
+    that holds it; with many, running sums over years replace the pairing
+    (calendar season only), so the work per date no longer grows with the
+    length of the history.
     """
-    pairs = cells.join(_small(dates, bounded), F.col("obs_date") < F.col("target_date"), "inner")
-    ks = gaussian(season_gap(F.col("obs_date"), F.col("target_date"), season).cast("double"), F.col("h_days"))
-    return (pairs.withColumn("ks", ks)
-            .groupBy("target_date", "h_days", "station", "obs_hour")
-            .agg(F.sum("sum_value").alias("V"), F.sum("n").cast("double").alias("N"),
-                 F.sum(F.col("ks") * F.col("sum_value")).alias("Gv"),
-                 F.sum(F.col("ks") * F.col("n")).alias("Gn")))
+    small = _small(dates, bounded)
+    if n_dates is None:
+        n_dates = dates.limit(DIRECT_DATES_MAX + 1).count()
+    if season == "calendar" and n_dates > DIRECT_DATES_MAX:
+        return _running_date_sums(cells, small)
+    return _direct_date_sums(cells, small, season)
 
 
 def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_axes: bool = False,
@@ -116,17 +166,19 @@ def hour_predictions(sums: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: DataFrame,
-             season: str = "calendar", swap_axes: bool = False, before=None, bounded: bool = False) -> DataFrame:
+             season: str = "calendar", swap_axes: bool = False, before=None, bounded: bool = False,
+             n_dates: int | None = None) -> DataFrame:
     """Kernel forecasts for ``targets`` (place, target_hour, h_hours) at ``places``
     (place, lat, lon, target_date, h_km, h_days).
 
     ``before`` may name the latest target date as a literal so that the history
     scan skips later readings. ``bounded`` says that the number of places is
     fixed by parameters (one place, a month of days, a grid), so the place
-    tables are broadcast without counting them first.
+    tables are broadcast without counting them first; ``n_dates`` may then
+    give the number of distinct target dates.
     """
     cells = history_cells(temp, before)
     dates = places.select("target_date", "h_days").distinct()
-    sums = date_sums(cells, dates, season, bounded)
+    sums = date_sums(cells, dates, season, bounded, n_dates)
     per_place = place_sums(sums, station_positions(stations), places, swap_axes, bounded)
     return hour_predictions(per_place, targets)

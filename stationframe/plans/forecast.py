@@ -44,7 +44,7 @@ def kernel_forecast(temp: DataFrame, stations: DataFrame, lat: float = DEFAULT_P
         F.col("id").alias("place"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
         F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
     targets = _hour_targets(places, hours, h_hours)
-    preds = forecast(temp, stations, places, targets, season, swap_axes, before=date, bounded=True)
+    preds = forecast(temp, stations, places, targets, season, swap_axes, before=date, bounded=True, n_dates=1)
     return preds.select("target_hour", "pred_sum", "pred_product")
 
 
@@ -84,7 +84,7 @@ def kernel_forecast_days(temp: DataFrame, stations: DataFrame, first=dt.date(201
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("target_date"),
         F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
     targets = _hour_targets(places, hours, h_hours)
-    preds = forecast(temp, stations, places, targets, before=last, bounded=True)
+    preds = forecast(temp, stations, places, targets, before=last, bounded=True, n_dates=n_days)
     return (preds.join(places.select("place", "target_date"), "place")
             .select("target_date", "target_hour", "pred_sum", "pred_product"))
 
@@ -103,7 +103,7 @@ def kernel_forecast_map(temp: DataFrame, stations: DataFrame, lat_range=(55.0, 6
         (F.lit(lon_range[0]) + F.lit(step) * (F.col("id") % n_lon)).alias("lon"),
         F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
     targets = grid.select("place", F.lit(int(hour)).alias("target_hour"), F.lit(float(h_hours)).alias("h_hours"))
-    preds = forecast(temp, stations, grid, targets, before=date, bounded=True)
+    preds = forecast(temp, stations, grid, targets, before=date, bounded=True, n_dates=1)
     return preds.join(grid.select("place", "lat", "lon"), "place").select("lat", "lon", "pred_sum", "pred_product")
 
 
