@@ -62,8 +62,11 @@ def cached_history(cells: DataFrame) -> DataFrame:
 
 
 # Up to this many distinct target dates, cells are paired with each date
-# directly; beyond it the running sums over years are cheaper.
-DIRECT_DATES_MAX = 4
+# directly. The running sums cost one extra shuffle and sort of the history
+# but then touch, per date, one row per (station, hour, day of year) instead
+# of every earlier cell: about the station's years of operation fewer rows.
+# Measured on local runs, pairing still wins at 31 dates.
+DIRECT_DATES_MAX = 64
 
 
 def _season_sums(df: DataFrame, n: str, v: str, season: str) -> DataFrame:

@@ -89,18 +89,21 @@ GROUP BY 1, 2
 
 def duplicate_readings_report(temp: DataFrame, precip: DataFrame) -> DataFrame:
     """Per source and station: rows, exact repeats and reading keys with
-    conflicting values. Grouping treats NULL = NULL and NaN = NaN."""
+    conflicting values, in three aggregations that each shrink the data.
+
+    Grouping treats NULL = NULL and NaN = NaN. A key holds two different values
+    when its smallest and largest value differ (NaN sorts above all numbers)
+    or when it holds both NULL and non-NULL values.
+    """
     rows = _sources(temp.select(*READING_COLUMNS), precip.select(*READING_COLUMNS))
     distinct_rows = rows.groupBy("source", *READING_COLUMNS).agg(F.count(F.lit(1)).alias("k"))
-    per_station = distinct_rows.groupBy("source", "station").agg(
-        F.sum("k").alias("n_rows"), (F.sum("k") - F.count(F.lit(1))).alias("n_repeats"))
-    values = distinct_rows.select("source", "station", "obs_date", "obs_time", "value").distinct()
-    conflicts = (values.groupBy("source", "station", "obs_date", "obs_time").agg(F.count(F.lit(1)).alias("n_values"))
-                 .where(F.col("n_values") >= 2)
-                 .groupBy("source", "station").agg(F.count(F.lit(1)).alias("n_conflicting_keys")))
-    return (per_station.join(conflicts, ["source", "station"], "left")
-            .select("source", "station", "n_rows", "n_repeats",
-                    F.coalesce("n_conflicting_keys", F.lit(0)).cast("bigint").alias("n_conflicting_keys")))
+    v = F.col("value")
+    per_key = distinct_rows.groupBy("source", "station", "obs_date", "obs_time").agg(
+        F.sum("k").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
+        ((F.min(v) != F.max(v)) | ((F.count(v) > 0) & (F.count(v) < F.count(F.lit(1))))).alias("conflict"))
+    return per_key.groupBy("source", "station").agg(
+        F.sum("n_rows").alias("n_rows"), (F.sum("n_rows") - F.sum("n_distinct")).alias("n_repeats"),
+        F.count_if(F.coalesce(F.col("conflict"), F.lit(False))).alias("n_conflicting_keys"))
 
 
 def late_arrivals_report(temp: DataFrame, precip: DataFrame, max_delay_hours: float = 48.0) -> DataFrame:
