@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 from stationframe.sources import sinks
 
 
-def _desc(*cols: str) -> list[Column]:
-    return [F.desc(c) for c in cols]
+def _desc(*cols: str) -> list[tuple[str, str]]:
+    return [(c, "desc") for c in cols]
+
+
+def order_columns(name: str) -> list[Column] | None:
+    """The sort columns of a job's result file, or None if it has no order."""
+    spec = WRITTEN_ORDER.get(name)
+    if not spec:
+        return None
+    return [F.desc(c) if direction == "desc" else F.asc(c) for c, direction in spec]
 
 
 # Row order of the result file, for jobs whose file has one.
@@ -28,7 +36,7 @@ WRITTEN_ORDER = {
     "monthly_stations_above": _desc("n_stations", "year", "month"),
     "station_monthly_mean": _desc("year", "month", "station"),
     "station_monthly_midrange": _desc("mean_value", "year", "month", "station"),
-    "screen_stations_by_reading": [F.asc("station")],
+    "screen_stations_by_reading": [("station", "asc")],
     "screen_stations_by_day": _desc("station"),
     "regional_monthly_precipitation": _desc("year", "month"),
     "regional_monthly_precipitation_joined": _desc("year", "month"),
@@ -49,7 +57,7 @@ TABLE_LAYOUT = {
 
 def ordered(name: str, df: DataFrame) -> DataFrame:
     """The result sorted as its file is written (unchanged if it has no order)."""
-    order = WRITTEN_ORDER.get(name)
+    order = order_columns(name)
     return df.orderBy(*order) if order else df
 
 
@@ -63,4 +71,4 @@ def write_result(name: str, df: DataFrame, path: str, overwrite: bool = False) -
             df = df.withColumn("year", F.year("obs_date"))
         sinks.write_table(df, path, parts or None, overwrite)
     else:
-        sinks.write_single_file(df, path, WRITTEN_ORDER.get(name))
+        sinks.write_single_file(df, path, order_columns(name))
