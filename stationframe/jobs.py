@@ -344,3 +344,12 @@ def stream_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream_forecast_requests")
     return streams.run_forecast_requests(spark, stream_table(spark, folder, "forecast_requests"),
                                          _temp(spark, folder), _stations(spark, folder), out)
+
+
+# Further analyses.
+def monthly_precipitation_normals(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.monthly_precipitation_normals(_precip(spark, folder))
+
+
+def regional_monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return regional.regional_monthly_anomalies(_temp(spark, folder), _regions(spark, folder))

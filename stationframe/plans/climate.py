@@ -517,3 +517,20 @@ WITH d AS (SELECT station, obs_date FROM precipitation_readings WHERE value IS N
 SELECT station, start_date, end_date, n_days FROM (
   SELECT *, row_number() OVER (PARTITION BY station ORDER BY n_days DESC, start_date) AS rn FROM r) WHERE rn = 1
 """
+
+
+def monthly_precipitation_normals(precip: DataFrame, first_year: int = 1961, last_year: int = 1990) -> DataFrame:
+    """Per station and calendar month, the mean of its monthly precipitation
+    totals over the years of the period in which it reported that month."""
+    from stationframe.operators.aggregates import station_monthly_totals
+    totals = station_monthly_totals(precip, first_year, last_year)
+    return totals.groupBy("station", "month").agg(
+        F.avg("total").alias("normal_total"), F.count(F.lit(1)).alias("n_years"))
+
+
+MONTHLY_PRECIPITATION_NORMALS_SQL = """
+WITH m AS (SELECT station, year(obs_date) AS y, CAST(month(obs_date) AS INT) AS month, sum(value) AS total
+           FROM precipitation_readings WHERE value IS NOT NULL AND NOT isnan(value)
+             AND obs_date BETWEEN DATE '1961-01-01' AND DATE '1990-12-31' GROUP BY 1, 2, 3)
+SELECT station, month, avg(total) AS normal_total, count(*) AS n_years FROM m GROUP BY 1, 2
+"""

@@ -93,3 +93,26 @@ WITH s AS (SELECT DISTINCT region, station FROM region_stations),
 SELECT region, CAST(y AS INT) AS year, CAST(m AS INT) AS month, avg(mv) AS mean_value, count(*) AS n_stations
 FROM t JOIN s USING (station) GROUP BY 1, 2, 3
 """
+
+
+def regional_monthly_anomalies(temp: DataFrame, region_stations: DataFrame,
+                               first_year: int = 1961, last_year: int = 1990) -> DataFrame:
+    """Per region and month, the mean over its listed stations of their monthly
+    temperature anomaly against each station's own normal for that month."""
+    from stationframe.plans.climate import monthly_anomalies
+    anomalies = monthly_anomalies(temp, first_year, last_year)
+    members = broadcast_if_small(region_members(region_stations))
+    return (anomalies.join(members, "station", "inner")
+            .groupBy("region", "year", "month")
+            .agg(F.avg("anomaly").alias("mean_anomaly"), F.count(F.lit(1)).alias("n_stations")))
+
+
+REGIONAL_MONTHLY_ANOMALIES_SQL = """
+WITH m AS (SELECT station, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month, avg(value) AS mv
+           FROM temperature_readings WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3),
+     n AS (SELECT station, month, avg(mv) AS nv FROM m WHERE year BETWEEN 1961 AND 1990 GROUP BY 1, 2),
+     a AS (SELECT m.station, m.year, m.month, m.mv - n.nv AS anomaly FROM m JOIN n USING (station, month)),
+     s AS (SELECT DISTINCT region, station FROM region_stations)
+SELECT region, year, month, avg(anomaly) AS mean_anomaly, count(*) AS n_stations FROM a JOIN s USING (station)
+GROUP BY 1, 2, 3
+"""
