@@ -170,7 +170,7 @@ def hour_predictions(sums: DataFrame, targets: DataFrame) -> DataFrame:
 
 def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: DataFrame,
              season: str = "calendar", swap_axes: bool = False, before=None, bounded: bool = False,
-             n_dates: int | None = None) -> DataFrame:
+             n_dates: int | None = None, cells: DataFrame | None = None) -> DataFrame:
     """Kernel forecasts for ``targets`` (place, target_hour, h_hours) at ``places``
     (place, lat, lon, target_date, h_km, h_days).
 
@@ -178,9 +178,12 @@ def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: D
     scan skips later readings. ``bounded`` says that the number of places is
     fixed by parameters (one place, a month of days, a grid), so the place
     tables are broadcast without counting them first; ``n_dates`` may then
-    give the number of distinct target dates.
+    give the number of distinct target dates. ``cells`` may hold the history
+    already reduced by :func:`history_cells` (and kept by
+    :func:`cached_history`), for many forecasts over the same history.
     """
-    cells = history_cells(temp, before)
+    if cells is None:
+        cells = history_cells(temp, before)
     dates = places.select("target_date", "h_days").distinct()
     sums = date_sums(cells, dates, season, bounded, n_dates)
     per_place = place_sums(sums, station_positions(stations), places, swap_axes, bounded)

@@ -55,9 +55,10 @@ def kernel_forecast_as_written(temp: DataFrame, stations: DataFrame, **params) -
 
 
 def kernel_forecast_batch(temp: DataFrame, stations: DataFrame, requests: DataFrame, h_km: float = 100.0,
-                          h_days: float = 5.0, h_hours: float = 2.5) -> DataFrame:
+                          h_days: float = 5.0, h_hours: float = 2.5, cells: DataFrame | None = None) -> DataFrame:
     """Forecasts for every request: its place, date and hours (NULL means the
-    default hours; repeats count once; an empty list gives no rows)."""
+    default hours; repeats count once; an empty list gives no rows).
+    ``cells`` may give the history already reduced to (station, day, hour) cells."""
     places = requests.select(F.col("request_id").alias("place"), "lat", "lon", "target_date",
                              F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
     default = F.array(*[F.lit(h) for h in DEFAULT_HOURS])
@@ -65,7 +66,7 @@ def kernel_forecast_batch(temp: DataFrame, stations: DataFrame, requests: DataFr
                                F.explode(F.coalesce(F.col("hours"), default)).alias("target_hour"))
                .where(F.col("target_hour").isNotNull())
                .distinct().withColumn("h_hours", F.lit(float(h_hours))))
-    preds = forecast(temp, stations, places, targets)
+    preds = forecast(temp, stations, places, targets, cells=cells)
     return preds.select(F.col("place").alias("request_id"), "target_hour", "pred_sum", "pred_product")
 
 
