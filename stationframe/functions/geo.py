@@ -17,7 +17,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM, swap_a
     """Great-circle distance in km between two points in decimal degrees.
 
     ``swap_axes=True`` treats each latitude as a longitude and each longitude as a
-    latitude, the axis order of the original forecast script.
+    latitude (the "as written" forecast variant keeps that axis order).
     """
     lat1, lon1, lat2, lon2 = (_col(c) for c in (lat1, lon1, lat2, lon2))
     if swap_axes:
