@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stationframe.functions.columns import obs_hour, usable
 from stationframe.functions.geo import gaussian, haversine_km, season_gap
+from stationframe.operators.filters import sample_readings
 from stationframe.operators.kernel import DEFAULT_HOURS, forecast
 from stationframe.operators.registry import require_positions, station_positions
 from stationframe.plans.spatial import DEFAULT_PLACE
@@ -35,11 +36,20 @@ def _hour_targets(places: DataFrame, hours, h_hours: float) -> DataFrame:
 
 def kernel_forecast(temp: DataFrame, stations: DataFrame, lat: float = DEFAULT_PLACE[0], lon: float = DEFAULT_PLACE[1],
                     date=DEFAULT_DATE, hours=DEFAULT_HOURS, h_km: float = 100.0, h_days: float = 5.0,
-                    h_hours: float = 2.5, season: str = "calendar", swap_axes: bool = False) -> DataFrame:
+                    h_hours: float = 2.5, season: str = "calendar", swap_axes: bool = False,
+                    fraction: float = 1.0, seed: int = 0) -> DataFrame:
     """Forecast at one place and date for each target hour, with summed and
-    multiplied kernels, from every usable reading dated before the date."""
+    multiplied kernels, from every usable reading dated before the date.
+
+    ``fraction`` below 1 forecasts from a Bernoulli sample of the readings
+    (repeatable for ``seed``), for quick trials; 1 keeps every reading.
+    """
     spark = temp.sparkSession
     date = _as_date(date)
+    if not 0.0 < float(fraction) <= 1.0:
+        raise ValueError("fraction must lie in (0, 1]")
+    if float(fraction) < 1.0:
+        temp = sample_readings(temp, fraction, seed)
     places = spark.range(1).select(
         F.col("id").alias("place"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
         F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))

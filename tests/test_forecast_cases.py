@@ -145,3 +145,19 @@ def test_running_sums_equal_direct_pairing(spark, data_dir):
     for k in a:
         for c in ("V", "N", "Gv", "Gn"):
             assert a[k][c] == pytest.approx(b[k][c], rel=1e-9, abs=1e-9), (k, c)
+
+
+def test_sampled_history(history, registry):
+    full = {r.target_hour: r.pred_sum for r in forecast.kernel_forecast(history, registry).collect()}
+    same = {r.target_hour: r.pred_sum for r in forecast.kernel_forecast(history, registry, fraction=1.0).collect()}
+    assert full == same
+    with pytest.raises(ValueError):
+        forecast.kernel_forecast(history, registry, fraction=0.0)
+
+
+def test_weighted_means(spark):
+    from stationframe.operators.aggregates import weighted_means
+    df = spark.createDataFrame([("a", 1.0, 1.0, 0.0), ("a", 3.0, 3.0, 0.0), ("b", 2.0, 0.0, 0.0)],
+                               "k string, v double, w1 double, w2 double")
+    got = {r.k: (r.mean_w1, r.mean_w2) for r in weighted_means(df, ["k"], "v", ["w1", "w2"]).collect()}
+    assert got["a"] == (2.5, None) and got["b"] == (None, None)
