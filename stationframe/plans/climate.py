@@ -7,7 +7,6 @@ Year ranges are inclusive and filter on date bounds, which reach the scan.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

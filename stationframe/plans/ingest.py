@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationframe.operators.landing import kind_of, line_verdicts, parsed_lines
+from stationframe.operators.landing import line_verdicts, parsed_lines
 
 READING_COLUMNS = ["file", "line_no", "station", "obs_date", "obs_hour", "value", "quality"]
 
