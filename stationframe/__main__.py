@@ -28,7 +28,9 @@ def main(argv=None) -> None:
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip()
+            print(f"{name}: {doc}" if doc else name)
         return
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}")
