@@ -151,10 +151,11 @@ def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_ax
                  F.sum(F.col("kd") * F.col("Gv")).alias("Pv"), F.sum(F.col("kd") * F.col("Gn")).alias("Pn")))
 
 
-def hour_predictions(sums: DataFrame, targets: DataFrame) -> DataFrame:
+def hour_predictions(sums: DataFrame, targets: DataFrame, bounded: bool = False) -> DataFrame:
     """Per target (place, target_hour, h_hours): pred_sum and pred_product, the
-    latter NULL when every product weight is zero."""
-    joined = sums.join(targets, "place", "inner")
+    latter NULL when every product weight is zero. The targets (a few hours
+    per place) are broadcast to the per-place sums."""
+    joined = sums.join(_small(targets, bounded), "place", "inner")
     kh = gaussian(hour_gap(F.col("target_hour"), F.col("obs_hour")).cast("double"), F.col("h_hours"))
     j = joined.withColumn("kh", kh)
     agg = j.groupBy("place", "target_hour", "h_hours").agg(
@@ -187,4 +188,4 @@ def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: D
     dates = places.select("target_date", "h_days").distinct()
     sums = date_sums(cells, dates, season, bounded, n_dates)
     per_place = place_sums(sums, station_positions(stations), places, swap_axes, bounded)
-    return hour_predictions(per_place, targets)
+    return hour_predictions(per_place, targets, bounded)
