@@ -93,7 +93,8 @@ def _running_date_sums(cells: DataFrame, dates: DataFrame) -> DataFrame:
     years before Y, read from running sums over years, and (b) the cells of
     year Y itself dated before D. Each running-sum row holds for the target
     years after its own year up to the next year present, so it meets each
-    target date at most once, and (b) is an equi-join on the year.
+    target year at most once and reaches that year's dates by an equi-join;
+    (b) is an equi-join on the year too.
     """
     by_day = (cells.withColumn("y", F.year("obs_date")).withColumn("doy", F.dayofyear("obs_date")))
     w = Window.partitionBy("station", "obs_hour", "doy").orderBy("y")
@@ -102,8 +103,12 @@ def _running_date_sums(cells: DataFrame, dates: DataFrame) -> DataFrame:
                .withColumn("next_y", F.lead("y").over(w))
                .select("station", "obs_hour", "doy", "y", "next_y", "cum_n", "cum_v", "obs_date"))
     dated = dates.withColumn("ty", F.year("target_date"))
-    earlier_years = running.join(
-        dated, (F.col("ty") > F.col("y")) & (F.col("next_y").isNull() | (F.col("ty") <= F.col("next_y"))), "inner")
+    # The as-of step meets the distinct target years only (bounded by the
+    # calendar); the dates of each year then follow through an equi-join.
+    years = F.broadcast(dated.select("ty").distinct())
+    as_of = running.join(
+        years, (F.col("ty") > F.col("y")) & (F.col("next_y").isNull() | (F.col("ty") <= F.col("next_y"))), "inner")
+    earlier_years = as_of.join(dated, "ty", "inner")
     past = _season_sums(earlier_years, "cum_n", "cum_v", "calendar")
     same_year = (by_day.join(dated, (F.col("y") == F.col("ty")) & (F.col("obs_date") < F.col("target_date")), "inner"))
     current = _season_sums(same_year, "n", "sum_value", "calendar")
