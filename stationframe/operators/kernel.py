@@ -36,7 +36,6 @@ from stationframe.operators.registry import require_positions, station_positions
 
 # Target hours of a forecast when a request does not name any: 24, 22, ..., 4.
 DEFAULT_HOURS = (24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
-DEFAULT_BANDWIDTHS = {"h_km": 100.0, "h_days": 5.0, "h_hours": 2.5}
 
 
 def history_cells(temp: DataFrame, before=None) -> DataFrame:
@@ -65,7 +64,7 @@ def cached_history(cells: DataFrame) -> DataFrame:
 # directly. The running sums cost one extra shuffle and sort of the history
 # but then touch, per date, one row per (station, hour, day of year) instead
 # of every earlier cell: about the station's years of operation fewer rows.
-# Measured on local runs, pairing still wins at 31 dates.
+# Below the bound, pairing needs no shuffle of the history beyond the cells.
 DIRECT_DATES_MAX = 64
 
 
