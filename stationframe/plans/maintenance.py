@@ -22,7 +22,7 @@ from stationframe.session import shared_dir
 READING_COLUMNS = ["station", "obs_date", "obs_time", "value", "quality", "loaded_at"]
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -30,7 +30,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Version numbers of the finished snapshots of ``table``, ascending."""
-    fs, p, jvm = _hadoop_fs(spark, table)
+    fs, p, jvm = hadoop_fs(spark, table)
     if not fs.exists(p):
         return []
     out = []
@@ -72,7 +72,7 @@ def merge_into_current(spark: SparkSession, table: str, deliveries: DataFrame) -
 def append_new_answers(spark: SparkSession, answers: DataFrame, table: str, key: str = "request_id") -> int:
     """Appends forecast answers for keys the table does not hold yet, so a
     rerun after a stop never answers a request twice. Returns rows appended."""
-    fs, p, _ = _hadoop_fs(spark, table)
+    fs, p, _ = hadoop_fs(spark, table)
     fresh = answers
     if fs.exists(p):
         try:
@@ -111,7 +111,7 @@ def load_new_files(spark: SparkSession, lines: DataFrame, kind: str, out: str) -
     """
     of_kind = lines.where(F.col("file").startswith(f"landing/{kind}/"))
     loaded_path = f"{out}/loaded"
-    fs, p, _ = _hadoop_fs(spark, loaded_path)
+    fs, p, _ = hadoop_fs(spark, loaded_path)
     shared_dir(spark)
     new = of_kind.select("file").distinct()
     if fs.exists(p):

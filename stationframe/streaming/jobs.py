@@ -39,15 +39,44 @@ def _batch_table_sink(df: DataFrame, path: str, checkpoint: str, output_mode: st
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def _compacted_upto(spark: SparkSession, path: str) -> int | None:
+    """Batch id covered by the latest finished compaction of a batch table."""
+    from stationframe.plans.maintenance import hadoop_fs
+    fs, p, jvm = hadoop_fs(spark, f"{path}/_compacted")
+    if not fs.exists(p):
+        return None
+    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return max(done) if done else None
+
+
 def read_batch_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The current rows of a table written by micro-batches: per key, the row
-    of the latest batch."""
+    of the latest batch. After a compaction only the compacted rows and the
+    batches after it are read (the batch id is a partition column)."""
+    upto = _compacted_upto(spark, path)
     df = spark.read.parquet(path)
+    if upto is not None:
+        base = spark.read.parquet(f"{path}/_compacted/upto={upto}").withColumn("batch_id", F.lit(upto))
+        df = base.unionByName(df.where(F.col("batch_id") > upto))
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
     return latest.select(*keys, "r.*")
 
 
+def compact_batch_table(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Writes the current rows as one snapshot covering every batch so far, so
+    later reads skip the older batch folders; returns the covered batch id.
+    Nothing is deleted, and a compaction that stops half way is ignored."""
+    current = read_batch_table(spark, path, keys)
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    current.write.mode("overwrite").parquet(f"{path}/_compacted/upto={upto}")
+    return upto
+
+
 def _good_readings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parts, bad = [], []
     for kind in ("temperature", "precipitation"):

@@ -86,3 +86,13 @@ def test_forecast_requests_answered_once(spark, parts):
     again = streams.run_forecast_requests(spark, _stream(spark, folder, "forecast_requests"), temp, stations, out)
     assert again.count() == n
     assert again.groupBy("request_id", "target_hour").count().where(F.col("count") > 1).count() == 0
+
+
+def test_compacted_batch_table_reads_the_same(spark, parts):
+    src, folder = parts
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    before = streams.run_station_daily_extremes(spark, _stream(spark, folder, "temperature_readings"), out).collect()
+    assert streams.compact_batch_table(spark, f"{out}/daily", ["station", "obs_date"]) is not None
+    after = streams.read_batch_table(spark, f"{out}/daily", ["station", "obs_date"]).collect()
+    cols = ["station", "obs_date", "min_value", "max_value", "n_readings"]
+    assert rows_match([tuple(r[c] for c in cols) for r in before], [tuple(r[c] for c in cols) for r in after])[0]
