@@ -102,8 +102,9 @@ def _running_date_sums(cells: DataFrame, dates: DataFrame) -> DataFrame:
                .withColumn("next_y", F.lead("y").over(w))
                .select("station", "obs_hour", "doy", "y", "next_y", "cum_n", "cum_v", "obs_date"))
     dated = dates.withColumn("ty", F.year("target_date"))
-    # The as-of step meets the distinct target years only (bounded by the
-    # calendar); the dates of each year then follow through an equi-join.
+    # The as-of step meets the distinct target years only (no more than the
+    # dates, which are already size-checked); each year's dates then follow
+    # through an equi-join.
     years = F.broadcast(dated.select("ty").distinct())
     as_of = running.join(
         years, (F.col("ty") > F.col("y")) & (F.col("next_y").isNull() | (F.col("ty") <= F.col("next_y"))), "inner")

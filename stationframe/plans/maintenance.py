@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationframe.operators.dedupe import merge_deliveries
+from stationframe.operators.joins import broadcast_if_small
 from stationframe.operators.landing import parsed_lines
 from stationframe.operators.aggregates import station_monthly_means
 from stationframe.session import shared_dir
@@ -119,7 +120,7 @@ def load_new_files(spark: SparkSession, lines: DataFrame, kind: str, out: str) -
     new = new.checkpoint(eager=True)
     batch = _batch_id(new)
     if batch is not None:
-        parsed = parsed_lines(of_kind.join(F.broadcast(new), "file", "left_semi"), kind)
+        parsed = parsed_lines(of_kind.join(broadcast_if_small(new), "file", "left_semi"), kind)
         parsed.where(F.col("reason").isNull()).drop("line", "reason").write.mode("overwrite").parquet(
             f"{out}/rows/batch={batch}")
         parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason").write.mode(
