@@ -428,3 +428,8 @@ def monthly_precipitation_normals(spark: SparkSession, folder: str) -> DataFrame
 def regional_monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Per region and month, the mean temperature anomaly of its stations."""
     return regional.regional_monthly_anomalies(_temp(spark, folder), _regions(spark, folder))
+
+
+def station_monthly_precipitation_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly precipitation totals per station over the current table (latest delivery wins)."""
+    return quality.station_monthly_precipitation_current(_precip(spark, folder))

@@ -262,3 +262,18 @@ WITH r AS (SELECT 'temperature' AS source, * FROM temperature_readings
 SELECT s.source, s.station, n_rows, n_repeats, coalesce(c.n, 0)::BIGINT AS n_conflicting_keys
 FROM s LEFT JOIN c USING (source, station)
 """
+
+
+def station_monthly_precipitation_current(precip: DataFrame) -> DataFrame:
+    """Monthly precipitation totals over the current table, where a correction
+    replaces the earlier delivery and an exact repeat counts once."""
+    from stationframe.plans.climate import station_monthly_precipitation
+    return station_monthly_precipitation(latest_deliveries(precip))
+
+
+STATION_MONTHLY_PRECIPITATION_CURRENT_SQL = """
+WITH c AS (""" + UPSERT_PRECIPITATION_READINGS_SQL + """)
+SELECT station, CAST(year(obs_date) AS INT) AS year, CAST(month(obs_date) AS INT) AS month,
+       round(sum(value), 6) AS total, count(DISTINCT obs_date) AS n_days
+FROM c WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2, 3
+"""

@@ -61,6 +61,7 @@ SCHEMAS = {
     "station_monthly_mean": "year int, month int, station string, mean_value double",
     "station_monthly_mean_current": "year int, month int, station string, mean_value double",
     "station_monthly_midrange": "year int, month int, station string, mean_value double",
+    "station_monthly_precipitation_current": "station string, year int, month int, total double, n_days bigint",
     "station_monthly_precipitation": "station string, year int, month int, total double, n_days bigint",
     "station_reporting_gaps": "station string, gap_days int, gap_start date, gap_end date",
     "station_temperature_trend": "station string, n_years bigint, slope_per_decade double, first_year int, last_year int",
