@@ -52,3 +52,24 @@ def test_forecast_reads_history_once(spark, folder):
 def test_yearly_extremes_broadcast_is_bounded(spark, folder):
     plan = plan_text(jobs.yearly_max_stations(spark, folder))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def _all_jobs():
+    import inspect
+    return sorted(n for n, f in vars(jobs).items()
+                  if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__
+                  and not n.startswith("stream_") and n != "nearest_stations")
+
+
+# Jobs that pair history cells with a size-checked list of target dates on
+# obs_date < target_date; every other job joins on equal keys only.
+DATE_PAIRING = {"kernel_forecast", "kernel_forecast_as_written", "kernel_forecast_batch", "kernel_forecast_days",
+                "kernel_forecast_map", "kernel_forecast_backtest", "bandwidth_grid_search"}
+
+
+@pytest.mark.parametrize("name", _all_jobs())
+def test_no_cartesian_products(spark, folder, name):
+    plan = plan_text(getattr(jobs, name)(spark, folder))
+    assert "CartesianProduct" not in plan
+    if name not in DATE_PAIRING:
+        assert "NestedLoopJoin" not in plan, name
