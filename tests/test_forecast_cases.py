@@ -161,3 +161,19 @@ def test_weighted_means(spark):
                                "k string, v double, w1 double, w2 double")
     got = {r.k: (r.mean_w1, r.mean_w2) for r in weighted_means(df, ["k"], "v", ["w1", "w2"]).collect()}
     assert got["a"] == (2.5, None) and got["b"] == (None, None)
+
+
+def test_unregistered_stations_can_be_dropped(spark, registry):
+    from stationframe.operators.registry import require_positions, station_positions
+    df = readings(spark, "1;2013-01-20;00:00:00;5.0\n2;2013-01-20;00:00:00;6.0")
+    kept = require_positions(df, station_positions(registry), on_missing="drop").collect()
+    assert [(r.station, r.lat, r.lon) for r in kept] == [("1", TARGET[0], TARGET[1])]
+    with pytest.raises(ValueError):
+        require_positions(df, station_positions(registry), on_missing="ignore")
+
+
+def test_map_grid_points(spark, history, registry):
+    rows = forecast.kernel_forecast_map(history, registry).collect()
+    points = {(r.lat, r.lon) for r in rows}
+    assert len(rows) == len(points) == 29 * 27
+    assert points == {(55.0 + 0.5 * i, 11.0 + 0.5 * j) for i in range(29) for j in range(27)}
