@@ -21,6 +21,9 @@ _EXACT = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.ui
 _EXACT[_SPACE] = 0
 _LOWER = _EXACT.copy()
 _LOWER[65:91] = _EXACT[97:123]
+_APART = _SPACE.copy()  # every ASCII character that is no letter
+_APART[:128] = [not chr(c).isalpha() for c in range(128)]
+_LETTERS = np.where(_APART, np.uint64(0), _LOWER)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,9 +62,14 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, limit: int = PIECE_BYTE
             first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and for each text the index of its first word (one more entry: the end)."""
-    inside = ~_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False, letters: bool = False,
+                front: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and for each text the index of its first word (one more entry: the end).
+
+    ``lower`` takes A-Z as a-z. ``letters`` does too, and digits and ASCII signs also part words.
+    With ``front`` only so many bytes of each word count.
+    """
+    inside = ~(_APART if letters else _SPACE)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     at = offsets[:-1][offsets[:-1] < len(data)]
@@ -73,7 +81,9 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
     gaps = np.diff(np.append(start, len(data)))
     powers = np.cumprod(np.full(int(gaps.max()), _STEP))
     within = np.arange(start[0], len(data)) - np.repeat(start, gaps)
-    values = (_LOWER if lower else _EXACT)[data[start[0]:]] * powers[within]
+    values = (_LETTERS if letters else _LOWER if lower else _EXACT)[data[start[0]:]] * powers[within]
+    if front:
+        values[within >= front] = 0
     return mix(np.add.reduceat(values, start - start[0])), first
 
 
