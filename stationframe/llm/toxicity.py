@@ -114,7 +114,7 @@ def _teach(category: int, folds: int):
     return teach
 
 
-def predict_categories(docs: DataFrame, labels: DataFrame, categories: Sequence[str], learn_docs: int = 10_000,
+def predict_categories(docs: DataFrame, labels: DataFrame, categories: Sequence[str], learn_docs: int = 8_000,
                        folds: int = 3, threshold: float = 0.5) -> DataFrame:
     """``doc_id`` with, for each category, its probability ``p_<category>`` and the flag ``<category>``.
 
