@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationframe.session import shared_dir
+from stationframe.session import run_dir
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """The table as files in the shared checkpoint folder, computed once, with no lineage behind it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """The table written to the shared checkpoint folder and read again.
+
+    It is computed once, survives lost executors, and its size is known to the planner.
+    """
+    folder = f"{run_dir(df.sparkSession, 'kept')}/table"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _to_least(links: DataFrame, only_larger: bool) -> DataFrame:

@@ -52,14 +52,32 @@ def _digests(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parity(own: np.ndarray) -> np.ndarray:
+    """A sketch of at least four bits for each shingle: which bits an odd number of them falls on.
+
+    The Hamming distance of two sketches is at most the number of shingles not in common.
+    """
+    bits = max(BITS, 1 << (4 * len(own) - 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1)
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch as it would be with only ``size`` bytes."""
+    while len(sketch) > size:
+        sketch = sketch[:len(sketch) // 2] ^ sketch[len(sketch) // 2:]
+    return sketch
+
+
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             sets, bounds = shingle_sets(batch.column("text"), size)
-            n = np.diff(bounds)
+            sketches = [_parity(sets[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            short = np.concatenate([_folded(x, BITS // 8) for x in sketches]).view(np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n), pa.array(_digests(sets, bounds).view(np.int64))],
-                ["doc_id", "n_shingles", "node"])
+                [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(_digests(sets, bounds).view(np.int64)),
+                 *(pa.array(short[:, k].copy()) for k in range(4)), pa.array([x.tobytes() for x in sketches], pa.binary())],
+                ["doc_id", "n", "node", "s0", "s1", "s2", "s3", "sketch"])
     return describe
 
 
@@ -97,7 +115,7 @@ def lane_keys(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[
         owners.append(chosen[own[first]])
         for k in np.flatnonzero(few):  # too many empty lanes: two such sets may share only those
             empty = np.setdiff1d(np.arange(lanes[k], dtype=np.uint64), lane[own == k])
-            keys.append(mix(mix(empty + np.uint64(1)) + _BAND * np.uint64(level[k])))
+            keys.append(mix(mix(empty + np.uint64(1)) + _BAND * level[k:k + 1].astype(np.uint64)))
             owners.append(np.full(len(empty), chosen[k]))
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -148,18 +166,24 @@ def _sets(size: int):
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             sets, bounds = shingle_sets(batch.column("text"), size)
-            at = bounds.tolist()
-            own = np.repeat(np.arange(len(at) - 1), np.diff(bounds))
-            bits = np.zeros((len(at) - 1, BITS), np.uint8)
-            odd = np.bincount(own * BITS + (sets % np.uint64(BITS)).astype(np.int64), minlength=bits.size) % 2
-            bits = np.packbits(odd.reshape(bits.shape).astype(np.uint8), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array(np.diff(bounds)), *(pa.array(bits[:, k].copy()) for k in range(4)),
-                 pa.array([sets[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary())],
-                ["node", "n", "s0", "s1", "s2", "s3", "shingles"])
+                [batch.column("node"), pa.array([sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["node", "shingles"])
     return sets_of
 
 
+def _near_enough(similarity: float):
+    """Drop pairs whose sketches differ in more bits than similar sets have shingles not in common."""
+    def near_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for x, y, n in zip(batch.column("x"), batch.column("y"), batch.column("n").to_pylist()):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                size = min(len(x), len(y))
+                good.append(int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum()) <= n * (1 - similarity) / (1 + similarity) + 1e-6)
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+    return near_enough
+
+
 def _verify(similarity: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,12 +197,16 @@ def _verify(similarity: float):
     return verify
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return kept(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-                .mapInArrow(_verify(similarity), "a long, b long"))
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole sets are similar enough; long sketches rule out most others first."""
+    left = nodes.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("n").alias("m"))
+    right = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("y"), "n")
+    likely = kept(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("n"))
+                  .mapInArrow(_near_enough(similarity), "a long, b long"))
+    needed = kept(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node"))
+    sets = kept(texts.join(needed, "doc_id").select("node", "text").mapInArrow(_sets(size), "node long, shingles binary"))
+    left, right = (sets.select(F.col("node").alias(a), F.col("shingles").alias(x)) for a, x in (("a", "x"), ("b", "y")))
+    return kept(likely.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(_verify(similarity), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -195,15 +223,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    described = kept(texts.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, node long"))
-    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    described = kept(texts.mapInArrow(_describe(shingle_words), "doc_id long, n long, node long, s0 long, s1 long, s2 long, s3 long, sketch binary"))
+    nodes = kept(described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(described.drop("node"), "doc_id"))
     shared = kept(texts.where("text is not null")
                   .mapInArrow(_send(shingle_words, similarity, shard_count(spark)), "shard int, key binary, node binary")
                   .groupBy("shard").applyInArrow(_shared, "key long, node long"))
-    involved = shared.select("node").distinct().join(nodes, "node").select("node", "doc_id")
-    sets = kept(texts.join(involved, "doc_id").select("node", "text").mapInArrow(
-        _sets(shingle_words), "node long, n long, s0 long, s1 long, s2 long, s3 long, shingles binary"))
-    short = sets.drop("shingles")
+    short = nodes.drop("sketch", "doc_id")
 
     def likely(a: str, b: str):
         """Sizes and parity bits allow the similarity."""
@@ -215,7 +240,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     stars = shared.join(hubs, "key").where("node != hub").select("hub", "node").distinct()
     stars = (stars.alias("p").join(short.alias("f"), F.expr("p.hub = f.node")).join(short.alias("g"), F.expr("p.node = g.node"))
              .where(likely("f", "g")).select(F.col("p.hub").alias("a"), F.col("p.node").alias("b")))
-    links = _linked(stars, sets, similarity)
+    links = _linked(stars, nodes, texts, similarity, shingle_words)
     groups = kept(connected_components(links))
 
     placed = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
@@ -224,11 +249,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     rest = (open_rows.alias("f").join(open_rows.alias("g"), F.expr("f.key = g.key and f.node < g.node and f.component != g.component")
                                       & likely("f", "g"))
             .select(F.col("f.node").alias("a"), F.col("g.node").alias("b")).distinct())
-    links = links.union(_linked(rest, sets, similarity))
+    links = links.union(_linked(rest, nodes, texts, similarity, shingle_words))
     groups = connected_components(links)
 
     least = (nodes.join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component")))
     smallest = least.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_node = least.join(smallest, "component").select("node", "component_id")
     return (described.join(of_node, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
