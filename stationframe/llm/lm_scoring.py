@@ -15,7 +15,7 @@ from stationframe.llm.context_trees import ContextTree, count_contexts, tree_wei
 from stationframe.llm.exchange import by_shard, packed, shard_count
 from stationframe.llm.text_hashing import flat_bytes, pieces, word_hashes
 
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 _TOTALS = -1
 _PARTS = "block long, shard int, a binary, b binary, c binary"
 
@@ -142,7 +142,7 @@ def score_by_contexts(docs: DataFrame, learn_from: Column, depth: int = 5, share
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = model.value
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 2_000_000):
             bits, length = scorer.lengths(_tokens(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(-bits[:, 0] * np.log10(2)), pa.array(bits[:, 0] / length)],
                                              ["doc_id", "score", "bits_per_byte"])

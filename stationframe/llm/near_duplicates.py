@@ -4,8 +4,10 @@ A document is the set of its distinct shingles. Each shingle is hashed to one la
 of a sketch and XORed into it, so two sketches differ in at most as many lanes as
 the sets have shingles not in common. Sets of Jaccard similarity t differ in at most
 (1 - t) / t of the smaller one, d shingles; hence, by the pigeonhole principle, two
-similar documents share one of their first d + 1 filled lanes. Only documents with
-an equal lane are compared, first by a short parity sketch, then by whole sets.
+similar documents share one of any d + 1 filled lanes taken in a common order. The
+rarest lanes come first in it. A document with more than d lanes of its own is thus
+similar to none, even if a widespread passage gives it some common ones. The others are
+compared, first by parity sketches, then by whole sets.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationframe.llm.components import connected_components, kept
@@ -81,14 +83,15 @@ def _describe(size: int):
     return describe
 
 
-def lane_keys(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys such that any two sets of at least this similarity share one, and the set of each key.
+def lane_keys(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys for each set, the set of each key, and its band and spare keys in one number.
 
     Sets are compared in bands of size, each twice as wide as the one before; a set
-    that a larger one of the next band can match is present in both.
+    that a larger one of the next band can match is present in both. Of a band's keys for one set, all but
+    the spare ones, in any order common to all sets, include one that a similar set has too.
     """
     n = np.diff(bounds)
-    keys, owners = [], []
+    keys, owners, spares = [], [], []
     band = np.floor(np.log2(np.maximum(n, 1))).astype(np.int64)
     apart = np.floor((1 - similarity) / similarity * n + 1e-9).astype(np.int64)
     for up in (0, 1):
@@ -109,17 +112,21 @@ def lane_keys(sets: np.ndarray, bounds: np.ndarray, similarity: float) -> tuple[
         own, lane = own[begin], lane[begin]
         filled = np.bincount(own, minlength=len(chosen))
         rank = np.arange(len(own)) - np.repeat(np.cumsum(filled) - filled, filled)
-        few = filled <= apart[chosen]
-        first = rank <= apart[chosen][own]
+        sent = np.minimum(filled, apart[chosen] + 5 + (1 << level) // 16)
+        first = rank < sent[own]
+        spare = np.maximum(sent - apart[chosen] - 1, -1) * 64 + level
         keys.append(mix(value[first] ^ (_BAND * level.astype(np.uint64)[own[first]])))
         owners.append(chosen[own[first]])
+        spares.append(spare[own[first]])
+        few = filled <= apart[chosen]
         for k in np.flatnonzero(few):  # too many empty lanes: two such sets may share only those
             empty = np.setdiff1d(np.arange(lanes[k], dtype=np.uint64), lane[own == k])
             keys.append(mix(mix(empty + np.uint64(1)) + _BAND * level[k:k + 1].astype(np.uint64)))
             owners.append(np.full(len(empty), chosen[k]))
+            spares.append(np.full(len(empty), spare[k]))
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(spares)
 
 
 def _send(size: int, similarity: float, shards: int):
@@ -132,34 +139,26 @@ def _send(size: int, similarity: float, shards: int):
             counts[one] = np.diff(bounds)[one]
             if len(one) < len(nodes):
                 sets = sets[np.repeat(counts > 0, np.diff(bounds))]
-            keys, owners = lane_keys(sets, np.append(0, np.cumsum(counts)), similarity)
+            keys, owners, spares = lane_keys(sets, np.append(0, np.cumsum(counts)), similarity)
             order, at = by_shard(keys, shards)
-            yield packed(shards, at, {"key": (keys[order], None), "node": (nodes[owners[order]], None)})
+            yield packed(shards, at, {"key": (keys[order], None), "node": (nodes[owners[order]], None), "spare": (spares[order].astype(np.int32), None)})
     return send
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """The rows of one shard whose key has more than one node, without repeats."""
-    key, node = unpacked(table, "key", np.uint64), unpacked(table, "node", np.uint64)
-    order = np.argsort(key)
-    key, node = key[order], node[order]
-    more = np.zeros(len(key), bool)
-    if len(key):
-        same = key[1:] == key[:-1]
-        more[1:] |= same
-        more[:-1] |= same
-    key, node = key[more], node[more]
+    """The rows of one shard whose key has more than one node, without repeats, and how many nodes have it."""
+    key, node, spare = unpacked(table, "key", np.uint64), unpacked(table, "node", np.uint64), unpacked(table, "spare", np.int32)
+    _, own, times = np.unique(key, return_inverse=True, return_counts=True)
+    more = times[own] > 1
+    key, node, spare = key[more], node[more], spare[more]
     order = np.lexsort((node, key))
-    key, node = key[order], node[order]
+    key, node, spare = key[order], node[order], spare[order]
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-    key, node = key[new], node[new]
-    more = np.zeros(len(key), bool)
-    if len(key):
-        same = key[1:] == key[:-1]
-        more[1:] |= same
-        more[:-1] |= same
-    return pa.table({"key": key[more].view(np.int64), "node": node[more].view(np.int64)})
+    key, node, spare = key[new], node[new], spare[new]
+    _, own, times = np.unique(key, return_inverse=True, return_counts=True)
+    more = times[own] > 1
+    return pa.table({"key": key[more].view(np.int64), "node": node[more].view(np.int64), "spare": spare[more], "nodes": times[own][more]})
 
 
 def _sets(size: int):
@@ -225,9 +224,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     texts = docs.select("doc_id", "text")
     described = kept(texts.mapInArrow(_describe(shingle_words), "doc_id long, n long, node long, s0 long, s1 long, s2 long, s3 long, sketch binary"))
     nodes = kept(described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(described.drop("node"), "doc_id"))
-    shared = kept(texts.where("text is not null")
-                  .mapInArrow(_send(shingle_words, similarity, shard_count(spark)), "shard int, key binary, node binary")
-                  .groupBy("shard").applyInArrow(_shared, "key long, node long"))
+    common = (texts.where("text is not null")
+              .mapInArrow(_send(shingle_words, similarity, shard_count(spark)), "shard int, key binary, node binary, spare binary")
+              .groupBy("shard").applyInArrow(_shared, "key long, node long, spare int, nodes long"))
+    of_node = Window.partitionBy("node", "spare")  # at most the keys of one document
+    shared = kept(common.withColumn("rank", F.row_number().over(of_node.orderBy("nodes", "key"))).withColumn("held", F.count("*").over(of_node))
+                  .where(F.col("rank") <= F.col("held") - F.floor(F.col("spare") / 64)).select("key", "node"))
     short = nodes.drop("sketch", "doc_id")
 
     def likely(a: str, b: str):
