@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,5 +42,16 @@ def history_before(df: DataFrame, date, column: str = "obs_date") -> DataFrame:
 
 
 def sample_readings(df: DataFrame, fraction: float = 1.0, seed: int = 0) -> DataFrame:
-    """Bernoulli sample without replacement, repeatable for a seed."""
-    return df.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+    """Bernoulli sample without replacement, repeatable for a seed.
+
+    Each row of a stored table is decided by the seed, its file and its place in
+    the file, however the files are split, so repeated rows are decided one by one. A table
+    that is not read from files is sampled as Spark has it partitioned.
+    """
+    if fraction >= 1:
+        return df
+    place = F.pmod(F.xxhash64(F.lit(int(seed)), "_metadata.file_name", "_metadata.row_index"), F.lit(2**32))
+    try:
+        return df.where(place < int(fraction * 2**32))
+    except AnalysisException:
+        return df.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))

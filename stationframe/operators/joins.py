@@ -38,13 +38,12 @@ def region_members(region_stations: DataFrame, region: str | None = None) -> Dat
 
 def in_region(readings: DataFrame, region_stations: DataFrame, region: str) -> DataFrame:
     """Readings of stations listed for a region; a repeated listing has no effect."""
-    members = broadcast_if_small(region_members(region_stations, region).select("station"))
+    members = region_members(region_stations, region).select("station")
     return readings.join(members, "station", "left_semi")
 
 
 def join_region(readings: DataFrame, region_stations: DataFrame, region: str) -> DataFrame:
     """Readings joined to every listing of their station, so a station listed k
     times yields each reading k times."""
-    listed = broadcast_if_small(
-        region_stations.where(F.col("region") == F.lit(region)).select("station"))
+    listed = region_stations.where(F.col("region") == F.lit(region)).select("station")
     return readings.join(listed, "station", "inner")

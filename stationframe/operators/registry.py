@@ -65,11 +65,10 @@ def require_positions(df: DataFrame, positions: DataFrame, what: str = "reading"
     ``raise_error`` inside the coordinate columns, so it fires for exactly the
     rows that use a bad station, on the executors.
     """
-    from stationframe.operators.joins import broadcast_if_small
 
     if on_missing not in ("error", "drop"):
         raise ValueError("on_missing must be 'error' or 'drop'")
-    joined = df.join(broadcast_if_small(positions).withColumnRenamed("lat", "_lat")
+    joined = df.join(positions.withColumnRenamed("lat", "_lat")
                      .withColumnRenamed("lon", "_lon"), "station", "left" if on_missing == "error" else "inner")
 
     def checked(c: str):

@@ -44,7 +44,7 @@ WRITTEN_ORDER = {
     "kernel_forecast_as_written": _desc("target_hour"),
 }
 
-# Jobs written as Parquet tables, with their partition columns.
+# Partition columns of jobs written as Parquet tables.
 TABLE_LAYOUT = {
     "station_daily_extremes": ["year"],
     "clean_station_registry": [],
@@ -62,11 +62,11 @@ def ordered(name: str, df: DataFrame) -> DataFrame:
 
 
 def write_result(name: str, df: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Writes a job's result in its layout: a Parquet table for tables, else one
-    ';'-separated file in its written order. Fails if ``path`` exists unless
-    ``overwrite`` is set for a table."""
-    if name in TABLE_LAYOUT:
-        parts = TABLE_LAYOUT[name]
+    """Writes a job's result in its layout: one ';'-separated file for the reports
+    that have a written order, else a Parquet table, written in parallel. Fails if
+    ``path`` exists unless ``overwrite`` is set for a table."""
+    if name not in WRITTEN_ORDER:
+        parts = TABLE_LAYOUT.get(name, [])
         if "year" in parts and "year" not in df.columns:
             df = df.withColumn("year", F.year("obs_date"))
         sinks.write_table(df, path, parts or None, overwrite)

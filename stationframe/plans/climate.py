@@ -466,9 +466,11 @@ def temperature_precipitation_correlation(temp: DataFrame, precip: DataFrame, mi
     days = station_daily_weather(temp, precip)
     x, y = F.col("max_temp"), F.col("precip_total")
     constant = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
+    # corr() itself fails on a constant series, even behind when().
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return (days.groupBy("station")
             .agg(F.count(F.lit(1)).alias("n_days"),
-                 F.when(constant, F.lit(None).cast("double")).otherwise(F.corr(x, y)).alias("correlation"))
+                 F.when(constant, F.lit(None).cast("double")).otherwise(correlation).alias("correlation"))
             .where(F.col("n_days") >= min_days))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationframe.operators.dedupe import merge_deliveries
-from stationframe.operators.joins import broadcast_if_small
 from stationframe.operators.landing import parsed_lines
 from stationframe.operators.aggregates import station_monthly_means
 from stationframe.session import shared_dir
@@ -98,7 +97,7 @@ def _batch_id(files: DataFrame) -> str | None:
                     F.sum(F.hash("file").cast("decimal(38,0)")).alias("h2")).first()
     if not row.n:
         return None
-    return hashlib.sha256(f"{row.n}:{row.h1}:{row.h2}".encode("utf-8")).hexdigest()[:16]
+    return "b" + hashlib.sha256(f"{row.n}:{row.h1}:{row.h2}".encode("utf-8")).hexdigest()[:16]
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, kind: str, out: str) -> DataFrame:
@@ -108,7 +107,8 @@ def load_new_files(spark: SparkSession, lines: DataFrame, kind: str, out: str) -
 
     A run that stops before recording its files reruns with the same new
     files, hence the same batch id, and overwrites its own output instead of
-    adding it twice. Returns all rows loaded so far.
+    adding it twice. If more files have landed meanwhile, its output stays
+    unrecorded and is never read. Returns all rows of recorded batches.
     """
     of_kind = lines.where(F.col("file").startswith(f"landing/{kind}/"))
     loaded_path = f"{out}/loaded"
@@ -120,13 +120,16 @@ def load_new_files(spark: SparkSession, lines: DataFrame, kind: str, out: str) -
     new = new.checkpoint(eager=True)
     batch = _batch_id(new)
     if batch is not None:
-        parsed = parsed_lines(of_kind.join(broadcast_if_small(new), "file", "left_semi"), kind)
+        parsed = parsed_lines(of_kind.join(new, "file", "left_semi"), kind)
         parsed.where(F.col("reason").isNull()).drop("line", "reason").write.mode("overwrite").parquet(
             f"{out}/rows/batch={batch}")
         parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason").write.mode(
             "overwrite").parquet(f"{out}/quarantine/batch={batch}")
         new.write.mode("overwrite").parquet(f"{loaded_path}/batch={batch}")
-    return spark.read.parquet(f"{out}/rows").drop("batch")
+    if not fs.exists(p):
+        return parsed_lines(of_kind, kind).where(F.col("reason").isNull()).drop("line", "reason").limit(0)
+    recorded = spark.read.parquet(loaded_path).select("batch").distinct()
+    return spark.read.parquet(f"{out}/rows").join(recorded, "batch", "left_semi").drop("batch")
 
 
 def merge_station_positions(registry: DataFrame, positions: DataFrame) -> DataFrame:

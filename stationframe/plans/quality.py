@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stationframe.functions.columns import observation_time, usable
 from stationframe.operators.aggregates import usable_readings
 from stationframe.operators.dedupe import latest_deliveries
-from stationframe.operators.joins import broadcast_if_small
 from stationframe.operators.registry import clean_registry, validate_registry
 from stationframe.plans.climate import station_monthly_mean
 
@@ -50,7 +49,7 @@ def readings_unknown_stations(temp: DataFrame, precip: DataFrame, region_station
     counts = (_sources(temp.select("station"), precip.select("station"))
               .unionByName(region_stations.select("station").withColumn("source", F.lit("region")))
               .groupBy("source", "station").agg(F.count(F.lit(1)).alias("n_rows")))
-    known = broadcast_if_small(stations.select("station").distinct())
+    known = stations.select("station").distinct()
     return counts.join(known, "station", "left_anti").select("source", "station", "n_rows")
 
 
@@ -64,8 +63,8 @@ SELECT source, station, count(*) AS n_rows FROM c WHERE station NOT IN (SELECT s
 
 def readings_outside_station_span(temp: DataFrame, precip: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings dated before a station's first registered day or after its last."""
-    spans = broadcast_if_small(clean_registry(stations).select(
-        "station", F.to_date("readings_from").alias("from_date"), F.to_date("readings_to").alias("to_date")))
+    spans = clean_registry(stations).select(
+        "station", F.to_date("readings_from").alias("from_date"), F.to_date("readings_to").alias("to_date"))
     rows = _sources(temp.select("station", "obs_date"), precip.select("station", "obs_date"))
     outside = (rows.join(spans, "station", "inner")
                .where((F.col("obs_date") < F.col("from_date"))

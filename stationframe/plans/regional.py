@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationframe.operators.aggregates import station_monthly_means, station_monthly_totals, usable_readings, with_calendar
-from stationframe.operators.joins import broadcast_if_small, in_region, join_region, region_members
+from stationframe.operators.joins import in_region, join_region, region_members
 
 
 def regional_monthly_precipitation(precip: DataFrame, region_stations: DataFrame, region: str = "Ostmark",
@@ -59,7 +59,7 @@ def all_regions_monthly_precipitation(precip: DataFrame, region_stations: DataFr
     station) pairs: the join sees one row per station-month, not per reading.
     """
     totals = station_monthly_totals(precip, first_year, last_year)
-    members = broadcast_if_small(region_members(region_stations))
+    members = region_members(region_stations)
     return (totals.join(members, "station", "inner")
             .groupBy("region", "year", "month")
             .agg(F.avg("total").alias("mean_total"), F.count(F.lit(1)).alias("n_stations")))
@@ -79,7 +79,7 @@ def regional_monthly_temperature(temp: DataFrame, region_stations: DataFrame,
                                  first_year: int = 1950, last_year: int = 2014) -> DataFrame:
     """Per region and month, the mean of its reporting stations' monthly means."""
     means = station_monthly_means(temp, first_year, last_year)
-    members = broadcast_if_small(region_members(region_stations))
+    members = region_members(region_stations)
     return (means.join(members, "station", "inner")
             .groupBy("region", "year", "month")
             .agg(F.avg("mean_value").alias("mean_value"), F.count(F.lit(1)).alias("n_stations")))
@@ -101,7 +101,7 @@ def regional_monthly_anomalies(temp: DataFrame, region_stations: DataFrame,
     temperature anomaly against each station's own normal for that month."""
     from stationframe.plans.climate import monthly_anomalies
     anomalies = monthly_anomalies(temp, first_year, last_year)
-    members = broadcast_if_small(region_members(region_stations))
+    members = region_members(region_stations)
     return (anomalies.join(members, "station", "inner")
             .groupBy("region", "year", "month")
             .agg(F.avg("anomaly").alias("mean_anomaly"), F.count(F.lit(1)).alias("n_stations")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationframe.functions.columns import observation_time, round6, usable
 from stationframe.operators.landing import parsed_lines
-from stationframe.operators.joins import broadcast_if_small, region_members
+from stationframe.operators.joins import region_members
 
 READING_TUPLE = ["kind", "station", "obs_date", "obs_hour", "value", "quality"]
 
@@ -96,7 +96,7 @@ def run_ingest_reading_lines(spark: SparkSession, lines: DataFrame, out: str) ->
     q1 = _file_sink(readings, f"{out}/readings", f"{out}/_checkpoints/readings", ["kind", "year"])
     q2 = _file_sink(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
     _await(q1, q2)
-    return spark.read.parquet(f"{out}/readings").select(*READING_TUPLE)
+    return spark.read.schema(readings.schema).parquet(f"{out}/readings").select(*READING_TUPLE)
 
 
 def run_late_reading_quarantine(spark: SparkSession, temp: DataFrame, out: str,
@@ -139,7 +139,7 @@ def run_regional_daily_precipitation(spark: SparkSession, precip: DataFrame, reg
     """Daily totals per region from the stations listed for it. State is kept per
     (region, day, station), so the regional total and station count are exact
     whatever the order in which readings arrive."""
-    members = broadcast_if_small(region_members(region_stations))
+    members = region_members(region_stations)
     agg = (precip.where(usable("value")).join(members, "station", "inner")
            .groupBy("region", "obs_date", "station").agg(F.sum("value").alias("total")))
     _await(_batch_table_sink(agg, f"{out}/station_days", f"{out}/_checkpoints/station_days"))
