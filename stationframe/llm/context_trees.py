@@ -21,7 +21,7 @@ from stationframe.llm.exchange import by_shard, packed, shard_count, unpacked
 from stationframe.llm.text_hashing import flat_bytes, mix, pieces
 
 _BYTE = np.uint64(8)
-COUNT_BYTES = 16_000_000
+HELD_GRAMS = 2_000_000
 
 
 def _mask(depth: int) -> np.uint64:
@@ -44,14 +44,13 @@ def _since_start(offsets: np.ndarray) -> np.ndarray:
 
 def _send(depth: int, shards: int, prepare: Callable[[pa.Array], pa.Array] | None):
     """Counts of depth + 1 bytes, the last in the lowest byte, the text's group in the highest."""
-    def counted(keys: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(keys), return_counts=True)
+    def packed_counts(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order, bounds = by_shard(mix(found >> _BYTE & _mask(3)), shards)
         return packed(shards, bounds, {"gram": (found[order], None), "n": (counts[order].astype(np.uint32), None)})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in pieces(batches, "text"):
+        held, more = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        for batch in pieces(batches, "text", 2_000_000):
             texts = batch.column("text")
             data, offsets = flat_bytes(prepare(texts) if prepare else texts)
             if not len(data):
@@ -61,13 +60,16 @@ def _send(depth: int, shards: int, prepare: Callable[[pa.Array], pa.Array] | Non
             key = data.astype(np.uint64) | np.repeat(groups, np.diff(offsets)) << np.uint64(56)
             for k in range(1, depth + 1):
                 key[k:] |= np.where(since[k:] >= k, data[:-k], 0).astype(np.uint64) << np.uint64(8 * k)
-            waiting.append(key)
-            size += len(key)
-            if size >= COUNT_BYTES:
-                yield counted(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield counted(waiting)
+            held.append(np.unique(key, return_counts=True))
+            more += len(held[-1][0])
+            if more >= HELD_GRAMS:
+                held, more = [_sums(*(np.concatenate(x) for x in zip(*held)))], 0
+                if len(held[0][0]) >= HELD_GRAMS:
+                    yield packed_counts(*held.pop())
+                    held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        found, counts = _sums(*(np.concatenate(x) for x in zip(*held)))
+        if len(found):
+            yield packed_counts(found, counts)
     return send
 
 
