@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationframe.llm.context_trees import ContextTree, count_contexts, partial_matching_bits
+from stationframe.llm.context_trees import ContextTree, Scorer, count_contexts, partial_matching_bits
 from stationframe.llm.text_hashing import pieces
 
 NO_LANGUAGE = "und"
@@ -49,10 +49,10 @@ def identify_languages(docs: DataFrame, learn_from: Column, depth: int = 3, lear
         group = F.when(own, k).otherwise(group)
     tree = ContextTree.build(count_contexts(known.where(chosen).select(group.alias("group"), "text"), depth, prepare=_lowered),
                              depth, len(names))
-    model = spark.sparkContext.broadcast(tree.scorer(partial_matching_bits(tree)))
+    model = spark.sparkContext.broadcast(vars(tree.scorer(partial_matching_bits(tree))))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = model.value
+        scorer = Scorer(**model.value)
         for batch in pieces(batches, "text", 2_000_000):
             bits, _ = scorer.lengths(_lowered(batch.column("text")))
             best = bits.argmin(1)

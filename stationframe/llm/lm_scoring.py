@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationframe.llm.components import kept
-from stationframe.llm.context_trees import ContextTree, count_contexts, tree_weighting_bits
+from stationframe.llm.context_trees import ContextTree, Scorer, count_contexts, tree_weighting_bits
 from stationframe.llm.exchange import by_shard, packed, shard_count
 from stationframe.llm.text_hashing import flat_bytes, pieces, word_hashes
 
@@ -138,10 +138,10 @@ def score_by_contexts(docs: DataFrame, learn_from: Column, depth: int = 5, share
     size = lessons.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     lessons = lessons.select(F.lit(0).alias("group"), F.coalesce("text", F.lit("")).alias("text"))
     tree = ContextTree.build(count_contexts(lessons, depth, size * share, _tokens), depth)
-    model = spark.sparkContext.broadcast(tree.scorer(tree_weighting_bits(tree)))
+    model = spark.sparkContext.broadcast(vars(tree.scorer(tree_weighting_bits(tree))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = model.value
+        scorer = Scorer(**model.value)
         for batch in pieces(batches, "text", 2_000_000):
             bits, length = scorer.lengths(_tokens(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(-bits[:, 0] * np.log10(2)), pa.array(bits[:, 0] / length)],

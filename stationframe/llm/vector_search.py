@@ -128,7 +128,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, recall: flo
         return F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(2**32)) < int(min(1.0, n / max(of, 1)) * 2**32)
 
     tree = MeansTree.fit(matrix(rows.where(about(sample_rows, total, 1)).select("embedding").toArrow().column(0)), leaf_size)
-    shared = spark.sparkContext.broadcast(tree)
+    shared = spark.sparkContext.broadcast(vars(tree))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of one leaf side by side, as many as a batch has."""
@@ -136,7 +136,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, recall: flo
             if not len(batch):
                 continue
             x, ids = matrix(batch.column("embedding")), batch.column("vec_id").to_numpy()
-            leaf = shared.value.leaf_of(x)
+            leaf = MeansTree(**shared.value).leaf_of(x)
             order = np.argsort(leaf, kind="stable")
             held, at = np.unique(leaf[order], return_index=True)
             parts = np.split(order, at[1:])
@@ -171,11 +171,11 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, recall: flo
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Queries that visit one leaf side by side."""
         for batch in batches:
-            x, ids = matrix(batch.column("embedding")), batch.column("vec_id").to_numpy()
+            x, ids, tree = matrix(batch.column("embedding")), batch.column("vec_id").to_numpy(), MeansTree(**shared.value)
             visits: dict[int, list[int]] = {}
             for row, vector in enumerate(x):
                 met = 0
-                for turn, leaf in enumerate(shared.value.visits(vector)):
+                for turn, leaf in enumerate(tree.visits(vector)):
                     if turn >= wide and met > k:
                         break
                     met += sizes.get(leaf, 0)
