@@ -21,7 +21,7 @@ from stationframe.llm.exchange import by_shard, packed, shard_count, unpacked
 from stationframe.llm.text_hashing import flat_bytes, mix, pieces
 
 _BYTE = np.uint64(8)
-HELD_GRAMS = 2_000_000
+HELD_GRAMS = 1_000_000
 
 
 def _mask(depth: int) -> np.uint64:

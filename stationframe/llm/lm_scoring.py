@@ -15,7 +15,7 @@ from stationframe.llm.context_trees import ContextTree, Scorer, count_contexts,
 from stationframe.llm.exchange import by_shard, packed, shard_count
 from stationframe.llm.text_hashing import flat_bytes, pieces, word_hashes
 
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 _TOTALS = -1
 _PARTS = "block long, shard int, a binary, b binary, c binary"
 
