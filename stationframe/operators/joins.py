@@ -1,26 +1,10 @@
-"""Join helpers: size-checked broadcast and region membership."""
+"""Join helpers: bounded broadcast and region membership."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is sent whole to every task instead of
-# shuffling the large side. Registries, region lists, request lists and
-# parameter grids stay far below it; anything larger falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large
-    input; above the bound ``df`` is returned unchanged and Spark plans a
-    shuffle join (or converts it at runtime once adaptive execution sees sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose row count is fixed by parameters, not by data

@@ -7,65 +7,53 @@ and kh(t, obs_hour). With w_sum = kd + ks + kh and w_prod = kd * ks * kh the
 forecasts are sum(w * value) / sum(w).
 
 Pairing every target with every reading would cost targets x readings. The
-weights factor instead, so the sums are built in three exact reductions:
+weights factor instead, so the sums are built in exact reductions:
 
-1. cells: readings -> (station, obs_date, obs_hour) with count and value sum.
-   A station reporting every second shrinks to at most 24 rows a day here.
-2. per target date (and season bandwidth): cells dated before it -> per
+1. per target date (and season bandwidth): readings dated before it -> per
    (station, obs_hour) the plain sums V, N and the season-weighted sums
-   Gv = sum(ks * value), Gn = sum(ks).
-3. per place: kd(place, station) is applied to those station-hour rows and
-   summed over stations, leaving one row per (place, obs_hour).
+   Gv = sum(ks * value), Gn = sum(ks). Each task sends on at most 24 rows per
+   station and date.
+2. per date and hour: these sums over all stations (Vh, Nh, Gvh, Gnh).
+3. per place: kd(place, station), computed once per pair, weighs the
+   station's hours, leaving one row per (place, obs_hour).
 4. per target hour: kh(t, obs_hour) is applied and summed over hours:
    sum(w_sum * v) = sum_h [sum_s kd * V + kh * V_h + Gv_h], and
    sum(w_prod * v) = sum_h kh * sum_s kd * Gv.
 
-Only step 1 reads the history; the later steps see rows per station and hour.
+Step 1 pairs each reading with the dates after it, which suits a few dates
+named by parameters. Jobs that answer requests, whose dates can be any number,
+read the same sums from running totals over the years instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationframe.functions.columns import obs_hour, usable
 from stationframe.functions.geo import gaussian, haversine_km, hour_gap, season_gap
 from stationframe.operators.filters import history_before
-from stationframe.operators.joins import broadcast_if_small
 from stationframe.operators.registry import require_positions, station_positions
+from stationframe.session import run_dir
 
 # Target hours of a forecast when a request does not name any: 24, 22, ..., 4.
 DEFAULT_HOURS = (24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 
+# Stations meet the places of a date in so many slices, so that a single date's
+# pairs spread over the cluster. The first bits of a station's hash name its slice.
+SLICE_BITS = 5
+
 
-def history_cells(temp: DataFrame, before=None) -> DataFrame:
-    """(station, obs_date, obs_hour, n, sum_value) over usable readings, optionally
-    only those dated strictly before ``before`` (a literal date reaches the scan)."""
+def history_readings(temp: DataFrame, before=None) -> DataFrame:
+    """(station, obs_date, obs_hour, value) of usable readings, optionally only
+    those dated strictly before ``before`` (a literal date reaches the scan)."""
     df = temp.where(usable("value"))
     if before is not None:
         df = history_before(df, before)
     return (df.select("station", "obs_date", obs_hour().alias("obs_hour"), "value")
-            .groupBy("station", "obs_date", "obs_hour")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value")))
-
-
-def _small(df: DataFrame, bounded: bool) -> DataFrame:
-    return F.broadcast(df) if bounded else broadcast_if_small(df)
-
-
-def cached_history(cells: DataFrame) -> DataFrame:
-    """Keeps history cells in memory (spilling to disk) for several forecasts
-    over the same history; a lost executor's share is recomputed from lineage."""
-    from pyspark import StorageLevel
-    return cells.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-# Up to this many distinct target dates, cells are paired with each date
-# directly. The running sums cost one extra shuffle and sort of the history
-# but then touch, per date, one row per (station, hour, day of year) instead
-# of every earlier cell: about the station's years of operation fewer rows.
-# Below the bound, pairing needs no shuffle of the history beyond the cells.
-DIRECT_DATES_MAX = 64
+            .where(F.col("obs_hour").isNotNull()))
 
 
 def _season_sums(df: DataFrame, n: str, v: str, season: str) -> DataFrame:
@@ -77,93 +65,86 @@ def _season_sums(df: DataFrame, n: str, v: str, season: str) -> DataFrame:
                  F.sum(F.col("ks") * F.col(n)).alias("Gn")))
 
 
-def _direct_date_sums(cells: DataFrame, dates: DataFrame, season: str) -> DataFrame:
-    """Each cell paired with every target date after it (dates broadcast)."""
-    pairs = cells.join(dates, F.col("obs_date") < F.col("target_date"), "inner")
-    return _season_sums(pairs, "n", "sum_value", season)
+def direct_sums(readings: DataFrame, dates: DataFrame, season: str = "calendar") -> DataFrame:
+    """Per (target_date, h_days, station, obs_hour): V, N, Gv and Gn over the
+    readings before the date. ``dates`` holds distinct (target_date, h_days);
+    no more than the calendar has, so it is broadcast."""
+    pairs = readings.join(F.broadcast(dates), F.col("obs_date") < F.col("target_date"))
+    return _season_sums(pairs.withColumn("n", F.lit(1)), "n", "value", season)
+
+
+def running_history(temp: DataFrame) -> DataFrame:
+    """The history per (station, obs_date, obs_hour) with count and value sum, and
+    the running totals of the same day of year up to then: ``cum_n``, ``cum_v``
+    and the next year that has this day (``next_y``)."""
+    day = ["station", "obs_hour", "doy"]
+    w = Window.partitionBy(*day).orderBy("obs_date")
+    return (history_readings(temp).withColumn("doy", F.dayofyear("obs_date"))
+            .repartition(*day)  # serves the aggregate and the window
+            .groupBy(*day, "obs_date").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value"))
+            .select("station", "obs_date", "obs_hour", "n", "sum_value", F.sum("n").over(w).alias("cum_n"),
+                    F.sum("sum_value").over(w).alias("cum_v"), F.lead(F.year("obs_date")).over(w).alias("next_y")))
 
 
-def _running_date_sums(cells: DataFrame, dates: DataFrame) -> DataFrame:
-    """The same sums for many dates, in calendar mode, without pairing cells
-    with dates.
+def cached_history(history: DataFrame) -> DataFrame:
+    """The history written once to the shared folder, for several forecasts over
+    it; it takes no executor memory and survives lost executors."""
+    folder = f"{run_dir(history.sparkSession, 'history')}/table"
+    history.write.parquet(folder)
+    return history.sparkSession.read.schema(history.schema).parquet(folder)
 
-    The season weight depends only on the day of year, so a target date D in
-    year Y sees (a) for each (station, hour, day of year) the sum over all
-    years before Y, read from running sums over years, and (b) the cells of
-    year Y itself dated before D. Each running-sum row holds for the target
-    years after its own year up to the next year present, so it meets each
-    target year at most once and reaches that year's dates by an equi-join;
-    (b) is an equi-join on the year too.
+
+def running_sums(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """The sums of :func:`direct_sums` in calendar mode from :func:`running_history`.
+
+    The season weight depends only on the day of year. So a target date in year Y
+    takes, for each day of year, the running totals of the last year before Y, and
+    from Y itself the days before the date. A row of the history serves its
+    own year and those up to the next one that has its day.
     """
-    by_day = (cells.withColumn("y", F.year("obs_date")).withColumn("doy", F.dayofyear("obs_date")))
-    w = Window.partitionBy("station", "obs_hour", "doy").orderBy("y")
-    running = (by_day.withColumn("cum_n", F.sum("n").over(w))
-               .withColumn("cum_v", F.sum("sum_value").over(w))
-               .withColumn("next_y", F.lead("y").over(w))
-               .select("station", "obs_hour", "doy", "y", "next_y", "cum_n", "cum_v", "obs_date"))
     dated = dates.withColumn("ty", F.year("target_date"))
-    # The as-of step meets the distinct target years only (no more than the
-    # dates, which are already size-checked); each year's dates then follow
-    # through an equi-join.
     years = F.broadcast(dated.select("ty").distinct())
-    as_of = running.join(
-        years, (F.col("ty") > F.col("y")) & (F.col("next_y").isNull() | (F.col("ty") <= F.col("next_y"))), "inner")
-    earlier_years = as_of.join(dated, "ty", "inner")
-    past = _season_sums(earlier_years, "cum_n", "cum_v", "calendar")
-    same_year = (by_day.join(dated, (F.col("y") == F.col("ty")) & (F.col("obs_date") < F.col("target_date")), "inner"))
-    current = _season_sums(same_year, "n", "sum_value", "calendar")
-    keys = ["target_date", "h_days", "station", "obs_hour"]
-    return (past.unionByName(current).groupBy(*keys)
-            .agg(F.sum("V").alias("V"), F.sum("N").alias("N"), F.sum("Gv").alias("Gv"), F.sum("Gn").alias("Gn")))
-
-
-def date_sums(cells: DataFrame, dates: DataFrame, season: str = "calendar", bounded: bool = False,
-              n_dates: int | None = None) -> DataFrame:
-    """Per (target_date, h_days, station, obs_hour): V, N, Gv, Gn over the cells
-    dated strictly before target_date.
-
-    ``dates`` holds distinct (target_date, h_days); it is broadcast after a size
-    check (or directly when ``bounded`` says its size is fixed by parameters).
-    With few dates each cell is paired with the dates after it on the executor
-    that holds it; with many, running sums over years replace the pairing
-    (calendar season only), so the work per date no longer grows with the
-    length of the history.
-    """
-    small = _small(dates, bounded)
-    if n_dates is None:
-        n_dates = dates.limit(DIRECT_DATES_MAX + 1).count()
-    if season == "calendar" and n_dates > DIRECT_DATES_MAX:
-        return _running_date_sums(cells, small)
-    return _direct_date_sums(cells, small, season)
+    y = F.year("obs_date")
+    met = (history.join(years, (F.col("ty") >= y) & (F.col("next_y").isNull() | (F.col("ty") <= F.col("next_y"))))
+           .join(F.broadcast(dated), "ty").where((F.col("ty") > y) | (F.col("obs_date") < F.col("target_date"))))
+    earlier = F.col("ty") > y
+    return _season_sums(met.withColumn("n", F.when(earlier, F.col("cum_n")).otherwise(F.col("n")))
+                        .withColumn("sum_value", F.when(earlier, F.col("cum_v")).otherwise(F.col("sum_value"))),
+                        "n", "sum_value", "calendar")
 
 
-def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_axes: bool = False,
-               bounded: bool = False) -> DataFrame:
+def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_axes: bool = False) -> DataFrame:
     """Per (place, obs_hour): the distance-weighted and plain sums over stations.
 
     ``places`` has place, lat, lon, target_date, h_km and h_days. Stations of the
     history must be registered with one position, or the job fails.
     """
-    located = require_positions(sums, positions, "history reading").withColumnRenamed(
-        "lat", "s_lat").withColumnRenamed("lon", "s_lon")
-    joined = located.join(_small(places, bounded), ["target_date", "h_days"], "inner")
+    date = ["target_date", "h_days"]
+    hours = F.collect_list(F.struct("obs_hour", "V", "N", "Gv", "Gn"))  # at most 24
+    located = (require_positions(sums.groupBy(*date, "station").agg(hours.alias("hours")), positions, "history reading")
+               .withColumnsRenamed({"lat": "s_lat", "lon": "s_lon"})
+               .withColumn("slice", F.shiftrightunsigned(F.hash("station"), 32 - SLICE_BITS)))
+    sliced = places.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(2**SLICE_BITS - 1))))
     kd = gaussian(haversine_km("lat", "lon", "s_lat", "s_lon", swap_axes=swap_axes), F.col("h_km"))
-    return (joined.withColumn("kd", kd)
-            .groupBy("place", "obs_hour")
-            .agg(F.sum(F.col("kd") * F.col("V")).alias("A"), F.sum(F.col("kd") * F.col("N")).alias("B"),
-                 F.sum("V").alias("Vh"), F.sum("N").alias("Nh"),
-                 F.sum("Gv").alias("Gvh"), F.sum("Gn").alias("Gnh"),
-                 F.sum(F.col("kd") * F.col("Gv")).alias("Pv"), F.sum(F.col("kd") * F.col("Gn")).alias("Pn")))
-
-
-def hour_predictions(sums: DataFrame, targets: DataFrame, bounded: bool = False) -> DataFrame:
-    """Per target (place, target_hour, h_hours): pred_sum and pred_product, the
-    latter NULL when every product weight is zero. The targets (a few hours
-    per place) are broadcast to the per-place sums."""
-    joined = sums.join(_small(targets, bounded), "place", "inner")
+    near = (located.join(sliced, [*date, "slice"]).select("place", *date, "hours", kd.alias("kd"))
+            .select("place", *date, "kd", F.inline("hours"))
+            .groupBy("place", *date, "obs_hour")
+            .agg(*(F.sum(F.col("kd") * F.col(c)).alias(name) for c, name in (("V", "A"), ("N", "B"), ("Gv", "Pv"), ("Gn", "Pn")))))
+    plain = sums.groupBy(*date, "obs_hour").agg(*(F.sum(c).alias(f"{c}h") for c in ("V", "N", "Gv", "Gn")))
+    return near.join(F.broadcast(plain), [*date, "obs_hour"])  # 24 rows a date
+
+
+def hour_predictions(sums: DataFrame, targets: DataFrame | Sequence[tuple[int, float]]) -> DataFrame:
+    """Per (place, target_hour, h_hours): pred_sum and pred_product, the latter
+    NULL when every product weight is zero. ``targets`` has these three columns,
+    or lists the (target_hour, h_hours) of every place."""
+    if isinstance(targets, DataFrame):
+        joined = sums.join(targets, "place")
+    else:
+        joined = sums.select("*", F.inline(F.array(*[F.struct(F.lit(int(hour)).alias("target_hour"), F.lit(float(h)).alias("h_hours"))
+                                                     for hour, h in targets])))
     kh = gaussian(hour_gap(F.col("target_hour"), F.col("obs_hour")).cast("double"), F.col("h_hours"))
-    j = joined.withColumn("kh", kh)
-    agg = j.groupBy("place", "target_hour", "h_hours").agg(
+    agg = joined.withColumn("kh", kh).groupBy("place", "target_hour", "h_hours").agg(
         F.sum(F.col("A") + F.col("kh") * F.col("Vh") + F.col("Gvh")).alias("num_sum"),
         F.sum(F.col("B") + F.col("kh") * F.col("Nh") + F.col("Gnh")).alias("den_sum"),
         F.sum(F.col("kh") * F.col("Pv")).alias("num_prod"),
@@ -174,23 +155,22 @@ def hour_predictions(sums: DataFrame, targets: DataFrame, bounded: bool = False)
         F.when(F.col("den_prod") != 0, F.try_divide(F.col("num_prod"), F.col("den_prod"))).alias("pred_product"))
 
 
-def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: DataFrame,
-             season: str = "calendar", swap_axes: bool = False, before=None, bounded: bool = False,
-             n_dates: int | None = None, cells: DataFrame | None = None) -> DataFrame:
-    """Kernel forecasts for ``targets`` (place, target_hour, h_hours) at ``places``
+def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: DataFrame | Sequence[tuple[int, float]],
+             dates: DataFrame | None = None, season: str = "calendar", swap_axes: bool = False, before=None,
+             history: DataFrame | None = None) -> DataFrame:
+    """Kernel forecasts for ``targets`` (see :func:`hour_predictions`) at ``places``
     (place, lat, lon, target_date, h_km, h_days).
 
-    ``before`` may name the latest target date as a literal so that the history
-    scan skips later readings. ``bounded`` says that the number of places is
-    fixed by parameters (one place, a month of days, a grid), so the place
-    tables are broadcast without counting them first; ``n_dates`` may then
-    give the number of distinct target dates. ``cells`` may hold the history
-    already reduced by :func:`history_cells` (and kept by
-    :func:`cached_history`), for many forecasts over the same history.
+    ``dates`` may give the distinct (target_date, h_days) of the places where
+    parameters name them. ``before`` may name the latest target date as a literal
+    so that the history scan skips later readings. With ``history``, from
+    :func:`running_history`, the sums come from its running totals; that suits
+    many dates and needs the calendar season.
     """
-    if cells is None:
-        cells = history_cells(temp, before)
-    dates = places.select("target_date", "h_days").distinct()
-    sums = date_sums(cells, dates, season, bounded, n_dates)
-    per_place = place_sums(sums, station_positions(stations), places, swap_axes, bounded)
-    return hour_predictions(per_place, targets, bounded)
+    if dates is None:
+        dates = places.select("target_date", "h_days").where(F.col("target_date").isNotNull()).distinct()
+    if history is None:
+        sums = direct_sums(history_readings(temp, before), dates, season)
+    else:
+        sums = running_sums(history, dates)
+    return hour_predictions(place_sums(sums, station_positions(stations), places, swap_axes), targets)

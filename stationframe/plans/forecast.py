@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationframe.functions.columns import obs_hour, usable
 from stationframe.functions.geo import gaussian, haversine_km, season_gap
 from stationframe.operators.filters import sample_readings
-from stationframe.operators.kernel import DEFAULT_HOURS, forecast
+from stationframe.operators.kernel import DEFAULT_HOURS, forecast, running_history
 from stationframe.operators.registry import require_positions, station_positions
 from stationframe.plans.spatial import DEFAULT_PLACE
 
@@ -28,10 +28,10 @@ def _hours(hours) -> list[int]:
     return out
 
 
-def _hour_targets(places: DataFrame, hours, h_hours: float) -> DataFrame:
-    """(place, target_hour, h_hours) for each place and each distinct hour."""
-    return places.select("place", F.explode(F.array(*[F.lit(h) for h in _hours(hours)])).alias("target_hour"),
-                         F.lit(float(h_hours)).alias("h_hours"))
+def _dates(spark: SparkSession, dates, h_days) -> DataFrame:
+    """(target_date, h_days) for each named date and season bandwidth."""
+    return (spark.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias("target_date"))
+            .select("target_date", F.explode(F.array(*[F.lit(float(h)) for h in h_days])).alias("h_days")))
 
 
 def kernel_forecast(temp: DataFrame, stations: DataFrame, lat: float = DEFAULT_PLACE[0], lon: float = DEFAULT_PLACE[1],
@@ -53,8 +53,7 @@ def kernel_forecast(temp: DataFrame, stations: DataFrame, lat: float = DEFAULT_P
     places = spark.range(1).select(
         F.col("id").alias("place"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
         F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
-    targets = _hour_targets(places, hours, h_hours)
-    preds = forecast(temp, stations, places, targets, season, swap_axes, before=date, bounded=True, n_dates=1)
+    preds = forecast(temp, stations, places, [(h, h_hours) for h in _hours(hours)], season=season, swap_axes=swap_axes, before=date)
     return preds.select("target_hour", "pred_sum", "pred_product")
 
 
@@ -65,10 +64,10 @@ def kernel_forecast_as_written(temp: DataFrame, stations: DataFrame, **params) -
 
 
 def kernel_forecast_batch(temp: DataFrame, stations: DataFrame, requests: DataFrame, h_km: float = 100.0,
-                          h_days: float = 5.0, h_hours: float = 2.5, cells: DataFrame | None = None) -> DataFrame:
+                          h_days: float = 5.0, h_hours: float = 2.5, history: DataFrame | None = None) -> DataFrame:
     """Forecasts for every request: its place, date and hours (NULL means the
     default hours; repeats count once; an empty list gives no rows).
-    ``cells`` may give the history already reduced to (station, day, hour) cells."""
+    ``history`` may give the running totals of ``temp``, kept from an earlier call."""
     places = requests.select(F.col("request_id").alias("place"), "lat", "lon", "target_date",
                              F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
     default = F.array(*[F.lit(h) for h in DEFAULT_HOURS])
@@ -76,7 +75,7 @@ def kernel_forecast_batch(temp: DataFrame, stations: DataFrame, requests: DataFr
                                F.explode(F.coalesce(F.col("hours"), default)).alias("target_hour"))
                .where(F.col("target_hour").isNotNull())
                .distinct().withColumn("h_hours", F.lit(float(h_hours))))
-    preds = forecast(temp, stations, places, targets, cells=cells)
+    preds = forecast(temp, stations, places, targets, history=running_history(temp) if history is None else history)
     return preds.select(F.col("place").alias("request_id"), "target_hour", "pred_sum", "pred_product")
 
 
@@ -94,8 +93,7 @@ def kernel_forecast_days(temp: DataFrame, stations: DataFrame, first=dt.date(201
         F.col("id").alias("place"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("target_date"),
         F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
-    targets = _hour_targets(places, hours, h_hours)
-    preds = forecast(temp, stations, places, targets, before=last, bounded=True, n_dates=n_days)
+    preds = forecast(temp, stations, places, [(h, h_hours) for h in _hours(hours)], before=last)
     return (preds.join(places.select("place", "target_date"), "place")
             .select("target_date", "target_hour", "pred_sum", "pred_product"))
 
@@ -113,17 +111,16 @@ def kernel_forecast_map(temp: DataFrame, stations: DataFrame, lat_range=(55.0, 6
         (F.lit(lat_range[0]) + F.lit(step) * F.floor(F.col("id") / n_lon)).alias("lat"),
         (F.lit(lon_range[0]) + F.lit(step) * (F.col("id") % n_lon)).alias("lon"),
         F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
-    targets = grid.select("place", F.lit(int(hour)).alias("target_hour"), F.lit(float(h_hours)).alias("h_hours"))
-    preds = forecast(temp, stations, grid, targets, before=date, bounded=True, n_dates=1)
+    preds = forecast(temp, stations, grid, [(hour, h_hours)], _dates(spark, [date], [h_days]), before=date)
     return preds.join(grid.select("place", "lat", "lon"), "place").select("lat", "lon", "pred_sum", "pred_product")
 
 
 def _test_points(temp: DataFrame, stations: DataFrame, first: dt.date, last: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Usable readings dated first..last, and the registered position of each
-    of their stations (an unregistered or conflicting station fails the job)."""
+    """Usable readings dated first..last, and each day's stations with their registered
+    position (an unregistered or conflicting station fails the job)."""
     rows = (temp.where(usable("value") & (F.col("obs_date") >= F.lit(first)) & (F.col("obs_date") <= F.lit(last)))
             .select("station", "obs_date", "obs_time", obs_hour().alias("obs_hour"), "value"))
-    return rows, require_positions(rows.select("station").distinct(), station_positions(stations), "test reading")
+    return rows, require_positions(rows.select("station", "obs_date").distinct(), station_positions(stations), "test reading")
 
 
 def kernel_forecast_backtest(temp: DataFrame, stations: DataFrame, date=DEFAULT_DATE, h_km: float = 100.0,
@@ -132,15 +129,11 @@ def kernel_forecast_backtest(temp: DataFrame, stations: DataFrame, date=DEFAULT_
     position and hour, from the history before the date."""
     date = _as_date(date)
     rows, located = _test_points(temp, stations, date, date)
-    places = located.select(F.col("station").alias("place"), "station", "lat", "lon",
+    places = located.select(F.col("station").alias("place"), "lat", "lon",
                             F.lit(date).alias("target_date"), F.lit(float(h_km)).alias("h_km"),
                             F.lit(float(h_days)).alias("h_days"))
-    targets = (rows.select("station", F.col("obs_hour").alias("target_hour")).distinct()
-               .join(places.select("place", "station"), "station")
-               .select("place", "target_hour", F.lit(float(h_hours)).alias("h_hours")))
-    preds = forecast(temp, stations, places.drop("station"), targets, before=date)
-    preds = preds.join(places.select("place", "station"), "place").select(
-        "station", F.col("target_hour").alias("obs_hour"), "pred_sum", "pred_product")
+    preds = forecast(temp, stations, places, [(h, h_hours) for h in range(24)], _dates(temp.sparkSession, [date], [h_days]), before=date)
+    preds = preds.select(F.col("place").alias("station"), F.col("target_hour").alias("obs_hour"), "pred_sum", "pred_product")
     return (rows.join(preds, ["station", "obs_hour"], "inner")
             .select("station", "obs_time", "value", "pred_sum", "pred_product",
                     (F.col("pred_sum") - F.col("value")).alias("err_sum"),
@@ -165,17 +158,13 @@ def bandwidth_grid_search(temp: DataFrame, stations: DataFrame, first=dt.date(20
     # number of rows through an array literal rather than a join.
     bw = F.array(*[F.struct(F.lit(float(a)).alias("h_km"), F.lit(float(b)).alias("h_days"))
                    for a in grid_km for b in grid_days])
-    hh = F.array(*[F.lit(float(c)) for c in grid_hours])
-    station_days = tests.select("station", "obs_date").distinct().join(located, "station")
-    places = (station_days.withColumn("bw", F.explode(bw))
-              .select("station", "obs_date", "lat", "lon", F.col("obs_date").alias("target_date"),
-                      "bw.h_km", "bw.h_days")
-              .withColumn("place", F.struct("station", "obs_date", "h_km", "h_days")))
-    targets = (tests.select("station", "obs_date", F.col("obs_hour").alias("target_hour")).distinct()
-               .join(places.select("place", "station", "obs_date"), ["station", "obs_date"])
-               .select("place", "target_hour", F.explode(hh).alias("h_hours")))
-    preds = forecast(temp, stations, places.drop("station", "obs_date"), targets, before=last)
-    preds = preds.join(places.select("place", "station", "obs_date", "h_km", "h_days"), "place")
+    places = (located.withColumn("bw", F.explode(bw))
+              .select(F.struct("station", "obs_date", "bw.h_km", "bw.h_days").alias("place"), "lat", "lon",
+                      F.col("obs_date").alias("target_date"), "bw.h_km", "bw.h_days"))
+    days = [first + dt.timedelta(k) for k in range((last - first).days + 1)]
+    preds = forecast(temp, stations, places, [(h, c) for h in range(24) for c in grid_hours],
+                     _dates(temp.sparkSession, days, grid_days), before=last)
+    preds = preds.select("place.*", "target_hour", "h_hours", "pred_sum", "pred_product")
     scored = tests.join(preds.withColumnRenamed("target_hour", "obs_hour"), ["station", "obs_date", "obs_hour"])
     err_p = F.abs(F.col("pred_product") - F.col("value"))
     return (scored.groupBy("h_km", "h_days", "h_hours")

@@ -154,13 +154,13 @@ def run_forecast_requests(spark: SparkSession, requests: DataFrame, temp: DataFr
     already answered in an earlier batch are skipped, and each batch's
     answers go to their own folder, so a replay after a restart overwrites
     instead of appending twice."""
-    from stationframe.operators.kernel import cached_history, history_cells
+    from stationframe.operators.kernel import cached_history, running_history
     from stationframe.plans.forecast import kernel_forecast_batch
 
     results = f"{out}/answers"
-    # The stored history is reduced to (station, day, hour) cells once and kept
-    # for every micro-batch; each batch then only does per-date and per-place work.
-    cells = cached_history(history_cells(temp))
+    # The history's running totals are written once for all micro-batches; each
+    # batch then only does per-date and per-place work.
+    history = cached_history(running_history(temp))
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["request_id"])
@@ -170,15 +170,12 @@ def run_forecast_requests(spark: SparkSession, requests: DataFrame, temp: DataFr
         except Exception as exc:  # no answers written yet
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
-        kernel_forecast_batch(temp, stations, fresh, cells=cells).write.mode("overwrite").parquet(
+        kernel_forecast_batch(temp, stations, fresh, history=history).write.mode("overwrite").parquet(
             f"{results}/batch_id={batch_id}")
 
     q = (requests.writeStream.foreachBatch(answer).option("checkpointLocation", f"{out}/_checkpoints/answers")
          .trigger(availableNow=True).start())
-    try:
-        _await(q)
-    finally:
-        cells.unpersist()
+    _await(q)
     try:
         return spark.read.parquet(results).drop("batch_id")
     except Exception as exc:  # the stream held no requests at all

@@ -128,19 +128,17 @@ def test_forecast_within_history_range(spark, data_dir):
 
 def test_running_sums_equal_direct_pairing(spark, data_dir):
     import os
-    from pyspark.sql import functions as F
 
-    from stationframe.operators.kernel import _direct_date_sums, _running_date_sums, history_cells
+    from stationframe.operators.kernel import direct_sums, history_readings, running_history, running_sums
     from stationframe.sources.tables import read_table
     temp = read_table(spark, os.path.join(data_dir, "odd"), "temperature_readings")
-    cells = history_cells(temp)
     days = ["1946-01-02", "1950-06-01", "1960-02-29", "1983-09-13", "1996-01-01", "2000-12-31",
             "2013-01-24", "2013-03-01", "2016-12-31", "2017-06-01"]
     dates = spark.createDataFrame([(dt.date.fromisoformat(d), h) for d in days for h in (2.0, 5.0)],
                                   "target_date date, h_days double")
     keys = ["target_date", "h_days", "station", "obs_hour"]
-    a = {tuple(r[k] for k in keys): r for r in _running_date_sums(cells, F.broadcast(dates)).collect()}
-    b = {tuple(r[k] for k in keys): r for r in _direct_date_sums(cells, F.broadcast(dates), "calendar").collect()}
+    a = {tuple(r[k] for k in keys): r for r in running_sums(running_history(temp), dates).collect()}
+    b = {tuple(r[k] for k in keys): r for r in direct_sums(history_readings(temp), dates).collect()}
     assert a.keys() == b.keys() and len(a) > 0
     for k in a:
         for c in ("V", "N", "Gv", "Gn"):

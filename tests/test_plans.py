@@ -4,6 +4,7 @@ the scan, and a single pass over the history for a forecast."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -23,6 +24,13 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+def executed_scans(df, table: str) -> int:
+    """How many scans of a table the finished query ran; a reused exchange counts once."""
+    ran, _, rest = plan_text(df).partition("== Initial Plan ==")
+    places = dict(re.findall(r"^\((\d+)\) Scan parquet.*?^Location: ([^\n]*)", rest, re.M | re.S))
+    return sum(table in places[k] for k in re.findall(r"Scan parquet\s+\((\d+)\)", ran))
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     return os.path.join(data_dir, "sf0.001")
@@ -44,9 +52,31 @@ def test_year_filter_and_pruning_reach_the_scan(spark, folder):
 
 def test_forecast_reads_history_once(spark, folder):
     plan = plan_text(jobs.kernel_forecast(spark, folder))
-    scans = [line for line in plan.splitlines() if "Scan parquet" in line and "temperature_readings" in line]
-    assert len(scans) <= 1
     assert "LessThan(obs_date,2013-01-24)" in plan
+    shuffled = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("obs_date" in line for line in shuffled)
+    df = jobs.kernel_forecast(spark, folder)
+    df.collect()
+    assert executed_scans(df, "temperature_readings") == 1
+
+
+@pytest.mark.parametrize("name", ["kernel_forecast_backtest", "bandwidth_grid_search"])
+def test_forecasts_beside_readings_add_scans_of_the_test_days_only(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
+    df.collect()
+    assert executed_scans(df, "temperature_readings") <= 3
+
+
+@pytest.mark.parametrize("name", ["kernel_forecast", "kernel_forecast_batch", "kernel_forecast_days", "kernel_forecast_map",
+                                  "kernel_forecast_backtest", "bandwidth_grid_search"])
+def test_building_a_forecast_runs_nothing(spark, folder, name):
+    sc = spark.sparkContext
+    sc.setJobGroup(f"build {name}", "only builds the query")
+    try:
+        getattr(jobs, name)(spark, folder)
+    finally:
+        sc.setJobGroup("tests", "")
+    assert not sc.statusTracker().getJobIdsForGroup(f"build {name}")
 
 
 def test_yearly_extremes_broadcast_is_bounded(spark, folder):
@@ -61,8 +91,8 @@ def _all_jobs():
                   and not n.startswith("stream_") and n != "nearest_stations")
 
 
-# Jobs that pair history cells with a size-checked list of target dates on
-# obs_date < target_date; every other job joins on equal keys only.
+# Jobs that pair the history with a list of target dates on obs_date <
+# target_date; every other job joins on equal keys only.
 DATE_PAIRING = {"kernel_forecast", "kernel_forecast_as_written", "kernel_forecast_batch", "kernel_forecast_days",
                 "kernel_forecast_map", "kernel_forecast_backtest", "bandwidth_grid_search"}
 
