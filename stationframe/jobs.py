@@ -308,6 +308,11 @@ def kernel_forecast_batch(spark: SparkSession, folder: str) -> DataFrame:
                                           read_table(spark, folder, "forecast_requests"))
 
 
+def forecast_request_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each delivered forecast request can be answered, why not, and how many answers it needs."""
+    return forecast.forecast_request_status(_temp(spark, folder), read_table(spark, folder, "forecast_request_inbox"))
+
+
 def kernel_forecast_days(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel forecasts at the default place for every day of January 2013."""
     return forecast.kernel_forecast_days(_temp(spark, folder), _stations(spark, folder))

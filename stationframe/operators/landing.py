@@ -47,32 +47,46 @@ def _decimal_ok(c: Column) -> Column:
     return F.coalesce(c.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
+def _reading_date() -> Column:
+    text = _field(2)
+    return F.when(F.coalesce(text.rlike(DATE_PATTERN), F.lit(False)), F.try_to_date(text, "y-M-d"))
+
+
+def _reading_hour() -> Column:
+    text = F.regexp_extract(F.coalesce(_field(3), F.lit("")), HOUR_PATTERN, 1)
+    return F.when(text != "", text.cast("int"))
+
+
+def _reading_fault(min_fields: int) -> Column:
+    """Why a reading line is refused; NULL for a good one."""
+    return (F.when(F.col("n_fields") < min_fields, F.lit("too few fields"))
+            .when(_field(1) == "station", F.lit("header"))
+            .when(_reading_date().isNull(), F.lit("bad date"))
+            .when(_reading_hour().isNull() | (_reading_hour() > 24), F.lit("bad time"))
+            .when(~_decimal_ok(_field(4)), F.lit("bad value")))
+
+
+def _station_fault() -> Column:
+    """Why a station line is refused; NULL for a good one."""
+    return (F.when(F.col("n_fields") < 5, F.lit("too few fields"))
+            .when(_field(1) == "station", F.lit("header"))
+            .when(~_decimal_ok(_field(4)), F.lit("bad latitude"))
+            .when(~_decimal_ok(_field(5)), F.lit("bad longitude")))
+
+
 def parse_reading_lines(lines: DataFrame, min_fields: int) -> DataFrame:
     """Reading lines with every parsed column and a ``reason`` that is NULL for a
     good line. ``min_fields`` is 5 for temperature and 4 for precipitation."""
-    df = split_fields(lines)
-    date_text, time_text, value_text = _field(2), _field(3), _field(4)
-    obs_date = F.when(F.coalesce(date_text.rlike(DATE_PATTERN), F.lit(False)), F.try_to_date(date_text, "y-M-d"))
-    hour_text = F.regexp_extract(F.coalesce(time_text, F.lit("")), HOUR_PATTERN, 1)
-    obs_hour = F.when(hour_text != "", hour_text.cast("int"))
-    reason = (F.when(F.col("n_fields") < min_fields, F.lit("too few fields"))
-              .when(_field(1) == "station", F.lit("header"))
-              .when(obs_date.isNull(), F.lit("bad date"))
-              .when(obs_hour.isNull() | (obs_hour > 24), F.lit("bad time"))
-              .when(~_decimal_ok(value_text), F.lit("bad value")))
+    df, reason = split_fields(lines), _reading_fault(min_fields)
     return df.select(
-        "file", "line_no", "line", _field(1).alias("station"), obs_date.alias("obs_date"),
-        obs_hour.alias("obs_hour"), F.when(reason.isNull(), value_text.cast("double")).alias("value"),
+        "file", "line_no", "line", _field(1).alias("station"), _reading_date().alias("obs_date"),
+        _reading_hour().alias("obs_hour"), F.when(reason.isNull(), _field(4).cast("double")).alias("value"),
         F.when(F.col("n_fields") >= 5, _field(5)).alias("quality"), reason.alias("reason"))
 
 
 def parse_station_lines(lines: DataFrame) -> DataFrame:
     """Station lines with station, lat and lon and a ``reason`` NULL for a good line."""
-    df = split_fields(lines)
-    reason = (F.when(F.col("n_fields") < 5, F.lit("too few fields"))
-              .when(_field(1) == "station", F.lit("header"))
-              .when(~_decimal_ok(_field(4)), F.lit("bad latitude"))
-              .when(~_decimal_ok(_field(5)), F.lit("bad longitude")))
+    df, reason = split_fields(lines), _station_fault()
     return df.select("file", "line_no", "line", _field(1).alias("station"),
                      F.when(reason.isNull(), _field(4).cast("double")).alias("lat"),
                      F.when(reason.isNull(), _field(5).cast("double")).alias("lon"),
@@ -96,10 +110,10 @@ def parsed_lines(lines: DataFrame, kind: str) -> DataFrame:
 
 def line_verdicts(lines: DataFrame) -> DataFrame:
     """(file, line_no, line, kind, reason) for every line of a known kind,
-    reason NULL when the kind's loader accepts the line."""
-    parts = [parsed_lines(lines, k).select("file", "line_no", "line", F.lit(k).alias("kind"), "reason")
-             for k in KINDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    reason NULL when the kind's loader accepts the line. All kinds are judged in one pass."""
+    kind = F.col("kind")
+    reason = (F.when(kind == "temperature", _reading_fault(5))
+              .when(kind == "precipitation", _reading_fault(4))
+              .otherwise(_station_fault()))
+    return (split_fields(lines.withColumn("kind", kind_of()).where(kind.isin(*KINDS)))
+            .select("file", "line_no", "line", "kind", reason.alias("reason")))

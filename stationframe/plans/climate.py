@@ -19,8 +19,6 @@ from stationframe.operators.filters import filter_above, filter_bands, filter_tr
 from stationframe.operators.joins import bounded_broadcast
 from stationframe.operators.runs import day_runs
 
-DEFAULT_YEARS = (1950, 2014)
-
 
 def yearly_extremes(temp: DataFrame, first_year: int = 1950, last_year: int = 2014) -> DataFrame:
     """Highest and lowest reading of each year, one row per year, in one aggregation."""
@@ -304,10 +302,16 @@ SELECT station, month, avg(mv) AS normal_value, count(*) AS n_years FROM m GROUP
 
 
 def monthly_anomalies(temp: DataFrame, first_year: int = 1961, last_year: int = 1990) -> DataFrame:
-    """Each station-month's mean minus that station's normal for the calendar month."""
-    normals = monthly_climate_normals(temp, first_year, last_year).select("station", "month", "normal_value")
-    means = station_monthly_means(temp).select("station", "year", "month", "mean_value")
-    return (means.join(normals, ["station", "month"], "inner")
+    """Each station-month's mean minus that station's normal for the calendar month.
+
+    The normal is taken from the same monthly means, so the history is read once;
+    a window holds one row per year of a station's calendar month.
+    """
+    first_year, last_year = validate_years(first_year, last_year)
+    in_period = F.when(F.col("year").between(first_year, last_year), F.col("mean_value"))
+    return (station_monthly_means(temp)
+            .withColumn("normal_value", F.avg(in_period).over(Window.partitionBy("station", "month")))
+            .where(F.col("normal_value").isNotNull())
             .select("station", "year", "month", "mean_value", "normal_value",
                     (F.col("mean_value") - F.col("normal_value")).alias("anomaly")))
 

@@ -79,6 +79,32 @@ def kernel_forecast_batch(temp: DataFrame, stations: DataFrame, requests: DataFr
     return preds.select(F.col("place").alias("request_id"), "target_hour", "pred_sum", "pred_product")
 
 
+def forecast_request_status(temp: DataFrame, inbox: DataFrame) -> DataFrame:
+    """Per delivered request: its deliveries, whether it can be answered, why not, and
+    how many answers it must have in the end.
+
+    A request asks for its distinct hours, or the default ones if it names no list. It
+    has no answer if it asks for none or no usable reading is older than its date.
+    """
+    requests = inbox.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_deliveries"), F.any_value(F.struct("target_date", "hours")).alias("r"))
+    asked = F.size(F.array_distinct(F.array_compact(F.coalesce("r.hours", F.array(*[F.lit(h) for h in DEFAULT_HOURS])))))
+    first_day = temp.where(usable()).agg(F.min("obs_date")).scalar()
+    return (requests.withColumn("asked", asked.cast("long")).withColumn("no_hours", F.col("asked") == 0)
+            .withColumn("no_history", F.coalesce(first_day >= F.col("r.target_date"), F.lit(True)))
+            .withColumn("answered", ~F.col("no_hours") & ~F.col("no_history"))
+            .select("request_id", "n_deliveries", "answered", "no_hours", "no_history",
+                    F.when(F.col("answered"), F.col("asked")).otherwise(F.lit(0)).cast("long").alias("n_answers")))
+
+
+def requests_to_check(status: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests whose stored ``answers`` are fewer or more than their status asks for,
+    with both numbers; answers to a request that was never delivered are surplus."""
+    stored = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_stored"))
+    both = status.select("request_id", "n_answers").join(stored, "request_id", "full_outer")
+    return both.na.fill(0, ["n_answers", "n_stored"]).where(F.col("n_answers") != F.col("n_stored"))
+
+
 def kernel_forecast_days(temp: DataFrame, stations: DataFrame, first=dt.date(2013, 1, 1), last=dt.date(2013, 1, 31),
                          lat: float = DEFAULT_PLACE[0], lon: float = DEFAULT_PLACE[1], hours=DEFAULT_HOURS,
                          h_km: float = 100.0, h_days: float = 5.0, h_hours: float = 2.5) -> DataFrame:
@@ -254,6 +280,17 @@ KERNEL_FORECAST_DAYS_SQL = _pairwise_forecast_sql(
     "unnest([24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4]) u(target_hour)",
     "qdate AS target_date")
 
+FORECAST_REQUEST_STATUS_SQL = """
+WITH r AS (SELECT request_id, count(*) AS n_deliveries, any_value(target_date) AS target_date,
+                  len(list_distinct(coalesce(any_value(hours), [24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4]))) AS asked
+           FROM forecast_request_inbox GROUP BY request_id),
+     h AS (SELECT min(obs_date) AS first_day FROM temperature_readings WHERE value IS NOT NULL AND NOT isnan(value)),
+     s AS (SELECT r.*, asked = 0 AS no_hours, coalesce(first_day >= target_date, true) AS no_history FROM r, h)
+SELECT request_id, n_deliveries, NOT (no_hours OR no_history) AS answered, no_hours, no_history,
+       CAST(CASE WHEN no_hours OR no_history THEN 0 ELSE asked END AS BIGINT) AS n_answers
+FROM s
+"""
+
 KERNEL_FORECAST_MAP_SQL = """
 SELECT qlat AS lat, qlon AS lon, pred_sum, pred_product FROM (""" + _pairwise_forecast_sql(
     "SELECT 55.0 + 0.5 * i AS qlat, 11.0 + 0.5 * j AS qlon, DATE '2013-01-24' AS qdate, 12 AS target_hour "

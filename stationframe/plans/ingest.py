@@ -3,7 +3,7 @@ lines and a per-file manifest that spots files delivered twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationframe.operators.landing import line_verdicts, parsed_lines
@@ -34,36 +34,29 @@ def landed_file_manifest(lines: DataFrame) -> DataFrame:
     of the same kind with the same text on every line number.
 
     Files are grouped by a content fingerprint (line count and two independent
-    order-free hash sums of (line_no, line)); each file is then compared line by
-    line with its group's first file, so equality is exact and no group is
-    expanded into all its pairs.
+    order-free hash sums of (line_no, line)). Only files that share one are then
+    compared with their group's first file, text by text, so equality is exact and
+    no group is expanded into all its pairs.
     """
-    verdicts = line_verdicts(lines)
     h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
     h2 = F.hash("line", "line_no").cast("decimal(38,0)")
-    files = (verdicts.groupBy("file", "kind")
+    files = (line_verdicts(lines).groupBy("file", "kind")
              .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("reason").isNull()).alias("n_good"),
-                  F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
-             .withColumn("n_bad", F.col("n_lines") - F.col("n_good")))
-    fp = ["kind", "n_lines", "h1", "h2"]
-    first = files.groupBy(*fp).agg(F.min("file").alias("first_file"), F.count(F.lit(1)).alias("group_size"))
-    cand = files.join(first, fp).where(F.col("group_size") > 1)
-    # Line-by-line check of each file against its group's first file.
-    mine = lines.join(cand.select("file", "first_file", "n_lines"), "file")
-    theirs = lines.select(F.col("file").alias("first_file"), "line_no", F.col("line").alias("first_line"))
-    matched = (mine.join(theirs, ["first_file", "line_no"], "left")
-               .groupBy("file", "first_file", "n_lines")
-               .agg(F.count_if(F.col("line") == F.col("first_line")).alias("n_same")))
-    same = matched.where(F.col("n_same") == F.col("n_lines")).select("file", "first_file")
-    # Members of one exact group: the first file's duplicate is the second smallest.
-    group = files.join(same, "file").select("file", "kind", "first_file")
-    second = (group.where(F.col("file") != F.col("first_file"))
-              .groupBy("first_file").agg(F.min("file").alias("second_file")))
-    dup = (group.join(second, "first_file", "left")
-           .select("file", F.when(F.col("file") == F.col("first_file"), F.col("second_file"))
-                   .otherwise(F.col("first_file")).alias("duplicate_of")))
-    return (files.join(dup, "file", "left")
-            .select("file", "kind", "n_lines", "n_good", "n_bad", "duplicate_of"))
+                  F.sum(h1).alias("h1"), F.sum(h2).alias("h2")))
+    alike = Window.partitionBy("kind", "n_lines", "h1", "h2")
+    candidates = (files.withColumn("first_file", F.min("file").over(alike)).withColumn("n_alike", F.count(F.lit(1)).over(alike))
+                  .where(F.col("n_alike") > 1).select("file", "first_file", "n_lines"))
+    is_first = F.col("file") == F.col("first_file")
+    # How often each text stands on a line number, in a file and in its group's first file.
+    texts = (lines.join(candidates, "file").repartition("first_file", "line_no")
+             .groupBy("first_file", "line_no", "line", "file", "n_lines").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("n_first", F.max(F.when(is_first, F.col("n"))).over(Window.partitionBy("first_file", "line_no", "line"))))
+    same = (texts.where(F.col("n") == F.col("n_first")).groupBy("file", "first_file", "n_lines").agg(F.sum("n").alias("n_same"))
+            .where(F.col("n_same") == F.col("n_lines")))
+    second = F.min(F.when(~is_first, F.col("file"))).over(Window.partitionBy("first_file"))
+    repeats = same.select("file", F.when(is_first, second).otherwise(F.col("first_file")).alias("duplicate_of"))
+    return (files.join(repeats, "file", "left")
+            .select("file", "kind", "n_lines", "n_good", (F.col("n_lines") - F.col("n_good")).alias("n_bad"), "duplicate_of"))
 
 
 def _loader_sql(kind: str, min_fields: int) -> str:

@@ -88,13 +88,15 @@ GROUP BY 1, 2
 
 def duplicate_readings_report(temp: DataFrame, precip: DataFrame) -> DataFrame:
     """Per source and station: rows, exact repeats and reading keys with
-    conflicting values, in three aggregations that each shrink the data.
+    conflicting values. The readings are dealt out once, by reading key; whole
+    rows and keys are both counted where they then lie.
 
     Grouping treats NULL = NULL and NaN = NaN. A key holds two different values
     when its smallest and largest value differ (NaN sorts above all numbers)
     or when it holds both NULL and non-NULL values.
     """
-    rows = _sources(temp.select(*READING_COLUMNS), precip.select(*READING_COLUMNS))
+    rows = (_sources(temp.select(*READING_COLUMNS), precip.select(*READING_COLUMNS))
+            .repartition("source", "station", "obs_date", "obs_time"))
     distinct_rows = rows.groupBy("source", *READING_COLUMNS).agg(F.count(F.lit(1)).alias("k"))
     v = F.col("value")
     per_key = distinct_rows.groupBy("source", "station", "obs_date", "obs_time").agg(

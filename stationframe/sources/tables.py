@@ -58,6 +58,7 @@ TABLES = {
     "region_stations": REGION_STATIONS_SCHEMA,
     "reading_lines": READING_LINES_SCHEMA,
     "forecast_requests": FORECAST_REQUESTS_SCHEMA,
+    "forecast_request_inbox": FORECAST_REQUESTS_SCHEMA,
 }
 
 

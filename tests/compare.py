@@ -9,7 +9,7 @@ import math
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -22,7 +22,9 @@ def _norm(v):
 def _key(row):
     out = []
     for v in row:
-        if isinstance(v, float):
+        if isinstance(v, float) and math.isnan(v):
+            out.append((3, 0))
+        elif isinstance(v, float):
             out.append((1, round(v, 4)))
         elif v is None:
             out.append((0, 0))
@@ -35,6 +37,8 @@ def _close(a, b, rel=1e-9, abs_tol=1e-9):
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))

@@ -10,7 +10,7 @@ from stationframe.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLE_NAMES = ["stations", "region_stations", "temperature_readings", "precipitation_readings",
-               "reading_lines", "forecast_requests"]
+               "reading_lines", "forecast_requests", "forecast_request_inbox"]
 
 
 @pytest.fixture(scope="session")

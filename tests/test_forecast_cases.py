@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import readings, stations
 from stationframe.functions.geo import gaussian, haversine_km, hour_gap, season_gap
 from stationframe.plans import forecast
+from stationframe.sources.tables import FORECAST_REQUESTS_SCHEMA
 
 TARGET = (58.4274, 14.826)
 
@@ -175,3 +176,17 @@ def test_map_grid_points(spark, history, registry):
     points = {(r.lat, r.lon) for r in rows}
     assert len(rows) == len(points) == 29 * 27
     assert points == {(55.0 + 0.5 * i, 11.0 + 0.5 * j) for i in range(29) for j in range(27)}
+
+
+def test_requests_with_missing_or_surplus_answers(spark):
+    temp = readings(spark, "1;2000-01-02;06:00:00;1.0\n1;2000-01-01;06:00:00;")
+    at = dt.datetime(2016, 1, 1)
+    inbox = [(1, dt.date(2000, 1, 3), [0, 24, 24, None]), (1, dt.date(2000, 1, 3), [0, 24, 24, None]), (2, dt.date(2000, 1, 2), None),
+             (3, dt.date(2000, 1, 3), []), (4, dt.date(2000, 1, 3), None), (5, dt.date(1999, 1, 1), [None])]
+    status = forecast.forecast_request_status(temp, spark.createDataFrame(
+        [(k, 59.0, 18.0, day, hours, at) for k, day, hours in inbox], FORECAST_REQUESTS_SCHEMA))
+    assert {tuple(r) for r in status.collect()} == {
+        (1, 2, True, False, False, 2), (2, 1, False, False, True, 0), (3, 1, False, True, False, 0),
+        (4, 1, True, False, False, 11), (5, 1, False, True, True, 0)}
+    answers = spark.createDataFrame([(1, 0), (1, 24), (2, 4), (9, 4)], "request_id long, target_hour int")
+    assert {tuple(r) for r in forecast.requests_to_check(status, answers).collect()} == {(2, 0, 1), (4, 11, 0), (9, 0, 1)}

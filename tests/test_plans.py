@@ -60,6 +60,28 @@ def test_forecast_reads_history_once(spark, folder):
     assert executed_scans(df, "temperature_readings") == 1
 
 
+@pytest.mark.parametrize("name", ["monthly_anomalies", "regional_monthly_anomalies"])
+def test_anomalies_read_the_history_once(spark, folder, name):
+    df = getattr(jobs, name)(spark, folder)
+    df.collect()
+    assert executed_scans(df, "temperature_readings") == 1
+
+
+def test_duplicates_deal_out_the_readings_once(spark, folder):
+    plan = plan_text(jobs.duplicate_readings_report(spark, folder))
+    assert len([line for line in plan.splitlines() if "hashpartitioning" in line and "obs_time" in line]) == 1
+
+
+def test_manifest_of_a_repeated_file_reads_the_lines_three_times(spark, tmp_path):
+    rows = [(f"landing/temperature/{name}.txt", k, f"1;2016-01-0{k};06:00:00;1.{k};G") for name in "abc" for k in (1, 2)]
+    rows[-1] = (*rows[-1][:2], "1;2016-01-02;06:00:00;9.9;G")
+    spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{tmp_path}/reading_lines.parquet")
+    df = jobs.landed_file_manifest(spark, str(tmp_path))
+    found = {r.file[-5]: r.duplicate_of and r.duplicate_of[-5] for r in df.collect()}
+    assert found == {"a": "b", "b": "a", "c": None}
+    assert executed_scans(df, "reading_lines") <= 3
+
+
 @pytest.mark.parametrize("name", ["kernel_forecast_backtest", "bandwidth_grid_search"])
 def test_forecasts_beside_readings_add_scans_of_the_test_days_only(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)

@@ -24,6 +24,8 @@ SCHEMAS = {
     "kernel_forecast": "target_hour int, pred_sum double, pred_product double",
     "kernel_forecast_as_written": "target_hour int, pred_sum double, pred_product double",
     "kernel_forecast_backtest": "station string, obs_time string, value double, pred_sum double, pred_product double, err_sum double, err_product double",
+    "forecast_request_status": "request_id bigint, n_deliveries bigint, answered boolean, no_hours boolean, "
+                               "no_history boolean, n_answers bigint",
     "kernel_forecast_batch": "request_id bigint, target_hour int, pred_sum double, pred_product double",
     "kernel_forecast_days": "target_date date, target_hour int, pred_sum double, pred_product double",
     "kernel_forecast_map": "lat double, lon double, pred_sum double, pred_product double",
