@@ -102,6 +102,27 @@ def _nearest(ids: np.ndarray, rows: np.ndarray, queries: np.ndarray, vectors: np
                                       ["query_id", "vec_id", "score", "leaf"])
 
 
+def _merged(found: Iterator[pa.RecordBatch], k: int, most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` nearest rows over many blocks, sent on whenever ``most`` are held."""
+    held, size = [], 0
+
+    def nearest() -> pa.Table:
+        table = pa.Table.from_batches(held).combine_chunks()
+        query, ids, score = (table.column(c).to_numpy() for c in ("query_id", "vec_id", "score"))
+        order = np.lexsort((ids, score, query))
+        _, first, counts = np.unique(query[order], return_index=True, return_counts=True)
+        return table.take(order[np.arange(len(order)) - np.repeat(first, counts) < k]).combine_chunks()
+
+    for batch in found:
+        held.append(batch)
+        size += len(batch)
+        if size >= most:
+            yield from nearest().to_batches()
+            held, size = [], 0
+    if held:
+        yield from nearest().to_batches()
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -154,10 +175,9 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, recall: flo
         return own, np.frombuffer(batch.column(vectors)[row].as_buffer(), np.float64).reshape(len(own), -1)
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                if len(asked.value[0]):
-                    yield _nearest(*opened(batch, row, "ids", "vectors"), *asked.value, batch.column("leaf")[row].as_py(), k)
+        if len(asked.value[0]):
+            yield from _merged((_nearest(*opened(batch, row, "ids", "vectors"), *asked.value, batch.column("leaf")[row].as_py(), k)
+                                for batch in batches for row in range(len(batch))), k)
 
     needed: dict[int, list[int]] = {}
     for r in _best(index.mapInArrow(compare_all, _FOUND), k).select("query_id", "leaf").collect():
@@ -185,10 +205,8 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 10, recall: flo
                                               pa.array([x[v].tobytes() for v in visits.values()], pa.binary())], ["leaf", "query_ids", "query_vectors"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _nearest(*opened(batch, row, "ids", "vectors"), *opened(batch, row, "query_ids", "query_vectors"),
-                               batch.column("leaf")[row].as_py(), k)
+        yield from _merged((_nearest(*opened(batch, row, "ids", "vectors"), *opened(batch, row, "query_ids", "query_vectors"),
+                                     batch.column("leaf")[row].as_py(), k) for batch in batches for row in range(len(batch))), k)
 
     asked_leaves = queries.mapInArrow(ask, "leaf int, query_ids binary, query_vectors binary")
     return _best(index.join(asked_leaves, "leaf").mapInArrow(compare, _FOUND), k).select("query_id", "rank", "vec_id", "score")
