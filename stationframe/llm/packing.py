@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import base64
 import heapq
+import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +16,13 @@ from pyspark.sql import DataFrame
 from stationframe.llm.text_hashing import pieces
 
 END_ID = 0
-# How byte-level BPE vocabularies of this family split a text before merging.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Parts of a text that no token spans, so each has its ids by itself: a plain Latin word with the space before it,
+# or white space with all up to the next. Python also takes 1C to 1F as white space; Unicode and the tokenizer do not.
+PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\s.,;:]|\Z)|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies write bytes without a visible Latin-1 character as characters from 256 on.
+SIGNS = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
+HELD_PARTS, HELD_LENGTH = 500_000, 40
 BATCH_PIECES = 1024
 
 
@@ -71,12 +78,39 @@ def fill(sizes: np.ndarray, capacity: int) -> list[list[int]]:
         windows = max(windows + 1, windows * fullest // capacity)
 
 
+class PartIds(dict):
+    """The ids of each part of a text as bytes; short parts are encoded once and held."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+        super().__init__()
+        tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, part: str) -> bytes:
+        if WORD.fullmatch(part):
+            found = [x.id for x in self.model.tokenize(part.encode().decode("latin-1").translate(SIGNS))]
+        else:
+            found = self.tokenizer.encode(part, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
+        if len(part) <= HELD_LENGTH and len(self) < HELD_PARTS:
+            self[part] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, PARTS.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def part_ids(path: str) -> PartIds:
+    """Held by the process, so that its later tasks need not encode the same words again."""
+    return PartIds(path)
+
+
 def _pack(path: str, capacity: int, part: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        tokenizer = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        known = part_ids(path)
+        end = np.array([END_ID], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         rest: list[tuple] = []
 
@@ -99,7 +133,7 @@ def _pack(path: str, capacity: int, part: int):
         for batch in pieces(batches, "text", 1_000_000):
             out = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*tokenizer.encode_ordinary(text or ""), END_ID], "<u4")
+                ids = np.frombuffer(known.encode(text or "") + end, "<u4")
                 whole = len(ids) // capacity * capacity
                 for start in range(0, whole, capacity):
                     out.append((doc, start, ids[start:start + capacity], len(ids), sequence, 0))
@@ -119,13 +153,13 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, part:
     """Pieces of documents placed in sequences of at most ``capacity`` tokens.
 
     A document is its token ids and one end id, 0; a null text has only the end.
-    Special tokens written out in a text are ordinary text. Full sequences are cut off its front; what
+    A special token written out in a text gets its own id, as the tokenizer has it. Full sequences are cut off its front; what
     remains is cut into pieces of at most ``part`` tokens, and the pieces of about a thousand at a
     time fill near-equal windows. Columns: ``doc_id``, ``start`` (the document's ids
     before the piece), ``length``, ``ids`` (unsigned little-endian 32-bit),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. Tasks pack what
-    they read, without a shuffle. ``ranks_file`` is a tiktoken
-    rank file of a byte-level BPE vocabulary, readable on every node.
+    they read, without a shuffle. ``ranks_file`` is a
+    `tokenizers` file of a byte-level BPE vocabulary and its ranked merges, readable on every node.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _pack(ranks_file, capacity, part),

@@ -38,7 +38,7 @@ def source_domain() -> Column:
 
 def ranks_file() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

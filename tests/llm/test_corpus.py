@@ -194,6 +194,21 @@ def test_packing_round_trip(docs, texts):
         assert end <= 1024
 
 
+def packed_and_expected_ids(spark, texts):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = collections.defaultdict(list)
+    for r in pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), queries.ranks_file()).collect():
+        found[r["doc_id"]].append((r["start"], np.frombuffer(r["ids"], "<u4").tolist()))
+    return ([[x for _, part in sorted(found[k]) for x in part] for k in range(len(texts))],
+            [[*tokenizer.encode(text, add_special_tokens=False).ids, 0] for text in texts])
+
+
+def test_packed_ids_of_written_out_special_tokens(spark):
+    found, expected = packed_and_expected_ids(spark, ["abc <|endoftext|> def", "a<|endoftext|>b, c"])  # made up for the test
+    assert found == expected and 50256 in found[0]
+
+
 def test_windows_are_nearly_full():
     sizes = np.random.default_rng(0).integers(1, 513, 1000)
     windows = fill(sizes, 1024)
