@@ -209,6 +209,13 @@ def test_packed_ids_of_written_out_special_tokens(spark):
     assert found == expected and 50256 in found[0]
 
 
+def test_packed_ids_of_white_space(spark):
+    # Made up for the test: a million spaces in a row, and every kind of white space between words and signs.
+    kinds = map(chr, [*range(1, 33), 0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0xFEFF])
+    found, expected = packed_and_expected_ids(spark, ["x" + " " * 1_000_000 + "y", "".join(f"a{c}b !{c}!{c} {c}1,{c}\n" for c in kinds)])
+    assert found == expected
+
+
 def test_windows_are_nearly_full():
     sizes = np.random.default_rng(0).integers(1, 513, 1000)
     windows = fill(sizes, 1024)
