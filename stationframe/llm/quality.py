@@ -43,9 +43,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, learn_docs: int = 20_000,
     language's limit: a document stays while its code length per byte lies no further
     above the language's median than the ``quantile`` of the trusted documents does.
     The distance is scaled by the square root of the length, as short texts scatter
-    more. Documents of a language (or null) without trusted documents
-    of its own are held against those of all languages. Empty and null texts do not
-    stay; if nothing is trusted, all others do.
+    more, and allows for the error of a median of little text. A language with too few trusted documents to tell
+    that quantile takes the one of the distances in all languages, each from its own median. Documents of a
+    language without any stay, with a null deviation; those whose language is null are held against
+    all trusted ones. Empty and null texts do not stay; if nothing is trusted, all others do.
     """
     spark = docs.sparkSession
     trusted = labels.where("quality = 1").select("doc_id").distinct()
@@ -55,16 +56,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, learn_docs: int = 20_000,
     scored = kept(docs.select("doc_id", "lang").join(text_perplexity(docs, lessons), "doc_id"))
     measured = scored.join(trusted.where(~teaches), "doc_id", "left_semi").where("n_bytes > 0")
 
-    def limits(middles: DataFrame, keys: list[str]) -> DataFrame:
-        off = F.expr("(bits_per_byte - middle) * sqrt(n_bytes)")
-        joined = measured.join(F.broadcast(middles), keys) if keys else measured.crossJoin(F.broadcast(middles))
-        return joined.groupBy(*keys, "middle").agg(F.percentile_approx(off, quantile, 10_000).alias("most"))
-
-    middle = F.percentile_approx("bits_per_byte", 0.5, 10_000).alias("middle")
-    general = limits(measured.agg(middle), []).first()
-    own = limits(measured.where("lang is not null").groupBy("lang").agg(middle), ["lang"])
-    values = [F.coalesce(F.col(c), F.lit(general[c] if general else None).cast("double")) for c in ("middle", "most")]
-    deviation = (F.col("bits_per_byte") - values[0]) * F.sqrt("n_bytes")
-    return (scored.join(own, "lang", "left")
+    off = F.expr("(bits_per_byte - middle) * sqrt(n_bytes)")
+    most = F.percentile_approx(off, quantile, 10_000).alias("most")
+    middles = [F.percentile_approx("bits_per_byte", 0.5, 10_000).alias("middle"), F.count("*").alias("n"), F.sum("n_bytes").alias("bytes")]
+    general = measured.crossJoin(F.broadcast(measured.agg(*middles).select("middle", "bytes"))).groupBy("middle", "bytes").agg(most)
+    known = measured.where("lang is not null")
+    apart = known.join(F.broadcast(known.groupBy("lang").agg(*middles)), "lang")
+    pooled = apart.where("n > 1").agg(most).first()["most"]
+    own = apart.groupBy("lang", "middle", "n", "bytes").agg(most).select(
+        "lang", "middle", "bytes", F.when(F.col("n") * (1 - quantile) >= 1, F.col("most")).otherwise(F.lit(pooled).cast("double")).alias("most"))
+    limits = own.union(general.select(F.lit(None).cast("string"), "middle", "bytes", "most")).withColumnRenamed("lang", "of")
+    # The median of b bytes of text errs like a text of b / (pi / 2) bytes.
+    deviation = off / F.sqrt(1 + np.pi / 2 * F.col("n_bytes") / F.col("bytes"))
+    return (scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")), "left")
             .select("doc_id", "n_bytes", "bits_per_byte", F.pow(2.0, "bits_per_byte").alias("perplexity"), deviation.alias("deviation"),
-                    ((F.col("n_bytes") > 0) & F.coalesce(deviation <= values[1], F.lit(True))).alias("keep")))
+                    ((F.col("n_bytes") > 0) & F.coalesce(deviation <= F.col("most"), F.lit(True))).alias("keep")))

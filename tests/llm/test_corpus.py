@@ -165,6 +165,20 @@ def test_quality_keeps_clean_text_and_drops_signs(spark):
     assert judge_quality(table, labels.limit(0)).where("keep").count() == 600
 
 
+def test_quality_keeps_clean_text_of_rare_languages(spark):
+    table, labels = labelled(spark)
+    rng = random.Random(2)
+    rows = []
+    for lang, letters, first in (("few", "бвгдежзик", 1000), ("none", "αβγδεζηθι", 2000)):  # made-up words
+        words = ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(300)]
+        rows += [(first + k, " ".join(rng.choices(words, k=rng.randint(20, 80))), lang) for k in range(60)]
+    trusted = spark.createDataFrame([(1000 + k, 1, 0) for k in range(6)], LABELS)
+    found = judge_quality(table.union(spark.createDataFrame(rows, table.schema)), labels.union(trusted)).collect()
+    keep = {r["doc_id"]: r["keep"] for r in found}
+    assert sum(keep[k] for k in range(1000, 1060)) >= 58 and all(keep[k] for k in range(2000, 2060))
+    assert not any(keep[k] for k in range(0, 600, 10))
+
+
 def test_toxic_texts_are_flagged_without_their_labels(spark):
     table, labels = labelled(spark)
     labels = labels.select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
