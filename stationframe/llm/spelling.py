@@ -27,6 +27,7 @@ CLASSES = 5
 TILE_LETTERS = 10_000
 # Distinct words a task counts before it sends them on.
 HELD_WORDS = 500_000
+HELD_LINKS = 100_000
 _PLACE = np.zeros(256, np.int64)
 _PLACE[LETTERS] = np.arange(len(LETTERS))
 
@@ -71,8 +72,10 @@ def near_words(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
     left, right = _letters(a), _letters(b)
     x, y = _vectors(left), _vectors(right)
     used = x.any(0) & y.any(0)
-    apart = (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x[:, used] @ y[:, used].T)
-    i, j = np.nonzero(apart <= 2)
+    # |x|^2 - 2xy + |y|^2 as one product.
+    x = np.column_stack([-2 * x[:, used], (x * x).sum(1), np.ones(len(x), np.float32)])
+    y = np.column_stack([y[:, used], np.ones(len(y), np.float32), (y * y).sum(1)])
+    i, j = np.divmod(np.flatnonzero(x @ y.T <= 2), len(y))
     size = right.shape[1]
     if left.shape[1] == size:
         near = (left[i] != right[j]).sum(1) == 1
@@ -85,19 +88,25 @@ def near_words(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Both directions of each pair of near words of two tiles, with the other word's count."""
+    def told(held: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(x) for x in zip(*held)], ["word", "near", "near_n"])
+
     for batch in batches:
-        found = [[], [], []]
-        for row in batch.to_pylist():
-            a, b = row["words"], row["others"]
-            i, j = near_words([w["word"] for w in a], [w["word"] for w in b])
-            if row["same"]:
+        held, size = [], 0
+        for words, others, same in zip(*batch.columns):
+            a, b = words.values.flatten(), others.values.flatten()
+            i, j = near_words(a[0].to_pylist(), b[0].to_pylist())
+            if same.as_py():
                 i, j = i[i < j], j[i < j]
-            for p, q in zip(i.tolist(), j.tolist()):
-                found[0] += a[p]["word"], b[q]["word"]
-                found[1] += b[q]["word"], a[p]["word"]
-                found[2] += b[q]["n"], a[p]["n"]
-        yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.string()), pa.array(found[1], pa.string()), pa.array(found[2], pa.int64())],
-                                         ["word", "near", "near_n"])
+            if len(i):
+                (u, m), (v, n) = ([x.take(pa.array(at)) for x in tile] for tile, at in ((a, i), (b, j)))
+                held += (u, v, n), (v, u, m)
+                size += len(i)
+            if size > HELD_LINKS:
+                yield told(held)
+                held, size = [], 0
+        if held:
+            yield told(held)
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
