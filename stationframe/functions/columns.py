@@ -49,11 +49,6 @@ def obs_hour(column: str = "obs_time") -> Column:
     return F.substring(F.col(column), 1, 2).cast("int")
 
 
-def truncated(value: str = "value") -> Column:
-    """The measure truncated toward zero, as an integer."""
-    return F.col(value).cast("long")
-
-
 def round6(c: Column) -> Column:
     """Round to 6 decimals so that summation order never decides a comparison."""
     return F.round(c, 6) + F.lit(0.0)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationframe.plans import approx, climate, forecast, ingest, quality, regional, spatial
+from stationframe.plans import approx, climate, forecast, heat, ingest, landing_store, learned, neighbour_series, quality, rainfall, regional, spatial
 from stationframe.session import run_dir
 from stationframe.sources.tables import read_table
 from stationframe.streaming import jobs as streams
+from stationframe.streaming.silence import run_silent_stations
 from stationframe.streaming.sources import stream_table
 
 
@@ -438,3 +439,56 @@ def regional_monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def station_monthly_precipitation_current(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly precipitation totals per station over the current table (latest delivery wins)."""
     return quality.station_monthly_precipitation_current(_precip(spark, folder))
+
+
+def rainfall_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily precipitation that each station exceeds on average once in 2, 10, 50 and 100 years."""
+    return rainfall.rainfall_return_levels(_precip(spark, folder))
+
+
+def regional_drought_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusually dry or wet each region's last three months were for the time of year."""
+    return rainfall.regional_drought_index(_precip(spark, folder), _regions(spark, folder))
+
+
+def rain_or_snow(spark: SparkSession, folder: str) -> DataFrame:
+    """Each precipitation reading with its station's latest temperature by then, and whether it was snow."""
+    return rainfall.rain_or_snow(_precip(spark, folder), _temp(spark, folder))
+
+
+def gap_filled_daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily temperature of every station and day, missing days estimated from neighbouring stations."""
+    return neighbour_series.gap_filled_daily_temperature(_temp(spark, folder), _stations(spark, folder))
+
+
+def station_series_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The year in which each station's temperature most likely shifted against its neighbours."""
+    return neighbour_series.station_series_breaks(_temp(spark, folder), _stations(spark, folder))
+
+
+def overlapping_warm_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Warm spells of neighbouring stations that share days."""
+    return heat.overlapping_warm_spells(_temp(spark, folder), _stations(spark, folder))
+
+
+def heat_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping warm spells of neighbouring stations joined into heat events."""
+    return heat.heat_events(_temp(spark, folder), _stations(spark, folder))
+
+
+def learned_temperature_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions for all readings since 2013-01-24 by a model learned from those before and saved."""
+    return learned.learned_temperature_model(_temp(spark, folder), _stations(spark, folder), f"{run_dir(spark, 'learned_temperature_model')}/model")
+
+
+def stream_silent_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations that fell silent for three days, each reported once as the temperature feed streams in."""
+    return run_silent_stations(spark, stream_table(spark, folder, "temperature_readings"), run_dir(spark, "stream_silent_stations"))
+
+
+def merge_landed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current readings of both kinds after the landed files were loaded into a new store, each with the file it came from."""
+    store = run_dir(spark, "merge_landed_readings")
+    landing_store.start_store(spark, store, _temp(spark, folder), _precip(spark, folder))
+    landing_store.load_landed_files(spark, store, _lines(spark, folder))
+    return landing_store.stored_readings(spark, store)

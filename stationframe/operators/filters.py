@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationframe.functions.columns import truncated, year_bounds
+from stationframe.functions.columns import year_bounds
 
 
 def filter_years(df: DataFrame, first_year: int, last_year: int, column: str = "obs_date") -> DataFrame:
@@ -22,9 +22,13 @@ def filter_above(df: DataFrame, threshold: float, column: str = "value") -> Data
 
 
 def filter_truncated(df: DataFrame, threshold: int, inclusive: bool, column: str = "value") -> DataFrame:
-    """Rows whose value truncated toward zero is above (or at least) the threshold."""
-    t = truncated(column)
-    return df.where(t >= threshold if inclusive else t > threshold)
+    """Rows whose value truncated toward zero is above (or at least) the threshold; infinite values keep their sign.
+
+    Written as a bound on the value itself, which the scan can use. Truncation reaches a whole
+    number t from t on if t is positive, and from just above t - 1 on otherwise.
+    """
+    least = int(threshold) + (0 if inclusive else 1)
+    return df.where(F.col(column) >= float(least) if least > 0 else F.col(column) > float(least - 1))
 
 
 def filter_bands(df: DataFrame, **bands: tuple[float, float]) -> DataFrame:

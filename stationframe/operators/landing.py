@@ -117,3 +117,13 @@ def line_verdicts(lines: DataFrame) -> DataFrame:
               .otherwise(_station_fault()))
     return (split_fields(lines.withColumn("kind", kind_of()).where(kind.isin(*KINDS)))
             .select("file", "line_no", "line", "kind", reason.alias("reason")))
+
+
+def judged_reading_lines(lines: DataFrame) -> DataFrame:
+    """Temperature and precipitation lines in one pass, with every parsed column, the time of day as written,
+    and a ``reason`` that is NULL for a good line."""
+    kind, verdict = F.col("kind"), F.col("reason")
+    reason = F.when(kind == "temperature", _reading_fault(5)).otherwise(_reading_fault(4))
+    judged = split_fields(lines.withColumn("kind", kind_of()).where(kind.isin("temperature", "precipitation"))).withColumn("reason", reason)
+    return judged.select("file", "line_no", "line", "kind", _field(1).alias("station"), _reading_date().alias("obs_date"), _field(3).alias("obs_time"),
+                         F.when(verdict.isNull(), _field(4).cast("double")).alias("value"), _field(5).alias("quality"), "reason")

@@ -453,8 +453,8 @@ FROM y a LEFT JOIN y b ON a.station = b.station AND b.year = a.year - 1
 
 
 def temperature_histogram(temp: DataFrame) -> DataFrame:
-    df = usable_readings(temp).select(F.year("obs_date").alias("year"),
-                                      F.floor("value").cast("int").alias("bin"))
+    """Usable readings per year and one-degree bin; infinite values, which no bin holds, are counted under a null bin."""
+    df = usable_readings(temp).select(F.year("obs_date").alias("year"), F.floor("value").try_cast("int").alias("bin"))
     return df.groupBy("year", "bin").agg(F.count(F.lit(1)).alias("n_readings"))
 
 

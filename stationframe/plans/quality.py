@@ -135,6 +135,12 @@ FROM d GROUP BY 1, 2, 3
 VALUE_RANGES = {"temperature": (-60.0, 50.0), "precipitation": (0.0, 500.0)}
 
 
+def plausible_readings(readings: DataFrame, source: str) -> DataFrame:
+    """Readings that :func:`value_range_outliers` does not flag."""
+    low, high = VALUE_RANGES[source]
+    return readings.where(F.col("value").between(low, high))
+
+
 def value_range_outliers(temp: DataFrame, precip: DataFrame) -> DataFrame:
     """Rows whose value is NULL, NaN or outside its source's plausible range."""
     parts = []

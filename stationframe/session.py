@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package is written for: adaptive execution re-plans
 # joins and shuffle sizes from runtime statistics and splits skewed partitions.
@@ -56,3 +56,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the shared checkpoint folder, from where a lost executor's work is read again."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

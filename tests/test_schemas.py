@@ -85,6 +85,16 @@ SCHEMAS = {
     "yearly_extremes": "year int, max_value double, min_value double",
     "yearly_max_stations": "year int, value double, station string",
     "yearly_min_stations": "year int, value double, station string",
+    "rainfall_return_levels": "station string, return_period int, n_years bigint, level_mm double",
+    "regional_drought_index": "region string, year int, month int, total_3m double, n_years bigint, drought_index double",
+    "rain_or_snow": "station string, obs_date date, obs_time string, value double, temperature double, temperature_at timestamp_ntz, snow boolean",
+    "gap_filled_daily_temperature": "station string, obs_date date, value double, observed boolean, n_neighbours int",
+    "station_series_breaks": "station string, n_years bigint, break_year int, statistic double, shift double",
+    "overlapping_warm_spells": "station_a string, start_a date, station_b string, start_b date, overlap_start date, overlap_end date, n_days int",
+    "heat_events": "first_station string, start_date date, end_date date, stations array<string>, n_spells bigint, station_days bigint",
+    "learned_temperature_model": "station string, obs_date date, obs_time string, value double, prediction double",
+    "merge_landed_readings": "kind string, station string, obs_date date, obs_time string, value double, quality string, file string, line_no bigint",
+    "stream_silent_stations": "station string, silent_since timestamp_ntz",
 }
 
 

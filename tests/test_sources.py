@@ -28,6 +28,19 @@ def test_readers_pick_fields_by_position(spark):
     assert [tuple(r) for r in text.read_stations(spark, s).collect()] == [("001", 58.1, 14.2)]
 
 
+def test_precipitation_regions_and_views(spark):
+    d = tempfile.mkdtemp(prefix="text-")
+    rain = text.read_precipitation(spark, _write(d, "p.csv", ["007;2000-7-1;24:00:00;0.5;G", "10;2000-07-02;06:30:00;0"]))
+    assert rain.columns == ["station", "obs_date", "obs_time", "obs_hour", "value"]
+    assert [(r.station, str(r.obs_date), r.obs_hour, r.value) for r in rain.collect()] == [("007", "2000-07-01", 24, 0.5), ("10", "2000-07-02", 6, 0.0)]
+    path = _write(d, "r.csv", ["007", "10;ignored", "007"])
+    assert [tuple(r) for r in text.read_region_stations(spark, path).collect()] == [("007",), ("10",), ("007",)]
+    listed = text.read_region_stations(spark, path, "West")
+    assert {tuple(r) for r in listed.collect()} == {("007", "West"), ("10", "West")}
+    text.register_views(rain_text=rain, west=listed)
+    assert spark.sql("SELECT sum(value) FROM rain_text JOIN west USING (station)").first()[0] == 1.0
+
+
 def test_bad_text_fails(spark):
     d = tempfile.mkdtemp(prefix="text-")
     for bad in ("station;date;time;value;quality", "1;2013-02-30;12:00:00;1.0;G", "1;2013-01-01;12:00:00;;G"):
