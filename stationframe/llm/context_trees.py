@@ -15,8 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stationframe.llm.components import kept
 from stationframe.llm.exchange import by_shard, packed, shard_count, unpacked
 from stationframe.llm.text_hashing import flat_bytes, mix, pieces
 
@@ -92,17 +96,51 @@ def _gather(depth: int, least: float):
     return gather
 
 
-def count_contexts(texts: DataFrame, depth: int, least: float = 0, prepare: Callable[[pa.Array], pa.Array] | None = None) -> pa.Table:
+def context_counts(texts: DataFrame, depth: int, least: float = 0, prepare: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
     """Counts of bytes after contexts of up to ``depth`` (at most 6) bytes, over all rows of ``texts`` (group int, text).
 
     Contexts of three bytes and more that occur fewer than ``least`` times are
     counted under the shorter one they end in. So there are at most
-    total / least contexts of each length, which bounds what reaches the driver.
+    total / least contexts of each length.
     """
     spark = texts.sparkSession
     return (texts.where("text is not null").select("group", "text")
             .mapInArrow(_send(depth, shard_count(spark), prepare), "shard int, gram binary, n binary")
-            .groupBy("shard").applyInArrow(_gather(depth, least), "depth int, gram long, n long").toArrow())
+            .groupBy("shard").applyInArrow(_gather(depth, least), "depth int, gram long, n long"))
+
+
+def count_contexts(texts: DataFrame, depth: int, least: float = 0, prepare: Callable[[pa.Array], pa.Array] | None = None) -> pa.Table:
+    """:func:`context_counts` on the driver; ``least`` or the size of ``texts`` must bound them."""
+    return context_counts(texts, depth, least, prepare).toArrow()
+
+
+def freeze_model(counts: DataFrame, depth: int, bits_of: Callable[[ContextTree], np.ndarray]) -> str:
+    """Turn counts into a table of code lengths in one task and give the file to all executors; returns its name there.
+
+    The model never passes through the driver's memory: the task writes it to the shared folder, and each
+    executor fetches the file once. A lost executor's successor fetches it again. The caller bounds the counts.
+    """
+    def build(table: pa.Table) -> pa.Table:
+        tree = ContextTree.build(table, depth)
+        scorer = tree.scorer(bits_of(tree))
+        arrays = [scorer.column.astype(np.int16), scorer.children, scorer.bits]
+        return pa.table({"part": ["column", "children", "bits"], "width": [1, scorer.children.shape[1], scorer.bits.shape[1]],
+                         "data": pa.array([x.tobytes() for x in arrays], pa.binary())})
+
+    spark = counts.sparkSession
+    nothing = spark.createDataFrame([(0, 0, 0)], counts.schema)  # a model of no text still has a root
+    model = counts.union(nothing).withColumn("model", F.lit(0)).groupBy("model").applyInArrow(build, "part string, width long, data binary")
+    file = kept(model.coalesce(1)).inputFiles()[0]
+    spark.sparkContext.addFile(file)
+    return file.rsplit("/", 1)[1]
+
+
+def frozen_scorer(name: str, depth: int) -> Scorer:
+    """The model of :func:`freeze_model`, inside a task."""
+    rows = {r["part"]: r for r in pq.read_table(SparkFiles.get(name)).to_pylist()}
+    column, children, bits = (np.frombuffer(rows[part]["data"], kind).reshape(-1, rows[part]["width"])
+                              for part, kind in (("column", np.int16), ("children", np.int32), ("bits", np.float32)))
+    return Scorer(depth, column.ravel(), children, bits[:, :, None])
 
 
 @dataclass

@@ -23,7 +23,9 @@ from stationframe.llm.components import connected_components, kept
 from stationframe.llm.exchange import by_shard, packed, shard_count, unpacked
 from stationframe.llm.text_hashing import flat_bytes, mix, phrase_hashes, pieces, word_hashes
 
-BITS = 256
+# Bits of the short sketches that go with each key; they tell similarity 0.7 from 0.8 for sets of up to 1000 shingles.
+BITS = 1024
+SHORT = [f"s{k}" for k in range(BITS // 64)]
 _BAND = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -75,11 +77,11 @@ def _describe(size: int):
         for batch in pieces(batches, "text"):
             sets, bounds = shingle_sets(batch.column("text"), size)
             sketches = [_parity(sets[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            short = np.concatenate([_folded(x, BITS // 8) for x in sketches]).view(np.int64).reshape(-1, 4)
+            short = np.concatenate([_folded(x, BITS // 8) for x in sketches]).view(np.int64).reshape(-1, len(SHORT))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(_digests(sets, bounds).view(np.int64)),
-                 *(pa.array(short[:, k].copy()) for k in range(4)), pa.array([x.tobytes() for x in sketches], pa.binary())],
-                ["doc_id", "n", "node", "s0", "s1", "s2", "s3", "sketch"])
+                 *(pa.array(short[:, k].copy()) for k in range(len(SHORT))), pa.array([x.tobytes() for x in sketches], pa.binary())],
+                ["doc_id", "n", "node", *SHORT, "sketch"])
     return describe
 
 
@@ -222,7 +224,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    described = kept(texts.mapInArrow(_describe(shingle_words), "doc_id long, n long, node long, s0 long, s1 long, s2 long, s3 long, sketch binary"))
+    described = kept(texts.mapInArrow(_describe(shingle_words), f"doc_id long, n long, node long, {' long, '.join(SHORT)} long, sketch binary"))
     nodes = kept(described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(described.drop("node"), "doc_id"))
     common = (texts.where("text is not null")
               .mapInArrow(_send(shingle_words, similarity, shard_count(spark)), "shard int, key binary, node binary, spare binary")
@@ -234,7 +236,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
 
     def likely(a: str, b: str):
         """Sizes and parity bits allow the similarity."""
-        differ = " + ".join(f"bit_count({a}.s{k} ^ {b}.s{k})" for k in range(4))
+        differ = " + ".join(f"bit_count({a}.{s} ^ {b}.{s})" for s in SHORT)
         return F.expr(f"least({a}.n, {b}.n) >= {similarity} * greatest({a}.n, {b}.n) - 1e-6 and "
                       f"{differ} <= ({a}.n + {b}.n) * {(1 - similarity) / (1 + similarity)} + 1e-6")
 

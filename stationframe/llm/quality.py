@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationframe.llm.components import kept
-from stationframe.llm.context_trees import ContextTree, Scorer, count_contexts, kneser_ney_bits
+from stationframe.llm.context_trees import context_counts, freeze_model, frozen_scorer, kneser_ney_bits
 from stationframe.llm.text_hashing import pieces
 
 
@@ -21,11 +21,10 @@ def text_perplexity(docs: DataFrame, trusted: DataFrame, depth: int = 4) -> Data
     ``depth`` bytes before, counted over all texts of ``trusted``. An empty or null
     text has 0 bytes and null bits.
     """
-    tree = ContextTree.build(count_contexts(trusted.select(F.lit(0).alias("group"), "text"), depth), depth)
-    model = docs.sparkSession.sparkContext.broadcast(vars(tree.scorer(kneser_ney_bits(tree))))
+    model = freeze_model(context_counts(trusted.select(F.lit(0).alias("group"), "text"), depth), depth, kneser_ney_bits)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(**model.value)
+        scorer = frozen_scorer(model, depth)
         for batch in pieces(batches, "text", 2_000_000):
             bits, size = scorer.lengths(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
