@@ -111,7 +111,7 @@ def repeated_stretches(docs: DataFrame, window: int = 20) -> DataFrame:
     """Stretches of word positions (doc_id, first, last) that start a repeat of ``window`` words.
 
     A position counts when the ``window`` words from it on also start at a smaller
-    (doc_id, position). Comparison is by 104 bits of hashes over whole texts. Texts
+    (doc_id, position). Comparison is by one 64-bit hash over whole texts. Texts
     that are null or shorter than the window have no position. A document's
     stretches can touch, and come from several groups.
     """
@@ -151,15 +151,16 @@ def _cut(window: int):
     return cut
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id`` and ``text`` of every document without passages that occur earlier, with ``n_words`` and ``n_removed``.
 
     Each word covered by a repeat of ``window`` words is removed with the white
     space behind it; the earliest occurrence stays, and repeats are judged on the
     input. A null text stays null and counts no word. Rows keep their number;
-    ``doc_id`` must be unique. Other columns are left out; join them by ``doc_id``.
+    ``doc_id`` must be unique. Of the other columns those in ``keep`` stay, which saves a join with the texts;
+    they may not be named like a column of the result, nor ``spans``.
     """
     spans = (repeated_stretches(docs, window).groupBy("doc_id")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
-            .mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long"))
+    schema = docs.select("doc_id", *keep, "text").schema.add("n_words", "long").add("n_removed", "long")
+    return docs.select("doc_id", *keep, "text").join(spans, "doc_id", "left").mapInArrow(_cut(window), schema)
