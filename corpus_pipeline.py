@@ -33,9 +33,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that occur earlier; those with nothing else left go."""
-    cut = remove_repeated_passages(docs).where("n_words = 0 or n_removed < n_words").select("doc_id", "text")
-    rest = docs.drop("text", "n_chars")
-    return rest.join(cut, "doc_id").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+    cut = remove_repeated_passages(docs, keep=others).where("n_words = 0 or n_removed < n_words")
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
