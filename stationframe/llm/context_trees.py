@@ -32,7 +32,7 @@ def _mask(depth: int) -> np.uint64:
     return np.uint64((1 << 8 * depth) - 1)
 
 
-def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def summed_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with the sum of their counts."""
     if not len(keys):
         return keys, counts
@@ -46,6 +46,14 @@ def _since_start(offsets: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
 
 
+def byte_sequences(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
+    """Each byte with the ``depth`` bytes before it in its text, the nearest in the second lowest place."""
+    since, key = _since_start(offsets), data.astype(np.uint64)
+    for k in range(1, depth + 1):
+        key[k:] |= np.where(since[k:] >= k, data[:-k], 0).astype(np.uint64) << np.uint64(8 * k)
+    return key
+
+
 def _send(depth: int, shards: int, prepare: Callable[[pa.Array], pa.Array] | None):
     """Counts of depth + 1 bytes, the last in the lowest byte, the text's group in the highest."""
     def packed_counts(found: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -60,18 +68,15 @@ def _send(depth: int, shards: int, prepare: Callable[[pa.Array], pa.Array] | Non
             if not len(data):
                 continue
             groups = batch.column("group").to_numpy(zero_copy_only=False).astype(np.uint64)
-            since = _since_start(offsets)
-            key = data.astype(np.uint64) | np.repeat(groups, np.diff(offsets)) << np.uint64(56)
-            for k in range(1, depth + 1):
-                key[k:] |= np.where(since[k:] >= k, data[:-k], 0).astype(np.uint64) << np.uint64(8 * k)
+            key = byte_sequences(data, offsets, depth) | np.repeat(groups, np.diff(offsets)) << np.uint64(56)
             held.append(np.unique(key, return_counts=True))
             more += len(held[-1][0])
             if more >= HELD_GRAMS:
-                held, more = [_sums(*(np.concatenate(x) for x in zip(*held)))], 0
+                held, more = [summed_counts(*(np.concatenate(x) for x in zip(*held)))], 0
                 if len(held[0][0]) >= HELD_GRAMS:
                     yield packed_counts(*held.pop())
                     held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        found, counts = _sums(*(np.concatenate(x) for x in zip(*held)))
+        found, counts = summed_counts(*(np.concatenate(x) for x in zip(*held)))
         if len(found):
             yield packed_counts(found, counts)
     return send
@@ -80,7 +85,7 @@ def _send(depth: int, shards: int, prepare: Callable[[pa.Array], pa.Array] | Non
 def _gather(depth: int, least: float):
     """Add up a shard's counts under the longest context that occurs often enough; the first two levels always stay."""
     def gather(table: pa.Table) -> pa.Table:
-        gram, n = _sums(unpacked(table, "gram", np.uint64), unpacked(table, "n", np.uint32).astype(np.int64))
+        gram, n = summed_counts(unpacked(table, "gram", np.uint64), unpacked(table, "n", np.uint32).astype(np.int64))
         group, level = gram >> np.uint64(56), np.full(len(gram), min(depth, 2))
         context = gram >> _BYTE & _mask(depth)
         for d in range(3, depth + 1):
@@ -90,7 +95,7 @@ def _gather(depth: int, least: float):
         parts = []
         for d in np.unique(level):
             own = level == d
-            keys, counts = _sums((context[own] & masks[d]) << _BYTE | gram[own] & np.uint64(255) | group[own] << np.uint64(56), n[own])
+            keys, counts = summed_counts((context[own] & masks[d]) << _BYTE | gram[own] & np.uint64(255) | group[own] << np.uint64(56), n[own])
             parts.append(pa.table({"depth": np.full(len(keys), d, np.int32), "gram": keys.view(np.int64), "n": counts}))
         return pa.concat_tables(parts)
     return gather
@@ -285,87 +290,3 @@ def kneser_ney_bits(tree: ContextTree) -> np.ndarray:
         p[own] = (count - taken) / np.maximum(all_count, 1) + left * below
     p[:, -1] /= tree.unseen
     return -np.log2(np.maximum(p, 1e-30))[:, :, None]
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """For x of 0.5 and more: Stirling's series after eight steps of the recurrence."""
-    steps = np.ones_like(x)
-    for k in range(8):
-        steps *= x + k
-    y = x + 8
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(steps)
-
-
-def _heap(counts: np.ndarray, width: int) -> np.ndarray:
-    """Sums over the inner nodes of a binary tree whose leaves are the columns."""
-    heap = np.zeros((len(counts), 2 * width))
-    heap[:, width:width + counts.shape[1]] = counts
-    for k in range(width - 1, 0, -1):
-        heap[:, k] = heap[:, 2 * k] + heap[:, 2 * k + 1]
-    return heap
-
-
-def _estimates(heap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Krichevsky-Trofimov estimators of each binary node: log probability of its counts, and of a one next."""
-    zeros, ones = heap[:, 0::2], heap[:, 1::2]
-    zeros, ones = zeros.copy(), ones.copy()
-    zeros[:, 0] = ones[:, 0] = 0
-    block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return block, (ones + 0.5) / (zeros + ones + 1)
-
-
-def _heap_bits(one: np.ndarray, columns: int) -> np.ndarray:
-    """Code length of each column from the probabilities of a one along its path."""
-    width = one.shape[1]
-    bits = np.zeros((len(one), 2 * width))
-    for k in range(1, width):
-        bits[:, 2 * k] = bits[:, k] - np.log2(1 - one[:, k])
-        bits[:, 2 * k + 1] = bits[:, k] - np.log2(one[:, k])
-    return bits[:, width:width + columns]
-
-
-def tree_weighting_bits(tree: ContextTree, block: int = 8192) -> np.ndarray:
-    """Context-tree weighting of binary-decomposed bytes, after all counts are in.
-
-    Every binary decision has its own tree of contexts. A context predicts with its
-    own estimator or leaves it to the longer contexts, each with half the prior
-    weight; the counts turn that into weights for all lengths. Rare longer contexts
-    that the tree holds in sum act as one more child of their parent.
-    """
-    total, rest, parents = tree.total[0], tree.rest[0], tree.parents
-    columns = total.shape[1]
-    width = 1 << int(np.ceil(np.log2(columns)))
-    last = tree.bounds[tree.depth]
-    below = np.zeros((last, width))
-    share = np.zeros((last, width), np.float32)
-
-    def blocks(d: int):
-        own = tree.level(d)
-        return (slice(a, min(a + block, own.stop)) for a in range(own.start, own.stop, block))
-
-    for d in range(tree.depth, -1, -1):
-        for own in blocks(d):
-            log_own, _ = _estimates(_heap(total[own], width))
-            if d < tree.depth:
-                log_rest, _ = _estimates(_heap(rest[own], width))
-                longer = below[own] + log_rest
-                weighted = np.logaddexp(log_own, longer)
-                share[own] = np.exp(log_own - weighted)
-                log_own = weighted - np.log(2)
-            if d:
-                np.add.at(below, parents[own], log_own)
-    del below
-    bits = np.zeros((len(total), columns, 1), np.float32)
-    said, left = np.zeros((last, width), np.float32), np.ones((last, width), np.float32)
-    for d in range(tree.depth + 1):
-        for own in blocks(d):
-            so_far, open_ = (said[parents[own]], left[parents[own]]) if d else (0.0, 1.0)
-            _, one = _estimates(_heap(total[own], width))
-            if d < tree.depth:
-                said[own] = so_far + open_ * share[own] * one
-                left[own] = open_ * (1 - share[own])
-                _, one = _estimates(_heap(rest[own], width))
-                so_far, open_ = said[own], left[own]
-            bits[own, :, 0] = _heap_bits(np.clip(so_far + open_ * one, 1e-9, 1 - 1e-9), columns)
-    bits[:, -1] += np.log2(tree.unseen)
-    return bits

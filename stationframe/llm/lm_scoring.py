@@ -11,18 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationframe.llm.components import kept
-from stationframe.llm.context_trees import ContextTree, Scorer, count_contexts, tree_weighting_bits
-from stationframe.llm.exchange import by_shard, packed, shard_count
-from stationframe.llm.text_hashing import flat_bytes, pieces, word_hashes
+from stationframe.llm.context_trees import HELD_GRAMS, byte_sequences, summed_counts
+from stationframe.llm.exchange import by_shard, packed, shard_count, unpacked
+from stationframe.llm.text_hashing import flat_bytes, mix, pieces, word_hashes
+from stationframe.llm.tree_weighting import TOP, Levels, code_lengths, decisions, shard_key, weigh
 
 BLOCK_WORDS = 500_000
+BLOCK_BYTES = 8_000_000
+PIECE = 1_000_000
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 _TOTALS = -1
 _PARTS = "block long, shard int, a binary, b binary, c binary"
 
 
-def _tokens(texts: pa.Array) -> pa.Array:
+def _tokens(text: str | None) -> bytes:
     """Lower-cased words with a space behind each, then a line break as the end."""
-    return pa.array([b" ".join([*x.lower().split(), b"\n"]) for x in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()], pa.large_binary())
+    words = (text or "").encode().translate(_PLAIN)
+    while b"  " in words:
+        words = words.replace(b"  ", b" ")
+    words = words.strip(b" ")
+    return words + b" \n" if words else b"\n"
 
 
 def _blocks(shards: int):
@@ -123,28 +131,126 @@ def score_by_frequency(docs: DataFrame, learn_from: Column) -> DataFrame:
                          (F.col("logs") + float(np.log10(ends + 0.5)) - tokens * float(np.log10(total + 0.5 * (kinds + 1)))).alias("base_score"))
 
 
-def score_by_contexts(docs: DataFrame, learn_from: Column, depth: int = 5, share: float = 2e-6) -> DataFrame:
+def _text_pieces(blocks: int, depth: int):
+    """Deal out the tokens of all texts to blocks, long ones in pieces that repeat ``skip`` bytes of the piece before."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 36
+        for batch in pieces(batches, "text"):
+            found = []
+            for doc, learned, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "learned", "text"))):
+                text = _tokens(text)
+                found += [((doc or 0) + at, row, doc, learned, min(at, depth), text[max(at - depth, 0):at + PIECE]) for at in range(0, len(text), PIECE)]
+                row += 1
+            keys, rows, docs, learned, skip, texts = zip(*found)
+            block = mix(np.array(keys, np.int64).view(np.uint64)) % np.uint64(blocks)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block.astype(np.int64)), pa.array(rows, pa.int64()), pa.array(docs, pa.int64()), pa.array(learned, pa.bool_()),
+                 pa.array(skip, pa.int32()), pa.array(texts, pa.binary())], ["block", "row", "doc_id", "learned", "skip", "text"])
+    return deal
+
+
+def _sequences(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Per slice of pieces: each byte with those before it, and the piece it belongs to."""
+    for batch in pieces(batches, "text", 2_000_000):
+        data, offsets = flat_bytes(batch.column("text"))
+        sizes, skip = np.diff(offsets), batch.column("skip").to_numpy()
+        own = np.repeat(np.arange(len(sizes)), sizes)
+        new = np.arange(len(data)) - offsets[own] >= skip[own]
+        yield batch, byte_sequences(data, offsets, depth)[new], own[new]
+
+
+def _lessons(depth: int, shards: int):
+    """How often each byte follows which others, added up within a task as far as memory allows."""
+    def sent(held: list) -> pa.RecordBatch:
+        gram, n = summed_counts(*(np.concatenate(x) for x in zip(*held)))
+        order, bounds = by_shard(shard_key(gram), shards)
+        return packed(shards, bounds, {"gram": (gram[order], None), "n": (n[order], None)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, gram, _ in _sequences(batches, depth):
+            held.append(np.unique(gram, return_counts=True))
+            size += len(held[-1][0])
+            if size >= HELD_GRAMS:
+                held = [summed_counts(*(np.concatenate(x) for x in zip(*held)))]
+                size = 0
+                if len(held[0][0]) >= HELD_GRAMS:
+                    yield sent(held)
+                    held = []
+        if held:
+            yield sent(held)
+    return count
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    gram, n = summed_counts(unpacked(table, "gram", np.uint64), unpacked(table, "n", np.int64))
+    return pa.table({"shard": table.column("shard").slice(0, 1).cast(pa.int32()), "gram": pa.array([gram.tobytes()], pa.binary()), "n": pa.array([n.tobytes()], pa.binary())})
+
+
+def _shard_trees(table: pa.Table | pa.RecordBatch, depth: int) -> tuple[Levels, tuple]:
+    return weigh(*decisions(unpacked(table, "gram", np.uint64), unpacked(table, "n", np.int64)), None, depth, TOP + 1)
+
+
+def _top_levels(lessons: DataFrame, depth: int) -> Levels:
+    """The contexts of at most two bytes, weighed against all longer ones."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                keys, *rest = _shard_trees(batch.slice(k, 1), depth)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *map(pa.array, rest)], ["key", "zeros", "ones", "longer"])
+
+    top = (lessons.mapInArrow(sums, "key long, zeros double, ones double, longer double")
+           .groupBy("key").agg(F.sum("zeros"), F.sum("ones"), F.sum("longer")).orderBy("key").toArrow())
+    keys, *rest = (c.to_numpy() for c in top.columns)
+    return weigh(keys.view(np.uint64), *rest, TOP, 0)[0]
+
+
+def score_by_contexts(docs: DataFrame, learn_from: Column, depth: int = 5) -> DataFrame:
     """``doc_id``, ``score`` and ``bits_per_byte`` of every document under a context-tree weighting model.
 
     The model predicts the bytes of the same tokens, each word with a space behind it, from up to
-    ``depth`` bytes before. It learns from all bytes of the documents where
-    ``learn_from`` holds. Contexts of three bytes and more that make up less than ``share`` of
-    them are counted with their parent's other rare ones, so the tree has at most 1 / share
-    contexts of each length, however large the corpus. ``score`` is the log10
-    probability of the whole text.
+    ``depth`` (3 to 6) bytes before. It learns from all bytes of the documents where
+    ``learn_from`` holds and keeps every context that occurs there. Its trees stay in shards: blocks of documents ask
+    the shards for the code lengths of their distinct byte sequences. ``score`` is the log10
+    probability of the whole text. A null text has only its end; repeated rows are scored each.
     """
     spark = docs.sparkSession
-    lessons = docs.where(learn_from)
-    size = lessons.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    lessons = lessons.select(F.lit(0).alias("group"), F.coalesce("text", F.lit("")).alias("text"))
-    tree = ContextTree.build(count_contexts(lessons, depth, size * share, _tokens), depth)
-    model = spark.sparkContext.broadcast(vars(tree.scorer(tree_weighting_bits(tree))))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(**model.value)
-        for batch in pieces(batches, "text", 2_000_000):
-            bits, length = scorer.lengths(_tokens(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(-bits[:, 0] * np.log10(2)), pa.array(bits[:, 0] / length)],
-                                             ["doc_id", "score", "bits_per_byte"])
-
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, bits_per_byte double")
+    shards = shard_count(spark)
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    texts = (docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("learned"))
+             .mapInArrow(_text_pieces(1 + size // BLOCK_BYTES, depth), "block long, row long, doc_id long, learned boolean, skip int, text binary"))
+    lessons = kept(texts.where("learned").select("skip", "text").mapInArrow(_lessons(depth, shards), "shard int, gram binary, n binary")
+                   .groupBy("shard").applyInArrow(_add_up, "shard int, gram binary, n binary"))
+    top = spark.sparkContext.broadcast(_top_levels(lessons, depth))
+
+    def distinct(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        gram = np.unique(np.concatenate([np.unique(x) for _, x, _ in _sequences(table.to_batches(), depth)]))
+        return gram, *by_shard(shard_key(gram), shards)
+
+    def ask(table: pa.Table) -> pa.Table:
+        gram, order, bounds = distinct(table)
+        asked = pa.Table.from_batches([packed(shards, bounds, {"gram": (gram[order], None)})])
+        return asked.append_column("block", pa.array([table.column("block")[0].as_py()] * len(asked), pa.int64()))
+
+    def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
+        ends = np.cumsum([len(x.as_buffer()) // 8 for x in asked.column("gram")])[:-1] if len(asked) else []
+        gram, own = np.unique(unpacked(asked, "gram", np.uint64), return_inverse=True)
+        bits = code_lengths(gram, [*top.value, *_shard_trees(learned, depth)[0]]).astype(np.float32)[own]
+        told = [x.tobytes() for x in np.split(bits, ends)] if len(asked) else []
+        return pa.table({"block": asked.column("block"), "shard": asked.column("shard"), "bits": pa.array(told, pa.binary())})
+
+    def sum_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        gram, order, _ = distinct(table)
+        bits = np.empty(len(gram), np.float32)
+        bits[order] = unpacked(answers.sort_by("shard"), "bits", np.float32)
+        parts = []
+        for batch, found, own in _sequences(table.to_batches(), depth):
+            parts.append(pa.table({"row": batch.column("row"), "doc_id": batch.column("doc_id"), "size": np.bincount(own, minlength=len(batch)),
+                                   "bits": np.bincount(own, weights=bits[np.searchsorted(gram, found)], minlength=len(batch))}))
+        return pa.concat_tables(parts)
+
+    asked = texts.groupBy("block").applyInArrow(ask, "shard int, gram binary, block long")
+    answers = asked.groupBy("shard").cogroup(lessons.groupBy("shard")).applyInArrow(answer, "block long, shard int, bits binary")
+    summed = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(sum_up, "row long, doc_id long, size long, bits double")
+    return (summed.groupBy("row", "doc_id").agg(F.sum("size").alias("size"), F.sum("bits").alias("bits"))
+            .select("doc_id", (-F.col("bits") * float(np.log10(2))).alias("score"), (F.col("bits") / F.col("size")).alias("bits_per_byte")))

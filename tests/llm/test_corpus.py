@@ -1,6 +1,7 @@
 """The corpus operators against plain Python versions on small tables made up for the tests."""
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -116,14 +117,71 @@ def test_word_scores_match_a_plain_count_and_contexts_do_better(docs, texts):
     assert len(bits) == len(texts) and 0 < np.median(bits) < math.log2(10)
 
 
+def _plain_tree_weighting(lessons: list[bytes], text: bytes, depth: int) -> float:
+    """log10 probability of a text, by recursion over one tree of contexts for each binary decision."""
+    counts = collections.defaultdict(lambda: [0, 0])
+    longer = collections.defaultdict(set)
+
+    def steps(data):
+        for i, byte in enumerate(data):
+            before = (bytes(depth) + data[:i])[-depth:]
+            for k in range(8):
+                yield before, (1 << k) | (byte >> (8 - k)), byte >> (7 - k) & 1
+
+    for before, node, bit in (x for data in lessons for x in steps(data)):
+        for d in range(depth + 1):
+            counts[before[depth - d:], node][bit] += 1
+            if d < depth:
+                longer[before[depth - d:], node].add(before[depth - d - 1:])
+
+    def estimate(a, b):
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(context, node):
+        own = estimate(*counts[context, node])
+        if len(context) == depth:
+            return own
+        return float(np.logaddexp(own, sum(weighted(c, node) for c in longer[context, node]))) - math.log(2)
+
+    def one(before, node, d):
+        context = before[depth - d:]
+        if (context, node) not in counts:
+            return 0.5
+        zeros, ones = counts[context, node]
+        own = (ones + 0.5) / (zeros + ones + 1)
+        if d == depth:
+            return own
+        share = math.exp(estimate(zeros, ones) - math.log(2) - weighted(context, node))
+        return share * own + (1 - share) * one(before, node, d + 1)
+
+    return sum(math.log10(p if bit else 1 - p) for before, node, bit in steps(text) for p in [one(before, node, 0)])
+
+
+def test_context_scores_equal_plain_tree_weighting(spark, monkeypatch):
+    from stationframe.llm import lm_scoring
+    monkeypatch.setattr(lm_scoring, "PIECE", 7)  # most texts are cut into several pieces
+    texts = ["Abracadabra  abra", "cadabra\tabra", None, "", " \n", "bra\u00e5 cad", "abra abra abra", "unseen words", "cadabra\tabra"]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)] + [(4, "abra", "twice")], "doc_id long, text string, row string")
+    found = collections.defaultdict(list)
+    for r in score_by_contexts(docs, F.col("doc_id") < 6, depth=4).collect():
+        found[r["doc_id"]].append(r["score"])
+    tokens = {k: b"".join(w.encode() + b" " for w in WORD.findall(lowered(t))) + b"\n" for k, t in enumerate([*texts, "abra"])}
+    lessons = [tokens[k] for k in (0, 1, 2, 3, 4, 5, len(texts))]
+    assert len(found) == len(texts)
+    for k in range(len(texts)):
+        wanted = [_plain_tree_weighting(lessons, tokens[k], 4)] + [_plain_tree_weighting(lessons, tokens[len(texts)], 4)] * (k == 4)
+        assert sorted(found[k]) == pytest.approx(sorted(wanted), rel=1e-5)
+
+
 def test_context_scores_of_all_next_bytes_sum_to_one(spark):
     import pyarrow as pa
 
-    from stationframe.llm.context_trees import ContextTree, count_contexts, kneser_ney_bits, partial_matching_bits, tree_weighting_bits
+    from stationframe.llm.context_trees import ContextTree, count_contexts, kneser_ney_bits, partial_matching_bits
     lessons = spark.createDataFrame([(0, "abracadabra abra"), (0, "cadabra")], "group int, text string")
     for least in (0, 3):
         tree = ContextTree.build(count_contexts(lessons, 4, least), 4)
-        for kind in (kneser_ney_bits, partial_matching_bits, tree_weighting_bits):
+        for kind in (kneser_ney_bits, partial_matching_bits):
             scorer = tree.scorer(kind(tree))
             texts = pa.array([b"abr" + bytes([k]) for k in range(256)] + [b"abr"], pa.binary())
             bits = scorer.lengths(texts)[0][:, 0]
