@@ -17,7 +17,7 @@ from stationframe.llm.text_hashing import flat_bytes, mix, pieces, word_hashes
 from stationframe.llm.tree_weighting import TOP, Levels, code_lengths, decisions, shard_key, weigh
 
 BLOCK_WORDS = 500_000
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 12_000_000
 PIECE = 1_000_000
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 _TOTALS = -1
@@ -159,12 +159,23 @@ def _sequences(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[
         yield batch, byte_sequences(data, offsets, depth)[new], own[new]
 
 
+def _folded(sent: pa.RecordBatch) -> pa.RecordBatch:
+    """Store sorted sequences byte place by byte place, which a shuffle compresses to less than half."""
+    planes = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 8).T).tobytes() for x in sent.column("gram")]
+    return sent.set_column(sent.schema.get_field_index("gram"), "gram", pa.array(planes, pa.binary()))
+
+
+def _unfolded(table: pa.Table) -> list[np.ndarray]:
+    """The sequences of each row of :func:`_folded`."""
+    return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for x in table.column("gram")]
+
+
 def _lessons(depth: int, shards: int):
     """How often each byte follows which others, added up within a task as far as memory allows."""
     def sent(held: list) -> pa.RecordBatch:
         gram, n = summed_counts(*(np.concatenate(x) for x in zip(*held)))
         order, bounds = by_shard(shard_key(gram), shards)
-        return packed(shards, bounds, {"gram": (gram[order], None), "n": (n[order], None)})
+        return _folded(packed(shards, bounds, {"gram": (gram[order], None), "n": (n[order], None)}))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -183,7 +194,7 @@ def _lessons(depth: int, shards: int):
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    gram, n = summed_counts(unpacked(table, "gram", np.uint64), unpacked(table, "n", np.int64))
+    gram, n = summed_counts(np.concatenate(_unfolded(table)), unpacked(table, "n", np.int64))
     return pa.table({"shard": table.column("shard").slice(0, 1).cast(pa.int32()), "gram": pa.array([gram.tobytes()], pa.binary()), "n": pa.array([n.tobytes()], pa.binary())})
 
 
@@ -223,30 +234,31 @@ def score_by_contexts(docs: DataFrame, learn_from: Column, depth: int = 5) -> Da
                    .groupBy("shard").applyInArrow(_add_up, "shard int, gram binary, n binary"))
     top = spark.sparkContext.broadcast(_top_levels(lessons, depth))
 
-    def distinct(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        gram = np.unique(np.concatenate([np.unique(x) for _, x, _ in _sequences(table.to_batches(), depth)]))
-        return gram, *by_shard(shard_key(gram), shards)
-
     def ask(table: pa.Table) -> pa.Table:
-        gram, order, bounds = distinct(table)
-        asked = pa.Table.from_batches([packed(shards, bounds, {"gram": (gram[order], None)})])
+        gram = np.unique(np.concatenate([np.unique(x) for _, x, _ in _sequences(table.to_batches(), depth)]))
+        order, bounds = by_shard(shard_key(gram), shards)
+        asked = pa.Table.from_batches([_folded(packed(shards, bounds, {"gram": (gram[order], None)}))])
         return asked.append_column("block", pa.array([table.column("block")[0].as_py()] * len(asked), pa.int64()))
 
     def answer(asked: pa.Table, learned: pa.Table) -> pa.Table:
-        ends = np.cumsum([len(x.as_buffer()) // 8 for x in asked.column("gram")])[:-1] if len(asked) else []
-        gram, own = np.unique(unpacked(asked, "gram", np.uint64), return_inverse=True)
-        bits = code_lengths(gram, [*top.value, *_shard_trees(learned, depth)[0]]).astype(np.float32)[own]
-        told = [x.tobytes() for x in np.split(bits, ends)] if len(asked) else []
+        parts = _unfolded(asked)
+        gram = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]))
+        bits = code_lengths(gram, [*top.value, *_shard_trees(learned, depth)[0]]).astype(np.float32)
+        told = [bits[np.searchsorted(gram, x)].tobytes() for x in parts]
         return pa.table({"block": asked.column("block"), "shard": asked.column("shard"), "bits": pa.array(told, pa.binary())})
 
     def sum_up(table: pa.Table, answers: pa.Table) -> pa.Table:
-        gram, order, _ = distinct(table)
+        held = []
+        for batch, found, own in _sequences(table.to_batches(), depth):
+            kinds, which = np.unique(found, return_inverse=True)
+            held.append((batch.select(["row", "doc_id"]), kinds, which.astype(np.int32), np.bincount(own, minlength=len(batch))))
+        gram = np.unique(np.concatenate([x[1] for x in held]))
         bits = np.empty(len(gram), np.float32)
-        bits[order] = unpacked(answers.sort_by("shard"), "bits", np.float32)
+        bits[by_shard(shard_key(gram), shards)[0]] = unpacked(answers.sort_by("shard"), "bits", np.float32)
         parts = []
-        for batch, found, own in _sequences(table.to_batches(), depth):
-            parts.append(pa.table({"row": batch.column("row"), "doc_id": batch.column("doc_id"), "size": np.bincount(own, minlength=len(batch)),
-                                   "bits": np.bincount(own, weights=bits[np.searchsorted(gram, found)], minlength=len(batch))}))
+        for batch, kinds, which, sizes in held:  # every piece has a byte of its own
+            sums = np.add.reduceat(bits[np.searchsorted(gram, kinds)][which], np.cumsum(sizes) - sizes, dtype=np.float64)
+            parts.append(pa.table({"row": batch.column("row"), "doc_id": batch.column("doc_id"), "size": sizes, "bits": sums}))
         return pa.concat_tables(parts)
 
     asked = texts.groupBy("block").applyInArrow(ask, "shard int, gram binary, block long")
