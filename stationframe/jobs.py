@@ -466,6 +466,11 @@ def station_series_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return neighbour_series.station_series_breaks(_temp(spark, folder), _stations(spark, folder))
 
 
+def temperature_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature readings beside their neighbours' of the same hour, those that disagree marked as suspect."""
+    return neighbour_series.temperature_neighbour_check(_temp(spark, folder), _stations(spark, folder))
+
+
 def overlapping_warm_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Warm spells of neighbouring stations that share days."""
     return heat.overlapping_warm_spells(_temp(spark, folder), _stations(spark, folder))

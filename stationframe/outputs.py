@@ -49,6 +49,7 @@ TABLE_LAYOUT = {
     "station_daily_extremes": ["year"],
     "clean_station_registry": [],
     "value_range_outliers": ["source"],
+    "temperature_neighbour_check": ["suspect"],
     "kernel_forecast_batch": [],
     "upsert_temperature_readings": ["year"],
     "upsert_precipitation_readings": ["year"],

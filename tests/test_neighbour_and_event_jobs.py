@@ -166,3 +166,13 @@ def test_infinite_readings_do_not_end_a_job(spark, value):
     assert [r.n_readings for r in climate.monthly_exceedances(temp, threshold=-1).collect()] == [2 + hot]
     assert [r.n_stations for r in climate.monthly_stations_at_least(temp).collect()] == [1]
     assert {(r.bin, r.n_readings) for r in climate.temperature_histogram(temp).collect()} == {(None, 1), (10, 1), (11, 1)}
+
+
+def test_reading_against_its_neighbours(spark):
+    places = stations(spark, [(str(k), 58.0, 10.0 + k / 10) for k in range(1, 6)])
+    # Station 5 is always 15 degrees warmer; station 1 once reads 24 degrees too much.
+    lines = [f"{k};2010-07-{d:02};12:{k}0:00;{10 + d + 15 * (k == 5) + 24 * (k == 1 and d == 4)}" for k in range(1, 6) for d in range(1, 9)]
+    lines += ["2;2010-07-20;12:00:00;40", "9;2010-07-04;12:00:00;40"]
+    rows = neighbour_series.temperature_neighbour_check(readings(spark, "\n".join(lines)), places).collect()
+    assert len(rows) == 40 and {r.n_neighbours for r in rows} == {4}
+    assert [(r.station, r.obs_date.day) for r in rows if r.suspect] == [("1", 4)]

@@ -90,6 +90,7 @@ SCHEMAS = {
     "rain_or_snow": "station string, obs_date date, obs_time string, value double, temperature double, temperature_at timestamp_ntz, snow boolean",
     "gap_filled_daily_temperature": "station string, obs_date date, value double, observed boolean, n_neighbours int",
     "station_series_breaks": "station string, n_years bigint, break_year int, statistic double, shift double",
+    "temperature_neighbour_check": "station string, obs_date date, obs_time string, value double, n_neighbours int, difference double, suspect boolean",
     "overlapping_warm_spells": "station_a string, start_a date, station_b string, start_b date, overlap_start date, overlap_end date, n_days int",
     "heat_events": "first_station string, start_date date, end_date date, stations array<string>, n_spells bigint, station_days bigint",
     "learned_temperature_model": "station string, obs_date date, obs_time string, value double, prediction double",
