@@ -33,6 +33,15 @@ def _tokens(text: str | None) -> bytes:
     return words + b" \n" if words else b"\n"
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers stored byte place by byte place, which compresses sorted or small ones to less than half."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_planes(held: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(held, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _blocks(shards: int):
     """Describe blocks of documents: a row of which document has which word how often, and one per shard of the words."""
     def described(seq: int, held: list) -> Iterator[pa.RecordBatch]:
@@ -52,10 +61,10 @@ def _blocks(shards: int):
         first = np.append(True, pair[1:] != pair[:-1])
         since = np.arange(len(pair)) - np.repeat(np.flatnonzero(first[:len(pair)]), np.diff(np.append(np.flatnonzero(first[:len(pair)]), len(pair))))
         times = np.minimum(times - 255 * since, 255)
-        info = np.stack([docs, sizes, np.bincount(pair // max(len(word), 1), minlength=len(docs))]).astype(np.int64)
+        info = np.stack([docs, sizes]).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array([block]), pa.array([_TOTALS], pa.int32()), pa.array([info.tobytes()]),
-             pa.array([(pair % max(len(word), 1)).astype(np.uint32).tobytes()]), pa.array([times.astype(np.uint8).tobytes()])],
+             pa.array([_planes(np.diff(pair, prepend=0))]), pa.array([times.astype(np.uint8).tobytes()])],
             ["block", "shard", "a", "b", "c"])
         sent = packed(shards, bounds, {"a": (word[order], None), "b": (train[order], None)})
         yield pa.RecordBatch.from_arrays(
@@ -97,10 +106,9 @@ def _sum_up(table: pa.Table) -> pa.Table:
     own = int(np.flatnonzero(shard == _TOTALS)[0])
     answers = [table.column("a")[int(k)].as_buffer() for k in np.argsort(shard) if k != own]
     counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in answers)])
-    docs, sizes, pairs = np.frombuffer(table.column("a")[own].as_buffer(), np.int64).reshape(3, -1)
-    word = np.frombuffer(table.column("b")[own].as_buffer(), np.uint32)
+    docs, sizes = np.frombuffer(table.column("a")[own].as_buffer(), np.int64).reshape(2, -1)
+    doc, word = np.divmod(np.cumsum(_from_planes(table.column("b")[own].as_buffer()).view(np.int64)), max(len(counts), 1))
     times = np.frombuffer(table.column("c")[own].as_buffer(), np.uint8)
-    doc = np.repeat(np.arange(len(docs)), pairs)
     seen = counts[word]
     return pa.table({"doc_id": docs, "words": sizes,
                      "known_words": np.bincount(doc, weights=times * (seen > 0), minlength=len(docs)).astype(np.int64),
@@ -160,14 +168,13 @@ def _sequences(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[
 
 
 def _folded(sent: pa.RecordBatch) -> pa.RecordBatch:
-    """Store sorted sequences byte place by byte place, which a shuffle compresses to less than half."""
-    planes = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 8).T).tobytes() for x in sent.column("gram")]
+    planes = [_planes(np.frombuffer(x.as_buffer(), np.uint64)) for x in sent.column("gram")]
     return sent.set_column(sent.schema.get_field_index("gram"), "gram", pa.array(planes, pa.binary()))
 
 
 def _unfolded(table: pa.Table) -> list[np.ndarray]:
     """The sequences of each row of :func:`_folded`."""
-    return [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for x in table.column("gram")]
+    return [_from_planes(x.as_buffer()) for x in table.column("gram")]
 
 
 def _lessons(depth: int, shards: int):
