@@ -20,9 +20,9 @@ weights factor instead, so the sums are built in exact reductions:
    sum(w_sum * v) = sum_h [sum_s kd * V + kh * V_h + Gv_h], and
    sum(w_prod * v) = sum_h kh * sum_s kd * Gv.
 
-Step 1 pairs each reading with the dates after it, which suits a few dates
-named by parameters. Jobs that answer requests, whose dates can be any number,
-read the same sums from running totals over the years instead.
+Step 1 pairs each reading with the dates after it, which suits a single date
+named by a parameter. Jobs with several dates read the same sums from running
+totals over the years instead, where a date takes one row per day of the year.
 """
 
 from __future__ import annotations
@@ -73,14 +73,15 @@ def direct_sums(readings: DataFrame, dates: DataFrame, season: str = "calendar")
     return _season_sums(pairs.withColumn("n", F.lit(1)), "n", "value", season)
 
 
-def running_history(temp: DataFrame) -> DataFrame:
+def running_history(temp: DataFrame, before=None) -> DataFrame:
     """The history per (station, obs_date, obs_hour) with count and value sum, and
     the running totals of the same day of year up to then: ``cum_n``, ``cum_v``
-    and the next year that has this day (``next_y``)."""
+    and the next year that has this day (``next_y``). ``before`` may leave out later readings.
+
+    Readings are summed where they lie, so a station that reports every second sends on one row an hour."""
     day = ["station", "obs_hour", "doy"]
     w = Window.partitionBy(*day).orderBy("obs_date")
-    return (history_readings(temp).withColumn("doy", F.dayofyear("obs_date"))
-            .repartition(*day)  # serves the aggregate and the window
+    return (history_readings(temp, before).withColumn("doy", F.dayofyear("obs_date"))
             .groupBy(*day, "obs_date").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value"))
             .select("station", "obs_date", "obs_hour", "n", "sum_value", F.sum("n").over(w).alias("cum_n"),
                     F.sum("sum_value").over(w).alias("cum_v"), F.lead(F.year("obs_date")).over(w).alias("next_y")))

@@ -119,7 +119,7 @@ def kernel_forecast_days(temp: DataFrame, stations: DataFrame, first=dt.date(201
         F.col("id").alias("place"), F.lit(float(lat)).alias("lat"), F.lit(float(lon)).alias("lon"),
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("target_date"),
         F.lit(float(h_km)).alias("h_km"), F.lit(float(h_days)).alias("h_days"))
-    preds = forecast(temp, stations, places, [(h, h_hours) for h in _hours(hours)], before=last)
+    preds = forecast(temp, stations, places, [(h, h_hours) for h in _hours(hours)], history=running_history(temp, last))
     return (preds.join(places.select("place", "target_date"), "place")
             .select("target_date", "target_hour", "pred_sum", "pred_product"))
 
@@ -189,7 +189,7 @@ def bandwidth_grid_search(temp: DataFrame, stations: DataFrame, first=dt.date(20
                       F.col("obs_date").alias("target_date"), "bw.h_km", "bw.h_days"))
     days = [first + dt.timedelta(k) for k in range((last - first).days + 1)]
     preds = forecast(temp, stations, places, [(h, c) for h in range(24) for c in grid_hours],
-                     _dates(temp.sparkSession, days, grid_days), before=last)
+                     _dates(temp.sparkSession, days, grid_days), history=running_history(temp, last))
     preds = preds.select("place.*", "target_hour", "h_hours", "pred_sum", "pred_product")
     scored = tests.join(preds.withColumnRenamed("target_hour", "obs_hour"), ["station", "obs_date", "obs_hour"])
     err_p = F.abs(F.col("pred_product") - F.col("value"))

@@ -17,10 +17,10 @@ PLANNED = ["yearly_extremes", "yearly_max_stations", "monthly_reading_counts", "
            "load_temperature_lines", "landed_file_manifest", "approx_station_median_temperature"]
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -89,6 +89,22 @@ def test_forecasts_beside_readings_add_scans_of_the_test_days_only(spark, folder
     assert executed_scans(df, "temperature_readings") <= 3
 
 
+@pytest.mark.parametrize("name", ["kernel_forecast_batch", "kernel_forecast_days", "bandwidth_grid_search"])
+def test_forecasts_sum_readings_before_moving_or_pairing_them(spark, folder, name):
+    lines = plan_text(getattr(jobs, name)(spark, folder), "simple").splitlines()
+    depth = [re.search(r"[A-Za-z]|$", line).start() for line in lines]
+    scans = [k for k, line in enumerate(lines) if "FileScan" in line and "value#" in line.split("Batched")[0]]
+    assert scans
+    for scan in scans:
+        above, at = [], scan
+        for k in range(scan - 1, -1, -1):
+            if depth[k] < depth[at]:
+                above.append(lines[k])
+                at = k
+        moved = next(k for k, line in enumerate(above) if "Exchange" in line or "Join" in line)
+        assert any("HashAggregate" in line for line in above[:moved]), above[moved]
+
+
 @pytest.mark.parametrize("name", ["kernel_forecast", "kernel_forecast_batch", "kernel_forecast_days", "kernel_forecast_map",
                                   "kernel_forecast_backtest", "bandwidth_grid_search"])
 def test_building_a_forecast_runs_nothing(spark, folder, name):
