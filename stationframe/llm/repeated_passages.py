@@ -6,6 +6,9 @@ so that equal beginnings always meet in one group. Within a group suffixes that
 share their first ``window`` words hang under one inner node of the suffix tree
 at that depth; all of its leaves but the earliest are repeats. Repeats that
 follow each other add up to whole repeated passages.
+
+A task settles the repeats among its own texts before it sends anything, so a passage
+that stands in a large share of all documents reaches its group once per few megabytes of text.
 """
 
 from __future__ import annotations
@@ -34,12 +37,20 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return low
 
 
+def _stretches(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Document, first and last of each stretch of successive positions, which come in order."""
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
+    last = np.append(new[1:], True)[:len(doc)]
+    return np.stack([doc[new], start[new], start[last]]).astype(np.int64)
+
+
 def _suffixes(window: int, shards: int):
     phrase = max(1, window // 2)
-    schema = "shard int, anchor binary, doc binary, start binary, length binary, low binary, high binary"
+    schema = "shard int, anchor binary, doc binary, start binary, length binary, low binary, high binary, repeats binary"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for seq, batch in enumerate(pieces(batches, "text")):
             words, first = word_hashes(*flat_bytes(batch.column("text")))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             whole = phrase_hashes(words, window)
@@ -47,14 +58,21 @@ def _suffixes(window: int, shards: int):
                 continue
             anchor = _lowest(phrase_hashes(words, phrase), window - phrase + 1)
             counts = np.maximum(np.diff(first) - window + 1, 0)
-            at = ranges(first[:-1], counts)
-            doc = np.repeat(np.arange(len(counts)), counts)
+            by_id = np.argsort(ids, kind="stable")
+            at = ranges(first[:-1][by_id], counts[by_id])
+            doc = np.repeat(by_id, counts[by_id])
             if not len(at):
                 continue
+            order = np.argsort(whole[at], kind="stable")
+            ordered = whole[at[order]]
+            again = np.zeros(len(at), bool)
+            again[order[1:]] = ordered[1:] == ordered[:-1]
+            repeats = _stretches(ids[doc[again]], at[again] - first[doc[again]])
+            at, doc = at[~again], doc[~again]
             whole, anchor = whole[at], anchor[at]
             # A run is a stretch of suffixes with one anchor in one document, at most 255 long.
             new = np.ones(len(at), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
+            new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
             begin = np.flatnonzero(new)
             since = np.arange(len(at)) - np.repeat(begin, np.diff(np.append(begin, len(at))))
             begin = np.flatnonzero(since % 255 == 0)
@@ -64,13 +82,16 @@ def _suffixes(window: int, shards: int):
             begin, length, key = begin[order], length[order], key[order]
             digest = whole[ranges(begin, length)]
             ends = np.append(0, np.cumsum(length))[bounds]
-            yield packed(shards, bounds, {
+            sent = packed(shards, bounds, {
                 "anchor": (key, None),
                 "doc": (ids[doc[begin]], None),
                 "start": ((at[begin] - first[doc[begin]]).astype(np.uint32), None),
                 "length": (length.astype(np.uint8), None),
                 "low": (digest.astype(np.uint32), ends),
                 "high": ((digest >> np.uint64(32)).astype(np.uint8), ends)})
+            settled = [None] * len(sent)
+            settled[seq % len(sent)] = repeats.tobytes()  # travels with any shard
+            yield sent.append_column("repeats", pa.array(settled, pa.binary()))
 
     return send, schema
 
@@ -99,12 +120,9 @@ def _repeats(table: pa.Table) -> pa.Table:
     doc, start = doc[later], start[later]
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
-    begin = np.flatnonzero(new)
-    end = np.append(begin[1:], len(doc)) - 1
-    return pa.table({"doc_id": doc[begin], "first": start[begin].astype(np.int32),
-                     "last": start[end if len(doc) else begin].astype(np.int32)})
+    settled = [np.frombuffer(x, np.int64).reshape(3, -1) for x in table.column("repeats").drop_null().to_pylist()]
+    doc, first, last = np.concatenate([_stretches(doc, start), *settled], axis=1)
+    return pa.table({"doc_id": doc, "first": first.astype(np.int32), "last": last.astype(np.int32)})
 
 
 def repeated_stretches(docs: DataFrame, window: int = 20) -> DataFrame:

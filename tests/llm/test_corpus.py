@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from stationframe.llm.mixing import leaf_budgets, mix_sources
 from stationframe.llm.near_duplicates import near_duplicates
 from stationframe.llm.packing import fill, pack_documents
 from stationframe.llm.quality import judge_quality
-from stationframe.llm.repeated_passages import remove_repeated_passages
+from stationframe.llm.repeated_passages import _suffixes, remove_repeated_passages
 from stationframe.llm.toxicity import predict_categories
 from stationframe.llm.vector_dedup import near_duplicate_vectors
 from stationframe.llm.vector_search import nearest_vectors
@@ -104,6 +105,16 @@ def test_repeated_passages_match_a_plain_scan(docs, texts):
     assert removed > 500 and len(found) == len(texts)
 
 
+def test_a_passage_in_every_document_leaves_a_task_once(spark):
+    passage = " ".join(f"w{k}" for k in range(40))
+    rows = [(k, f"own{k} {passage}") for k in range(1999, -1, -1)]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": k, "text": t} for k, t in rows])
+    sent = [np.frombuffer(x, np.uint8).sum() for part in _suffixes(20, 4)[0](iter([batch])) for x in part.column("length").to_pylist()]
+    assert sum(sent) == 2000 + 21  # one suffix with a word of its own per document, and those of the passage
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert {(r["doc_id"], r["text"]) for r in found.collect()} == {(0, rows[-1][1]), *((k, f"own{k}") for k in range(1, 2000))}
+
+
 def test_word_scores_match_a_plain_count_and_contexts_do_better(docs, texts):
     learned = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) != 1
     tokens = {k: [*WORD.findall(lowered(t)), None] for k, t in texts.items()}
