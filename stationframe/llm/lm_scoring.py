@@ -19,6 +19,7 @@ from stationframe.llm.tree_weighting import TOP, Levels, code_lengths, decisions
 BLOCK_WORDS = 500_000
 BLOCK_BYTES = 12_000_000
 PIECE = 1_000_000
+SLICE = 500_000  # bytes of text worked on at once; each takes about 70 bytes of memory
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 _TOTALS = -1
 _PARTS = "block long, shard int, a binary, b binary, c binary"
@@ -73,7 +74,7 @@ def _blocks(shards: int):
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, seq = [], 0, 0
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", SLICE):
             words, first = word_hashes(*flat_bytes(batch.column("text")), lower=True)
             held.append((batch.column("doc_id").to_numpy(zero_copy_only=False), words, np.diff(first),
                          batch.column("learned").to_numpy(zero_copy_only=False)))
@@ -143,7 +144,7 @@ def _text_pieces(blocks: int, depth: int):
     """Deal out the tokens of all texts to blocks, long ones in pieces that repeat ``skip`` bytes of the piece before."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", SLICE):
             found = []
             for doc, learned, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "learned", "text"))):
                 text = _tokens(text)
@@ -159,7 +160,7 @@ def _text_pieces(blocks: int, depth: int):
 
 def _sequences(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Per slice of pieces: each byte with those before it, and the piece it belongs to."""
-    for batch in pieces(batches, "text", 2_000_000):
+    for batch in pieces(batches, "text", SLICE):
         data, offsets = flat_bytes(batch.column("text"))
         sizes, skip = np.diff(offsets), batch.column("skip").to_numpy()
         own = np.repeat(np.arange(len(sizes)), sizes)
