@@ -17,7 +17,7 @@ from stationframe.llm.text_hashing import flat_bytes, mix, pieces, word_hashes
 from stationframe.llm.tree_weighting import TOP, Levels, code_lengths, decisions, shard_key, weigh
 
 BLOCK_WORDS = 500_000
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 PIECE = 1_000_000
 SLICE = 500_000  # bytes of text worked on at once; each takes about 70 bytes of memory
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
