@@ -8,9 +8,10 @@ from stationframe.sources.tables import TABLES
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files of table ``name`` in ``folder`` (``name.parquet``, or a folder of
-    that name's parts) as a stream with the table's declared schema."""
+    """The files of table ``name`` in ``folder`` (``name.parquet``, a folder of that
+    name with parts of any name, or several of either whose names begin with it)
+    as a stream with the table's declared schema."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the batch sizes, and a restart
 from saved progress neither loses nor repeats rows."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_match
+from helpers import readings, regions
 from stationframe.plans import climate
 from stationframe.streaming import jobs as streams
 from stationframe.streaming.sources import stream_table
@@ -33,6 +35,25 @@ def _stream(spark, folder, name):
     return stream_table(spark, folder, name, max_files_per_trigger=1)
 
 
+@pytest.fixture(scope="module")
+def part_folders(spark):
+    """Both reading tables as Spark writes them: folders whose parts do not bear the table's name."""
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    rows = readings(spark, """
+        A;2000-01-01;06:00:00;1.0
+        A;2000-01-01;18:00:00;12.0
+        B;2000-02-01;06:00:00;11.0""", loaded_at=dt.datetime(2000, 2, 20))
+    for name in ("temperature_readings", "precipitation_readings"):
+        rows.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_late_readings_from_a_folder_of_parts(spark, part_folders):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    late = streams.run_late_reading_quarantine(spark, _stream(spark, part_folders, "temperature_readings"), out)
+    assert sorted((r.station, r.value) for r in late.collect()) == [("A", 1.0), ("A", 12.0), ("B", 11.0)]
+
+
 def test_daily_extremes_in_batches_and_restart(spark, parts):
     src, folder = parts
     out = tempfile.mkdtemp(prefix="stream-out-")
