@@ -54,6 +54,12 @@ def test_late_readings_from_a_folder_of_parts(spark, part_folders):
     assert sorted((r.station, r.value) for r in late.collect()) == [("A", 1.0), ("A", 12.0), ("B", 11.0)]
 
 
+def test_monthly_counts_from_a_folder_of_parts(spark, part_folders):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    monthly = streams.run_monthly_reading_counts(spark, _stream(spark, part_folders, "temperature_readings"), out)
+    assert sorted(map(tuple, monthly.collect())) == [(2000, 1, 2, 1), (2000, 2, 1, 1)]
+
+
 def test_daily_extremes_in_batches_and_restart(spark, parts):
     src, folder = parts
     out = tempfile.mkdtemp(prefix="stream-out-")
