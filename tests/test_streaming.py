@@ -60,6 +60,13 @@ def test_monthly_counts_from_a_folder_of_parts(spark, part_folders):
     assert sorted(map(tuple, monthly.collect())) == [(2000, 1, 2, 1), (2000, 2, 1, 1)]
 
 
+def test_regional_totals_from_a_folder_of_parts(spark, part_folders):
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    regional = streams.run_regional_daily_precipitation(spark, _stream(spark, part_folders, "precipitation_readings"),
+                                                        regions(spark, [("North", "A"), ("North", "B")]), out)
+    assert sorted((r.total, r.n_stations) for r in regional.collect()) == [(11.0, 1), (13.0, 1)]
+
+
 def test_daily_extremes_in_batches_and_restart(spark, parts):
     src, folder = parts
     out = tempfile.mkdtemp(prefix="stream-out-")
