@@ -95,8 +95,8 @@ def cached_history(history: DataFrame) -> DataFrame:
     return history.sparkSession.read.schema(history.schema).parquet(folder)
 
 
-def running_sums(history: DataFrame, dates: DataFrame) -> DataFrame:
-    """The sums of :func:`direct_sums` in calendar mode from :func:`running_history`.
+def _running_rows(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """Count ``n`` and ``sum_value`` that each target date takes from the rows of :func:`running_history`.
 
     The season weight depends only on the day of year. So a target date in year Y
     takes, for each day of year, the running totals of the last year before Y, and
@@ -109,9 +109,13 @@ def running_sums(history: DataFrame, dates: DataFrame) -> DataFrame:
     met = (history.join(years, (F.col("ty") >= y) & (F.col("next_y").isNull() | (F.col("ty") <= F.col("next_y"))))
            .join(F.broadcast(dated), "ty").where((F.col("ty") > y) | (F.col("obs_date") < F.col("target_date"))))
     earlier = F.col("ty") > y
-    return _season_sums(met.withColumn("n", F.when(earlier, F.col("cum_n")).otherwise(F.col("n")))
-                        .withColumn("sum_value", F.when(earlier, F.col("cum_v")).otherwise(F.col("sum_value"))),
-                        "n", "sum_value", "calendar")
+    return (met.withColumn("n", F.when(earlier, F.col("cum_n")).otherwise(F.col("n")))
+            .withColumn("sum_value", F.when(earlier, F.col("cum_v")).otherwise(F.col("sum_value"))))
+
+
+def running_sums(history: DataFrame, dates: DataFrame) -> DataFrame:
+    """The sums of :func:`direct_sums` in calendar mode from :func:`running_history`."""
+    return _season_sums(_running_rows(history, dates), "n", "sum_value", "calendar")
 
 
 def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_axes: bool = False) -> DataFrame:
@@ -135,6 +139,38 @@ def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_ax
     return near.join(F.broadcast(plain), [*date, "obs_hour"])  # 24 rows a date
 
 
+def grid_sums(history: DataFrame, positions: DataFrame, places: DataFrame, dates: DataFrame,
+              grid_km: Sequence[float], grid_days: Sequence[float]) -> DataFrame:
+    """The sums of :func:`place_sums` for every pair of bandwidths at each of ``places``
+    (place, lat, lon, target_date), with ``h_km`` and ``h_days``. ``dates`` holds the target dates.
+
+    A place meets each station once: the bandwidths are columns, not rows, of that pair."""
+    km, days = range(len(grid_km)), range(len(grid_days))
+    gap = season_gap(F.col("obs_date"), F.col("target_date")).cast("double")
+    rows = _running_rows(history, dates).withColumns({f"ks{j}": gaussian(gap, float(grid_days[j])) for j in days})
+    plain = ["V", "N", *(f"G{c}{j}" for j in days for c in "vn")]
+    sums = rows.groupBy("target_date", "station", "obs_hour").agg(
+        F.sum("sum_value").alias("V"), F.sum("n").cast("double").alias("N"),
+        *(F.sum(F.col(f"ks{j}") * F.col(of)).alias(f"G{c}{j}") for j in days for c, of in (("v", "sum_value"), ("n", "n"))))
+    by_station = sums.groupBy("target_date", "station").agg(F.collect_list(F.struct("obs_hour", *plain)).alias("hours"))  # at most 24
+    located = (require_positions(by_station, positions, "history reading")
+               .select("target_date", "hours", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
+                       F.shiftrightunsigned(F.hash("station"), 32 - SLICE_BITS).alias("slice")))
+    sliced = places.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(2**SLICE_BITS - 1))))
+    near = (located.join(sliced, ["target_date", "slice"]).withColumn("distance", haversine_km("lat", "lon", "s_lat", "s_lon"))
+            .select("place", "target_date", "hours", *(gaussian(F.col("distance"), float(grid_km[i])).alias(f"kd{i}") for i in km))
+            .select("place", "target_date", *(f"kd{i}" for i in km), F.inline("hours"))
+            .groupBy("place", "target_date", "obs_hour")
+            .agg(*(F.sum(F.col(f"kd{i}") * F.col(c)).alias(f"{c}_{i}") for i in km for c in plain)))
+    whole = by_station.select("target_date", F.inline("hours")).groupBy("target_date", "obs_hour").agg(*(F.sum(c).alias(c) for c in plain))
+    pairs = F.array(*(F.struct(F.lit(float(grid_km[i])).alias("h_km"), F.lit(float(grid_days[j])).alias("h_days"),
+                               *(F.col(c).alias(name) for c, name in (
+                                   (f"V_{i}", "A"), (f"N_{i}", "B"), (f"Gv{j}_{i}", "Pv"), (f"Gn{j}_{i}", "Pn"),
+                                   ("V", "Vh"), ("N", "Nh"), (f"Gv{j}", "Gvh"), (f"Gn{j}", "Gnh"))))
+                      for i in km for j in days))
+    return near.join(F.broadcast(whole), ["target_date", "obs_hour"]).select("place", "obs_hour", F.inline(pairs))  # 24 rows a date
+
+
 def hour_predictions(sums: DataFrame, targets: DataFrame | Sequence[tuple[int, float]]) -> DataFrame:
     """Per (place, target_hour, h_hours): pred_sum and pred_product, the latter
     NULL when every product weight is zero. ``targets`` has these three columns,

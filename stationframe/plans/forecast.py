@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationframe.functions.columns import obs_hour, usable
 from stationframe.functions.geo import gaussian, haversine_km, season_gap
 from stationframe.operators.filters import sample_readings
-from stationframe.operators.kernel import DEFAULT_HOURS, forecast, running_history
+from stationframe.operators.kernel import DEFAULT_HOURS, forecast, grid_sums, hour_predictions, running_history
 from stationframe.operators.registry import require_positions, station_positions
 from stationframe.plans.spatial import DEFAULT_PLACE
 
@@ -180,16 +180,12 @@ def bandwidth_grid_search(temp: DataFrame, stations: DataFrame, first=dt.date(20
     rows, located = _test_points(temp, stations, first, last)
     # Readings are grouped by value, so a repeated reading is one row with a weight.
     tests = rows.groupBy("station", "obs_date", "obs_hour", "value").agg(F.count(F.lit(1)).alias("k"))
-    # The bandwidths come from parameters, so each test point fans out to a fixed
-    # number of rows through an array literal rather than a join.
-    bw = F.array(*[F.struct(F.lit(float(a)).alias("h_km"), F.lit(float(b)).alias("h_days"))
-                   for a in grid_km for b in grid_days])
-    places = (located.withColumn("bw", F.explode(bw))
-              .select(F.struct("station", "obs_date", "bw.h_km", "bw.h_days").alias("place"), "lat", "lon",
-                      F.col("obs_date").alias("target_date"), "bw.h_km", "bw.h_days"))
+    places = located.select(F.struct("station", "obs_date").alias("place"), "lat", "lon", F.col("obs_date").alias("target_date"))
     days = [first + dt.timedelta(k) for k in range((last - first).days + 1)]
-    preds = forecast(temp, stations, places, [(h, c) for h in range(24) for c in grid_hours],
-                     _dates(temp.sparkSession, days, grid_days), history=running_history(temp, last))
+    dates = temp.sparkSession.range(1).select(F.explode(F.array(*[F.lit(d) for d in days])).alias("target_date"))
+    sums = grid_sums(running_history(temp, last), station_positions(stations), places, dates, grid_km, grid_days)
+    preds = hour_predictions(sums.withColumn("place", F.struct("place.*", "h_km", "h_days")),
+                             [(h, c) for h in range(24) for c in grid_hours])
     preds = preds.select("place.*", "target_hour", "h_hours", "pred_sum", "pred_product")
     scored = tests.join(preds.withColumnRenamed("target_hour", "obs_hour"), ["station", "obs_date", "obs_hour"])
     err_p = F.abs(F.col("pred_product") - F.col("value"))

@@ -105,6 +105,12 @@ def test_forecasts_sum_readings_before_moving_or_pairing_them(spark, folder, nam
         assert any("HashAggregate" in line for line in above[:moved]), above[moved]
 
 
+def test_bandwidth_search_pairs_places_and_stations_once(spark, folder):
+    joins = [line for line in plan_text(jobs.bandwidth_grid_search(spark, folder), "simple").splitlines()
+             if "Join" in line and "slice#" in line]
+    assert joins and not any("h_days#" in line for line in joins)
+
+
 @pytest.mark.parametrize("name", ["kernel_forecast", "kernel_forecast_batch", "kernel_forecast_days", "kernel_forecast_map",
                                   "kernel_forecast_backtest", "bandwidth_grid_search"])
 def test_building_a_forecast_runs_nothing(spark, folder, name):
