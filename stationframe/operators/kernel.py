@@ -45,6 +45,9 @@ DEFAULT_HOURS = (24, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 # pairs spread over the cluster. The first bits of a station's hash name its slice.
 SLICE_BITS = 5
 
+# The history is dealt to so many tasks by station and hour. Each holds the sums of its stations for all target dates.
+HISTORY_TASKS = 256
+
 
 def history_readings(temp: DataFrame, before=None) -> DataFrame:
     """(station, obs_date, obs_hour, value) of usable readings, optionally only
@@ -73,6 +76,11 @@ def direct_sums(readings: DataFrame, dates: DataFrame, season: str = "calendar")
     return _season_sums(pairs.withColumn("n", F.lit(1)), "n", "value", season)
 
 
+def dealt_history(history: DataFrame) -> DataFrame:
+    """The history with all rows of a station's hour in one task, so that its sums need no further shuffle."""
+    return history.repartition(HISTORY_TASKS, "station", "obs_hour")
+
+
 def running_history(temp: DataFrame, before=None) -> DataFrame:
     """The history per (station, obs_date, obs_hour) with count and value sum, and
     the running totals of the same day of year up to then: ``cum_n``, ``cum_v``
@@ -81,8 +89,9 @@ def running_history(temp: DataFrame, before=None) -> DataFrame:
     Readings are summed where they lie, so a station that reports every second sends on one row an hour."""
     day = ["station", "obs_hour", "doy"]
     w = Window.partitionBy(*day).orderBy("obs_date")
-    return (history_readings(temp, before).withColumn("doy", F.dayofyear("obs_date"))
-            .groupBy(*day, "obs_date").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value"))
+    hourly = (history_readings(temp, before).withColumn("doy", F.dayofyear("obs_date"))
+              .groupBy(*day, "obs_date").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value")))
+    return (dealt_history(hourly)
             .select("station", "obs_date", "obs_hour", "n", "sum_value", F.sum("n").over(w).alias("cum_n"),
                     F.sum("sum_value").over(w).alias("cum_v"), F.lead(F.year("obs_date")).over(w).alias("next_y")))
 
@@ -92,7 +101,7 @@ def cached_history(history: DataFrame) -> DataFrame:
     it; it takes no executor memory and survives lost executors."""
     folder = f"{run_dir(history.sparkSession, 'history')}/table"
     history.write.parquet(folder)
-    return history.sparkSession.read.schema(history.schema).parquet(folder)
+    return dealt_history(history.sparkSession.read.schema(history.schema).parquet(folder))
 
 
 def _running_rows(history: DataFrame, dates: DataFrame) -> DataFrame:
@@ -139,6 +148,20 @@ def place_sums(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_ax
     return near.join(F.broadcast(plain), [*date, "obs_hour"])  # 24 rows a date
 
 
+def place_sums_in_tasks(sums: DataFrame, positions: DataFrame, places: DataFrame, swap_axes: bool = False) -> DataFrame:
+    """The sums of :func:`place_sums` for many dates with few places each.
+
+    Sums of every station and date outgrow the history, so they never move: the
+    registry and the places come to them, and a task sends on 24 rows a place."""
+    date = ["target_date", "h_days"]
+    located = require_positions(sums, F.broadcast(positions), "history reading").withColumnsRenamed({"lat": "s_lat", "lon": "s_lon"})
+    kd = gaussian(haversine_km("lat", "lon", "s_lat", "s_lon", swap_axes=swap_axes), F.col("h_km"))
+    return (located.join(F.broadcast(places), date).withColumn("kd", kd)
+            .groupBy("place", *date, "obs_hour")
+            .agg(*(F.sum(F.col("kd") * F.col(c)).alias(name) for c, name in (("V", "A"), ("N", "B"), ("Gv", "Pv"), ("Gn", "Pn"))),
+                 *(F.sum(c).alias(f"{c}h") for c in ("V", "N", "Gv", "Gn"))))
+
+
 def grid_sums(history: DataFrame, positions: DataFrame, places: DataFrame, dates: DataFrame,
               grid_km: Sequence[float], grid_days: Sequence[float]) -> DataFrame:
     """The sums of :func:`place_sums` for every pair of bandwidths at each of ``places``
@@ -202,12 +225,12 @@ def forecast(temp: DataFrame, stations: DataFrame, places: DataFrame, targets: D
     parameters name them. ``before`` may name the latest target date as a literal
     so that the history scan skips later readings. With ``history``, from
     :func:`running_history`, the sums come from its running totals; that suits
-    many dates and needs the calendar season.
+    many dates with few places each and needs the calendar season.
     """
     if dates is None:
         dates = places.select("target_date", "h_days").where(F.col("target_date").isNotNull()).distinct()
     if history is None:
-        sums = direct_sums(history_readings(temp, before), dates, season)
+        sums = place_sums(direct_sums(history_readings(temp, before), dates, season), station_positions(stations), places, swap_axes)
     else:
-        sums = running_sums(history, dates)
-    return hour_predictions(place_sums(sums, station_positions(stations), places, swap_axes), targets)
+        sums = place_sums_in_tasks(running_sums(history, dates), station_positions(stations), places, swap_axes)
+    return hour_predictions(sums, targets)

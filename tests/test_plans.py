@@ -111,6 +111,12 @@ def test_bandwidth_search_pairs_places_and_stations_once(spark, folder):
     assert joins and not any("h_days#" in line for line in joins)
 
 
+@pytest.mark.parametrize("name", ["kernel_forecast_batch", "kernel_forecast_days"])
+def test_sums_of_each_date_and_station_stay_in_their_task(spark, folder, name):
+    moved = [line for line in plan_text(getattr(jobs, name)(spark, folder), "simple").splitlines() if "hashpartitioning" in line]
+    assert moved and not any("target_date#" in line and "station#" in line for line in moved)
+
+
 @pytest.mark.parametrize("name", ["kernel_forecast", "kernel_forecast_batch", "kernel_forecast_days", "kernel_forecast_map",
                                   "kernel_forecast_backtest", "bandwidth_grid_search"])
 def test_building_a_forecast_runs_nothing(spark, folder, name):
