@@ -13,7 +13,7 @@ from helpers import readings, regions
 from stationframe.plans import climate
 from stationframe.streaming import jobs as streams
 from stationframe.streaming.sources import stream_table
-from stationframe.sources.tables import read_table
+from stationframe.sources.tables import READINGS_SCHEMA, read_table
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,26 @@ def test_daily_extremes_from_a_folder_of_parts(spark, part_folders):
     assert sorted((r.station, r.min_value, r.max_value, r.n_readings) for r in daily.collect()) == [("A", 1.0, 12.0, 2), ("B", 11.0, 11.0, 1)]
 
 
+@pytest.fixture(scope="module")
+def partition_folders(spark):
+    """Both reading tables in partition folders, by a column of their own and by the year, which is none."""
+    folder = tempfile.mkdtemp(prefix="stream-partitions-")
+    rows = readings(spark, """
+        A;1999-12-31;06:00:00;1.0;G
+        A;1999-12-31;18:00:00;12.0;Y
+        B;2000-02-01;06:00:00;11.0;G""")
+    for name in ("temperature_readings", "precipitation_readings"):
+        rows.withColumn("year", F.year("obs_date")).write.partitionBy("year", "quality").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_monthly_counts_from_partition_folders(spark, partition_folders):
+    feed = _stream(spark, partition_folders, "temperature_readings")
+    assert feed.columns == READINGS_SCHEMA.names
+    monthly = streams.run_monthly_reading_counts(spark, feed.where("quality IS NOT NULL"), tempfile.mkdtemp(prefix="stream-out-"))
+    assert sorted(map(tuple, monthly.collect())) == [(1999, 12, 2, 1), (2000, 2, 1, 1)]
+
+
 def test_daily_extremes_in_batches_and_restart(spark, parts):
     src, folder = parts
     out = tempfile.mkdtemp(prefix="stream-out-")
