@@ -93,6 +93,12 @@ def test_monthly_counts_from_partition_folders(spark, partition_folders):
     assert sorted(map(tuple, monthly.collect())) == [(1999, 12, 2, 1), (2000, 2, 1, 1)]
 
 
+def test_regional_totals_from_partition_folders(spark, partition_folders):
+    regional = streams.run_regional_daily_precipitation(spark, _stream(spark, partition_folders, "precipitation_readings"),
+                                                        regions(spark, [("North", "A"), ("North", "B")]), tempfile.mkdtemp(prefix="stream-out-"))
+    assert sorted((r.total, r.n_stations) for r in regional.collect()) == [(11.0, 1), (13.0, 1)]
+
+
 def test_daily_extremes_in_batches_and_restart(spark, parts):
     src, folder = parts
     out = tempfile.mkdtemp(prefix="stream-out-")
