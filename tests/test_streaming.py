@@ -99,6 +99,11 @@ def test_regional_totals_from_partition_folders(spark, partition_folders):
     assert sorted((r.total, r.n_stations) for r in regional.collect()) == [(11.0, 1), (13.0, 1)]
 
 
+def test_daily_extremes_from_partition_folders(spark, partition_folders):
+    daily = streams.run_station_daily_extremes(spark, _stream(spark, partition_folders, "temperature_readings"), tempfile.mkdtemp(prefix="stream-out-"))
+    assert sorted((r.station, r.min_value, r.max_value, r.n_readings) for r in daily.collect()) == [("A", 1.0, 12.0, 2), ("B", 11.0, 11.0, 1)]
+
+
 def test_daily_extremes_in_batches_and_restart(spark, parts):
     src, folder = parts
     out = tempfile.mkdtemp(prefix="stream-out-")
