rain_or_snow: shuffle each reading once

Symptom: rain_or_snow wrote about five times as many bytes to shuffles as it read from its tables.
Evidence: over 6.4 million temperature and 2.1 million precipitation readings it wrote 446 MB and read 590 MB of shuffle data. Readings moved once by reading key to find the latest delivery and again by station and month to find the temperature, and precipitation was scanned and shuffled twice.
Fix: readings of both kinds are dealt out once, by station and month, without their quality flag. Deliveries and temperatures are then compared in place, and the number of tasks follows the number of readings.
Effect: at 1 GB of input CPU 1381 -> 1231 s, shuffle 5.07 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.88 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 6677 -> 5694 s, shuffle 37.81 -> 11.30 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 5.22 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 1313 -> 1248 s, shuffle 5.07 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.88 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -6,25 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_before(rows: DataFrame, history: DataFrame, key: str, at: str, value: str) -> DataFrame:
+def latest_before(rows: DataFrame, history: DataFrame | None, key: str, at: str, value: str, period: str | None = None) -> DataFrame:
     """``rows`` with ``value`` and ``<value>_at``: the latest row of ``history`` with the same key at the same moment or earlier.
 
     Both are null where there is none. Of several values at one moment the greatest counts. Rows without a key or a moment find nothing.
+    Without ``history``, those of ``rows`` that have a ``value`` are the history and the others are returned.
 
     Both series are merged into one time line per key, along which a window carries the last value. The line is cut by
     calendar month, so a key with a large share of all rows is spread over many tasks; each month starts with the last value before it.
+    ``period`` may name a column to cut by instead, which never decreases with time. Rows that are already
+    partitioned by key and period are not moved again.
     """
-    month = F.date_trunc("month", F.col(at)).alias("_month")
-    line = (rows.select(F.col(key), month, F.col(at).alias("_at"), F.struct(*rows.columns).alias("_row"), F.lit(None).alias("_seen"))
-            .unionByName(history.where(F.col(key).isNotNull() & F.col(at).isNotNull() & F.col(value).isNotNull())
-                         .select(F.col(key), month, F.col(at).alias("_at"), F.lit(None).alias("_row"), F.struct(F.col(at).alias("at"), F.col(value).alias("value")).alias("_seen"))))
-    so_far = (Window.partitionBy(key, "_month").orderBy("_at", F.col("_row").isNotNull(), "_seen")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    within = line.withColumn("_seen", F.last("_seen", ignorenulls=True).over(so_far)).where("_row is not null")
+    line = rows if history is None else rows.unionByName(history.where(F.col(value).isNotNull()).select(key, at, value), allowMissingColumns=True)
+    line = line.withColumn("_period", F.date_trunc("month", F.col(at)) if period is None else F.col(period))
+    is_seen = F.col(value).isNotNull()
+    keyed = line.where(F.col(key).isNotNull() & (~is_seen | F.col(at).isNotNull()))
 
-    months = line.groupBy(key, "_month").agg(F.max("_seen").alias("_last"))
-    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    carried = months.select(key, "_month", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")).where("_carried is not null")
-    found = F.coalesce("_seen", "_carried")
-    return (within.join(carried, [key, "_month"], "left").select("_row", found.alias("_seen"))
-            .select("_row.*", F.col("_seen.value").alias(value), F.col("_seen.at").alias(f"{value}_at")))
+    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (keyed.groupBy(key, "_period").agg(F.max(F.when(is_seen, F.struct(F.col(at).alias("at"), F.col(value).alias("value")))).alias("_last"))
+               .select(key, "_period", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")).where("_carried is not null"))
+    # Values of one moment come in order, then the rows that look for one.
+    so_far = Window.partitionBy(key, "_period").orderBy(at, F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    within = (keyed.withColumns({"_seen": F.last(value, ignorenulls=True).over(so_far),
+                                 "_seen_at": F.last(F.when(is_seen, F.col(at)), ignorenulls=True).over(so_far)}).where(~is_seen))
+    before = F.when(F.col(at).isNotNull(), F.col("_carried"))
+    columns = [c for c in rows.columns if c != value]
+    found = within.join(carried, [key, "_period"], "left").select(
+        *columns, F.coalesce("_seen", before["value"]).alias(value), F.coalesce("_seen_at", before["at"]).alias(f"{value}_at"))
+    keyless = line.where(F.col(key).isNull() & ~is_seen).select(*columns, value, F.lit(None).alias(f"{value}_at"))
+    return found.unionByName(keyless)

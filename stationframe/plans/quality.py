@@ -137,8 +137,11 @@ FROM d GROUP BY 1, 2, 3
 VALUE_RANGES = {"temperature": (-60.0, 50.0), "precipitation": (0.0, 500.0)}
 
 
-def plausible_readings(readings: DataFrame, source: str) -> DataFrame:
-    """Readings that :func:`value_range_outliers` does not flag."""
+def plausible_readings(readings: DataFrame, source: str | None = None) -> DataFrame:
+    """Readings that :func:`value_range_outliers` does not flag. Without ``source``, a column of that name tells each reading's."""
+    if source is None:
+        temperature, precipitation = (F.col("value").between(*VALUE_RANGES[name]) for name in ("temperature", "precipitation"))
+        return readings.where(F.when(F.col("source") == "temperature", temperature).otherwise(precipitation))
     low, high = VALUE_RANGES[source]
     return readings.where(F.col("value").between(low, high))
 

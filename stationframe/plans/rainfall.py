@@ -11,7 +11,8 @@ from stationframe.functions.columns import observation_time, round6
 from stationframe.functions.normal import normal_quantile
 from stationframe.operators.asof import latest_before
 from stationframe.operators.dedupe import latest_deliveries
-from stationframe.plans.quality import plausible_readings
+from stationframe.operators.sizing import dealt
+from stationframe.plans.quality import _sources, plausible_readings
 from stationframe.plans.regional import all_regions_monthly_precipitation
 
 EULER_GAMMA = 0.5772156649
@@ -72,12 +73,14 @@ def rain_or_snow(precip: DataFrame, temp: DataFrame, snow_below: float = 1.0, ma
     """Every current precipitation reading with its station's latest temperature by then, and whether it fell as snow.
 
     ``snow`` is null without precipitation and where the temperature is missing or older than ``max_age_hours``.
+
+    Readings of both kinds are dealt out once, by station and month. Deliveries and then temperatures are compared where they lie.
     """
-    wet = plausible_readings(latest_deliveries(precip), "precipitation").select(
-        "station", "obs_date", "obs_time", "value", observation_time().alias("at"))
-    warm = plausible_readings(latest_deliveries(temp), "temperature").select(
-        "station", observation_time().alias("at"), F.col("value").alias("temperature"))
-    seen = latest_before(wet, warm, "station", "at", "temperature")
+    month = F.trunc("obs_date", "month")
+    readings = dealt(_sources(temp.drop("quality"), precip.drop("quality")), temp.count() + precip.count(), "station", month).withColumn("month", month)
+    current = plausible_readings(latest_deliveries(readings, "month", "source")).withColumn("at", observation_time())
+    is_rain = F.col("source") == "precipitation"
+    seen = latest_before(current.withColumn("temperature", F.when(~is_rain, F.col("value"))), None, "station", "at", "temperature", "month")
     fresh = F.col("at") <= F.col("temperature_at") + F.expr(f"INTERVAL {int(max_age_hours)} HOURS")
     return seen.select("station", "obs_date", "obs_time", "value", "temperature", "temperature_at",
                        F.when((F.col("value") != 0) & fresh, F.col("temperature") <= snow_below).alias("snow"))

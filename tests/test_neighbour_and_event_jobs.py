@@ -55,6 +55,23 @@ def test_latest_before_matches_a_plain_search(spark):
     assert {r.id: (r.x, r.x_at) for r in found} == expected and len(found) == len(rows)
 
 
+def test_snow_keeps_to_current_plausible_readings(spark):
+    rain = readings(spark, """a;2010-03-05;06:00:00;2
+        a;2010-03-05;06:00:00;2
+        a;2010-01-31;23:00:00;0
+        a;2010-01-01;00:00:00;4
+        b;2010-01-31;23:00:00;600
+        b;2010-01-31;22:00:00;1""")
+    rain = rain.unionByName(rain.where("station = 'b'").withColumn("station", F.lit(None).cast("string")))
+    temp = readings(spark, """a;2010-01-31;22:30:00;-5
+        a;2010-01-31;23:30:00;70
+        a;2010-03-05;07:00:00;9""")
+    temp = temp.unionByName(temp.where("value = -5").withColumns({"value": F.lit(0.5), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 1 DAY")}))
+    temp = temp.unionByName(temp.withColumn("station", F.lit(None).cast("string")))
+    found = {(r.station, r.obs_date.month, r.value): (r.temperature, r.snow) for r in rainfall.rain_or_snow(rain, temp).collect()}
+    assert found == {("a", 3, 2.0): (0.5, None), ("a", 1, 0.0): (0.5, None), ("a", 1, 4.0): (None, None), ("b", 1, 1.0): (None, None), (None, 1, 1.0): (None, None)}
+
+
 def test_linked_groups_of_a_long_chain(spark):
     chain = list(range(200))
     random.Random(4).shuffle(chain)
