@@ -27,6 +27,7 @@ totals over the years instead, where a date takes one row per day of the year.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -87,21 +88,26 @@ def running_history(temp: DataFrame, before=None) -> DataFrame:
     and the next year that has this day (``next_y``). ``before`` may leave out later readings.
 
     Readings are summed where they lie, so a station that reports every second sends on one row an hour."""
-    day = ["station", "obs_hour", "doy"]
-    w = Window.partitionBy(*day).orderBy("obs_date")
-    hourly = (history_readings(temp, before).withColumn("doy", F.dayofyear("obs_date"))
-              .groupBy(*day, "obs_date").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value")))
-    return (dealt_history(hourly)
+    w = Window.partitionBy("station", "obs_hour", "doy").orderBy("obs_date")
+    hourly = (history_readings(temp, before).groupBy("station", "obs_hour", "obs_date")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("sum_value")))
+    return (dealt_history(hourly).withColumn("doy", F.dayofyear("obs_date"))
             .select("station", "obs_date", "obs_hour", "n", "sum_value", F.sum("n").over(w).alias("cum_n"),
                     F.sum("sum_value").over(w).alias("cum_v"), F.lead(F.year("obs_date")).over(w).alias("next_y")))
 
 
 def cached_history(history: DataFrame) -> DataFrame:
     """The history written once to the shared folder, for several forecasts over
-    it; it takes no executor memory and survives lost executors."""
-    folder = f"{run_dir(history.sparkSession, 'history')}/table"
-    history.write.parquet(folder)
-    return dealt_history(history.sparkSession.read.schema(history.schema).parquet(folder))
+    it; it takes no executor memory and survives lost executors.
+
+    It is written in buckets of station and hour, so that no forecast has to deal it again. Spark learns of
+    buckets only from its catalog, which needs the name of the table no longer than until it is opened."""
+    spark, name = history.sparkSession, f"history_{uuid.uuid4().hex}"
+    (history.write.format("parquet").bucketBy(HISTORY_TASKS, "station", "obs_hour")
+     .option("path", f"{run_dir(spark, 'history')}/table").saveAsTable(name))
+    kept = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return kept
 
 
 def _running_rows(history: DataFrame, dates: DataFrame) -> DataFrame:

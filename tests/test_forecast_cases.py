@@ -146,6 +146,27 @@ def test_running_sums_equal_direct_pairing(spark, data_dir):
             assert a[k][c] == pytest.approx(b[k][c], rel=1e-9, abs=1e-9), (k, c)
 
 
+def test_kept_history_is_not_dealt_again(spark):
+    from stationframe.operators.kernel import cached_history, running_history, running_sums
+    from test_plans import plan_text
+    temp = readings(spark, """1;2010-01-01;06:00:00;1
+        1;2010-01-01;06:00:00;1
+        1;2011-01-01;06:30:00;4
+        1;2012-01-01;06:00:00;
+        2;2011-12-31;23:00:00;NaN
+        2;2011-12-31;23:00:00;-3""")
+    temp = temp.unionByName(temp.withColumn("station", F.lit(None).cast("string")))
+    dates = spark.createDataFrame([(dt.date(2012, 1, 1), 5.0), (dt.date(2011, 1, 1), 5.0)], "target_date date, h_days double")
+    tables = spark.catalog.listTables()
+    for some in (temp, temp.limit(0)):
+        fresh = running_history(some)
+        kept = cached_history(fresh)
+        sums = running_sums(kept, dates)
+        assert "hashpartitioning(station" not in plan_text(sums)
+        assert sorted(map(str, sums.collect())) == sorted(map(str, running_sums(fresh, dates).collect()))
+    assert spark.catalog.listTables() == tables
+
+
 def test_sampled_history(history, registry):
     full = {r.target_hour: r.pred_sum for r in forecast.kernel_forecast(history, registry).collect()}
     same = {r.target_hour: r.pred_sum for r in forecast.kernel_forecast(history, registry, fraction=1.0).collect()}
