@@ -114,6 +114,27 @@ def test_gaps_are_filled_from_neighbours(spark):
                     ("b", 3): (3.0 + 1.0, False, 1), ("c", 1): (None, False, 2), ("c", 2): (None, False, 1), ("c", 3): (None, False, 1)}
 
 
+def test_spans_begin_and_end_within_months(spark):
+    places = stations(spark, [("a", 58.0, 15.0), ("b", 58.1, 15.0), ("c", 58.2, 15.0), ("d", 58.3, 15.0)])
+    begins = {"a": dt.datetime(2011, 12, 30, 18), "b": dt.datetime(2012, 2, 29), "c": dt.datetime(2012, 3, 2), "d": None}
+    ends = {"a": dt.datetime(2012, 3, 1, 6), "b": dt.datetime(2012, 2, 29), "c": dt.datetime(2012, 3, 1), "d": None}
+    bound = spark.createDataFrame([(s, begins[s], ends[s]) for s in begins], "station string, readings_from timestamp_ntz, readings_to timestamp_ntz")
+    places = places.drop("readings_from", "readings_to").join(bound, "station").select(places.columns)
+    temp = readings(spark, """a;2011-12-29;06:00:00;30
+        a;2012-01-05;06:00:00;2
+        a;2012-01-05;06:00:00;2
+        a;2012-02-01;06:00:00;6
+        b;2012-02-29;06:00:00;
+        d;2012-02-01;06:00:00;6""")
+    temp = temp.unionByName(temp.withColumn("station", F.lit(None).cast("string")))
+    rows = neighbour_series.gap_filled_daily_temperature(temp.union(temp), places.union(places)).collect()
+    found = {(r.station, r.obs_date): (r.value, r.observed, r.n_neighbours) for r in rows}
+    days = [dt.date(2011, 12, 30) + dt.timedelta(k) for k in range(63)]
+    normals = {1: 2.0, 2: 6.0}
+    expected = {("a", d): (normals.get(d.month), d in (dt.date(2012, 1, 5), dt.date(2012, 2, 1)), 0) for d in days}
+    assert len(rows) == len(found) and found == expected | {("b", dt.date(2012, 2, 29)): (None, False, 0)}
+
+
 def test_a_shift_is_found_in_its_year(spark):
     places = stations(spark, [("a", 58.0, 15.0), ("b", 58.1, 15.0)])
     lines = [f"{s};{y}-07-01;06:00:00;{15 + y % 3 + (2 if s == 'a' and y >= 2006 else 0)}" for s in "ab" for y in range(2000, 2012)]
